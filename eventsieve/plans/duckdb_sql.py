@@ -24,7 +24,7 @@ WITH bronze AS (
          payload."order".totals.grand_total,
          payload IS NULL, payload."order" IS NULL,
          coupon IS NOT NULL OR payload."order".gift_wrap IS NOT NULL
-           OR coalesce(len(list_filter(payload."order".products, p -> p.gift IS NOT NULL)), 0) > 0
+           OR coalesce(len(list_filter(payload."order".products, lambda p: p.gift IS NOT NULL)), 0) > 0
   FROM coupon_events
   UNION ALL
   SELECT event_id, event_timestamp, event_type, NULL, NULL,

@@ -59,6 +59,10 @@ def start_plain_ingest(
     )
 
 
+# The fixed layout of Spark's binaryFile source; only ``path`` is ever read.
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 class LandingIngest:
     """Drift-aware ingest of a landing folder into a raw-table folder."""
 
@@ -152,7 +156,11 @@ class LandingIngest:
             self.on_batch_written(batch_id, len(paths))
 
     def start(self, spark: SparkSession) -> StreamingQuery:
-        reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+        reader = (
+            spark.readStream.format("binaryFile")
+            .schema(_BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true")
+        )
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:

@@ -128,7 +128,10 @@ class Refresh:
                 tables.replace_table_schema(self.spark, self.ws, t, schema, self._comment(t), options)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.table(self.ws.table(name))
+        """A batch read of one of the tables, listing its files afresh."""
+        qualified = self.ws.table(name)
+        self.spark.catalog.refreshTable(qualified.replace("`", ""))
+        return self.spark.read.table(qualified)
 
     # -- flows -----------------------------------------------------------------
 
