@@ -160,11 +160,17 @@ def _concat_entries(parts: list[Column]) -> Column:
 
 
 def _conform_value(
-    expr: Column, ft: T.DataType, ct: T.DataType, key: Column, rescue: bool
+    expr: Column, ft: T.DataType, ct: T.DataType, key: Column, rescue: bool, whole: bool = False
 ) -> tuple[Column, list[Column]]:
-    """(conformed value, rescue entry arrays) for one field."""
+    """(conformed value, rescue entry arrays) for one field.
+
+    ``whole`` accepts a whole number where the contract has a DOUBLE (JSON
+    values carry only a kind, and 12 and 12.0 are the same kind).
+    """
     if same_type(ft, ct):
         return expr, []
+    if whole and isinstance(ct, T.DoubleType) and isinstance(ft, (T.LongType, T.IntegerType)):
+        return expr.cast(ct), []
     fs, cs = _struct_of(ft), _struct_of(ct)
     if fs is not None and cs is not None:
         fmap = {f.name: f for f in fs.fields}
@@ -176,7 +182,7 @@ def _conform_value(
                 children.append(_typed_null(c.dataType).alias(c.name))
                 continue
             value, sub = _conform_value(
-                expr.getField(c.name), f.dataType, c.dataType, F.concat(key, F.lit("." + c.name)), rescue
+                expr.getField(c.name), f.dataType, c.dataType, F.concat(key, F.lit("." + c.name)), rescue, whole
             )
             children.append(value.alias(c.name))
             entries += sub
@@ -190,13 +196,13 @@ def _conform_value(
         fe, ce = ft.elementType, ct.elementType
         both_nested = (isinstance(fe, (T.StructType, T.ArrayType))) and type(fe) is type(ce)
         if both_nested:
-            value = F.transform(expr, lambda x: _conform_value(x, fe, ce, F.lit(""), False)[0])
+            value = F.transform(expr, lambda x: _conform_value(x, fe, ce, F.lit(""), False, whole)[0])
             entries = []
             if rescue:
 
                 def element_entries(x: Column, i: Column) -> Column:
                     element_key = F.concat(key, F.lit("["), i.cast("string"), F.lit("]"))
-                    return _concat_entries(_conform_value(x, fe, ce, element_key, True)[1])
+                    return _concat_entries(_conform_value(x, fe, ce, element_key, True, whole)[1])
 
                 nested = F.flatten(F.transform(expr, element_entries))
                 entries = [F.coalesce(nested, F.array().cast(_ENTRY_TYPE))]
@@ -215,9 +221,14 @@ def conform_columns(
     contract: T.StructType,
     mode: str = RESCUE,
     rescue_column: str | None = RESCUE_COLUMN,
+    whole_numbers_as_double: bool = False,
 ) -> list[Column]:
     """The select list that turns rows of ``file_schema`` into the contract
-    layout, plus the rescue column when one is named."""
+    layout, plus the rescue column when one is named.
+
+    ``whole_numbers_as_double`` accepts a BIGINT where the contract has a
+    DOUBLE, for sources such as JSON whose values carry only a kind.
+    """
     if mode not in EVOLUTION_MODES:
         raise ValueError(f"unknown evolution mode {mode!r}")
     if mode in (FAIL_ON_NEW_COLUMNS, ADD_NEW_COLUMNS):
@@ -234,7 +245,9 @@ def conform_columns(
         if f is None:
             cols.append(_typed_null(c.dataType).alias(c.name))
             continue
-        value, sub = _conform_value(_quoted(c.name), f.dataType, c.dataType, F.lit(c.name), rescue)
+        value, sub = _conform_value(
+            _quoted(c.name), f.dataType, c.dataType, F.lit(c.name), rescue, whole_numbers_as_double
+        )
         cols.append(value.alias(c.name))
         entries += sub
     if rescue:
@@ -256,6 +269,7 @@ def conform(
     contract: T.StructType,
     mode: str = RESCUE,
     rescue_column: str | None = RESCUE_COLUMN,
+    whole_numbers_as_double: bool = False,
 ) -> DataFrame:
     """Rows of ``df`` in the contract layout, drift rescued per ``mode``.
 
@@ -266,4 +280,4 @@ def conform(
     carries the widened contract, which the ingest stream stores before it
     stops so that the restarted stream reads the new fields.
     """
-    return df.select(*conform_columns(df.schema, contract, mode, rescue_column))
+    return df.select(*conform_columns(df.schema, contract, mode, rescue_column, whole_numbers_as_double))
