@@ -47,23 +47,29 @@ def _rescued_text(text: Column) -> Column:
 
 
 def conform_text(df: DataFrame, contract: T.StructType, rescue_column: str = RESCUE_COLUMN) -> DataFrame:
-    """Type a frame of text columns by a flat contract, rescuing what does not fit."""
-    present = set(df.columns)
+    """Type a frame of text columns by a flat contract, rescuing what does not fit.
+
+    Columns are taken by position, so names that differ only in case (a
+    contract's ``value`` and a producer's ``Value``) never clash.
+    """
+    names_in = list(df.columns)
+    df = df.toDF(*[f"_c{i}" for i in range(len(names_in))])
+    position = {n: i for i, n in enumerate(names_in)}
     cols: list[Column] = []
     entries: list[Column] = []
     for f in contract.fields:
-        if f.name not in present:
+        if f.name not in position:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
-        text = F.col(f"`{f.name}`")
+        text = F.col(f"_c{position[f.name]}")
         typed = text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType)
         cols.append(typed.alias(f.name))
         bad = text.isNotNull() & (text != F.lit("")) & typed.isNull()
         entries.append(F.array(F.when(bad, F.struct(F.lit(f.name).alias("k"), _rescued_text(text).alias("v")))))
     names = set(contract.fieldNames())
-    for c in df.columns:
+    for i, c in enumerate(names_in):
         if c not in names:
-            text = F.col(f"`{c}`")
+            text = F.col(f"_c{i}")
             keep = text.isNotNull() & (text != F.lit(""))
             entries.append(F.array(F.when(keep, F.struct(F.lit(c).alias("k"), _rescued_text(text).alias("v")))))
     if entries:
