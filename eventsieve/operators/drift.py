@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsieve.functions.jsontext import json_object, json_text
+from eventsieve.functions.jsontext import json_object
 from eventsieve.sources.contract import RESCUE_COLUMN, sql_type_name
 
 _ENTRY_TYPE = "array<struct<k:string,v:string>>"
@@ -142,93 +142,105 @@ def widen_contract(contract: T.StructType, file_schema: T.StructType) -> T.Struc
     return merge(contract, file_schema)
 
 
-def _typed_null(dt: T.DataType) -> Column:
-    return F.lit(None).cast(dt)
+# The conforming projection is generated as SQL text: a contract with
+# hundreds of fields then costs one parse per column instead of thousands of
+# calls building expression objects one by one.
 
 
-def _entry(key: Column, value: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _null(dt: T.DataType) -> str:
+    return f"CAST(NULL AS {dt.simpleString()})"
+
+
+def _json_text_sql(value: str) -> str:
+    """JSON text of any value (see :func:`eventsieve.functions.jsontext.json_text`)."""
+    return f"regexp_replace(substring(to_json(named_struct('v', {value})), 6), '}}$', '')"
+
+
+def _entry(key: str, value: str) -> str:
     """A one-element entry array; the element is NULL when the value is NULL."""
-    return F.array(F.when(value.isNotNull(), F.struct(key.alias("k"), json_text(value).alias("v"))))
+    return f"array(IF({value} IS NULL, NULL, named_struct('k', {key}, 'v', {_json_text_sql(value)})))"
 
 
-def _concat_entries(parts: list[Column]) -> Column:
+def _concat_entries(parts: list[str]) -> str:
     if not parts:
-        return F.array().cast(_ENTRY_TYPE)
+        return f"CAST(array() AS {_ENTRY_TYPE})"
     if len(parts) == 1:
         return parts[0]
-    return F.concat(*parts)
+    return "concat(" + ", ".join(parts) + ")"
 
 
 def _conform_value(
-    expr: Column, ft: T.DataType, ct: T.DataType, key: Column, rescue: bool, whole: bool = False
-) -> tuple[Column, list[Column]]:
-    """(conformed value, rescue entry arrays) for one field.
+    expr: str, ft: T.DataType, ct: T.DataType, key: str, rescue: bool, whole: bool, depth: int = 0
+) -> tuple[str, list[str]]:
+    """(conformed value, rescue entry arrays) for one field, as SQL text.
 
-    ``whole`` accepts a whole number where the contract has a DOUBLE (JSON
-    values carry only a kind, and 12 and 12.0 are the same kind).
+    ``key`` is a SQL string expression for the field's dotted path.  ``whole``
+    accepts a whole number where the contract has a DOUBLE (JSON values carry
+    only a kind, and 12 and 12.0 are the same kind).
     """
     if same_type(ft, ct):
         return expr, []
     if whole and isinstance(ct, T.DoubleType) and isinstance(ft, (T.LongType, T.IntegerType)):
-        return expr.cast(ct), []
+        return f"CAST({expr} AS DOUBLE)", []
     fs, cs = _struct_of(ft), _struct_of(ct)
     if fs is not None and cs is not None:
         fmap = {f.name: f for f in fs.fields}
-        children: list[Column] = []
-        entries: list[Column] = []
+        children: list[str] = []
+        entries: list[str] = []
         for c in cs.fields:
             f = fmap.get(c.name)
             if f is None:
-                children.append(_typed_null(c.dataType).alias(c.name))
+                children.append(f"{_lit(c.name)}, {_null(c.dataType)}")
                 continue
             value, sub = _conform_value(
-                expr.getField(c.name), f.dataType, c.dataType, F.concat(key, F.lit("." + c.name)), rescue, whole
+                f"{expr}.{_q(c.name)}", f.dataType, c.dataType, f"concat({key}, {_lit('.' + c.name)})",
+                rescue, whole, depth,
             )
-            children.append(value.alias(c.name))
+            children.append(f"{_lit(c.name)}, {value}")
             entries += sub
         if rescue:
             names = set(cs.fieldNames())
             for f in fs.fields:
                 if f.name not in names:
-                    entries.append(_entry(F.concat(key, F.lit("." + f.name)), expr.getField(f.name)))
-        return F.when(expr.isNull(), _typed_null(ct)).otherwise(F.struct(*children)), entries
+                    entries.append(_entry(f"concat({key}, {_lit('.' + f.name)})", f"{expr}.{_q(f.name)}"))
+        rebuilt = f"IF({expr} IS NULL, {_null(ct)}, named_struct({', '.join(children)}))"
+        return rebuilt, entries
     if isinstance(ft, T.ArrayType) and isinstance(ct, T.ArrayType):
         fe, ce = ft.elementType, ct.elementType
-        both_nested = (isinstance(fe, (T.StructType, T.ArrayType))) and type(fe) is type(ce)
-        if both_nested:
-            value = F.transform(expr, lambda x: _conform_value(x, fe, ce, F.lit(""), False, whole)[0])
+        if isinstance(fe, (T.StructType, T.ArrayType)) and type(fe) is type(ce):
+            x, i = f"x{depth}", f"i{depth}"
+            inner, _ = _conform_value(x, fe, ce, "''", False, whole, depth + 1)
+            value = f"transform({expr}, {x} -> {inner})"
             entries = []
             if rescue:
-
-                def element_entries(x: Column, i: Column) -> Column:
-                    element_key = F.concat(key, F.lit("["), i.cast("string"), F.lit("]"))
-                    return _concat_entries(_conform_value(x, fe, ce, element_key, True, whole)[1])
-
-                nested = F.flatten(F.transform(expr, element_entries))
-                entries = [F.coalesce(nested, F.array().cast(_ENTRY_TYPE))]
+                element_key = f"concat({key}, '[', CAST({i} AS STRING), ']')"
+                _, sub = _conform_value(x, fe, ce, element_key, True, whole, depth + 1)
+                per_element = f"transform({expr}, ({x}, {i}) -> {_concat_entries(sub)})"
+                entries = [f"coalesce(flatten({per_element}), CAST(array() AS {_ENTRY_TYPE}))"] if sub else []
             return value, entries
     # A leaf of another type, or a shape the contract does not have: the
     # contract column is NULL and the original value is rescued whole.
-    return _typed_null(ct), ([_entry(key, expr)] if rescue else [])
+    return _null(ct), ([_entry(key, expr)] if rescue else [])
 
 
-def _quoted(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def conform_columns(
+def conform_sql(
     file_schema: T.StructType,
     contract: T.StructType,
     mode: str = RESCUE,
     rescue_column: str | None = RESCUE_COLUMN,
     whole_numbers_as_double: bool = False,
-) -> list[Column]:
-    """The select list that turns rows of ``file_schema`` into the contract
-    layout, plus the rescue column when one is named.
-
-    ``whole_numbers_as_double`` accepts a BIGINT where the contract has a
-    DOUBLE, for sources such as JSON whose values carry only a kind.
-    """
+) -> tuple[list[str], str | None]:
+    """SQL for the contract columns (aliased) and for the rescue entry array
+    (NULL when nothing can be rescued).  Raises :class:`NewFieldsError` when
+    the mode rejects fields the contract lacks."""
     if mode not in EVOLUTION_MODES:
         raise ValueError(f"unknown evolution mode {mode!r}")
     if mode in (FAIL_ON_NEW_COLUMNS, ADD_NEW_COLUMNS):
@@ -238,30 +250,46 @@ def conform_columns(
             raise NewFieldsError(extra, widened)
     rescue = mode != NONE and rescue_column is not None
     fmap = {f.name: f for f in file_schema.fields}
-    cols: list[Column] = []
-    entries: list[Column] = []
+    cols: list[str] = []
+    entries: list[str] = []
     for c in contract.fields:
         f = fmap.get(c.name)
         if f is None:
-            cols.append(_typed_null(c.dataType).alias(c.name))
+            cols.append(f"{_null(c.dataType)} AS {_q(c.name)}")
             continue
-        value, sub = _conform_value(
-            _quoted(c.name), f.dataType, c.dataType, F.lit(c.name), rescue, whole_numbers_as_double
-        )
-        cols.append(value.alias(c.name))
+        value, sub = _conform_value(_q(c.name), f.dataType, c.dataType, _lit(c.name), rescue, whole_numbers_as_double)
+        cols.append(f"{value} AS {_q(c.name)}")
         entries += sub
     if rescue:
         names = set(contract.fieldNames())
         for f in file_schema.fields:
             if f.name not in names:
-                entries.append(_entry(F.lit(f.name), _quoted(f.name)))
+                entries.append(_entry(_lit(f.name), _q(f.name)))
+    present = f"filter({_concat_entries(entries)}, e -> e IS NOT NULL)" if rescue and entries else None
+    return cols, present
+
+
+def conform_columns(
+    file_schema: T.StructType,
+    contract: T.StructType,
+    mode: str = RESCUE,
+    rescue_column: str | None = RESCUE_COLUMN,
+    whole_numbers_as_double: bool = False,
+) -> list[Column]:
+    """The select list that turns rows of ``file_schema`` into the contract
+    layout, plus the rescue column when one is named.
+
+    ``whole_numbers_as_double`` accepts a BIGINT where the contract has a
+    DOUBLE, for sources such as JSON whose values carry only a kind.
+    """
+    cols, present = conform_sql(file_schema, contract, mode, rescue_column, whole_numbers_as_double)
+    out = [F.expr(c) for c in cols]
     if rescue_column is not None:
-        if rescue and entries:
-            present = F.filter(_concat_entries(entries), lambda e: e.isNotNull())
-            cols.append(json_object(present).alias(rescue_column))
+        if present is not None:
+            out.append(json_object(F.expr(present)).alias(rescue_column))
         else:
-            cols.append(_typed_null(T.StringType()).alias(rescue_column))
-    return cols
+            out.append(F.lit(None).cast("string").alias(rescue_column))
+    return out
 
 
 def conform(

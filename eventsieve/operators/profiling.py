@@ -78,57 +78,79 @@ def _segments(path: str) -> list[tuple[str, bool]]:
     return out
 
 
-def _get(base: Column | None, name: str) -> Column:
-    return F.col(f"`{name}`") if base is None else base.getField(name)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _position_counts(base: Column | None, segs: Sequence[tuple[str, bool]]) -> tuple[Column, Column]:
-    """(positions, nulls) of a leaf for one row or one array element.
+def _sql_path(base: str | None, names: Sequence[str]) -> str:
+    parts = ([base] if base else []) + [_q(n) for n in names]
+    return ".".join(parts)
+
+
+def _split_chain(path: str) -> tuple[tuple[tuple[str, ...], ...], tuple[str, ...]]:
+    """('a.b[].c[].d') -> ((('a', 'b'), ('c',)), ('d',)): the field names
+    leading to each enclosing array, and the leaf's names inside the innermost."""
+    chain: list[tuple[str, ...]] = []
+    current: list[str] = []
+    for name, is_array in _segments(path):
+        current.append(name)
+        if is_array:
+            chain.append(tuple(current))
+            current = []
+    return tuple(chain), tuple(current)
 
-    Walk struct fields until the first array; the leaf's positions are the
-    elements of its innermost enclosing array.  A NULL array contributes no
-    position; a NULL element, or a NULL struct on the way to the leaf, counts
-    as a NULL leaf.
-    """
-    expr = base
-    for k, (name, is_array) in enumerate(segs):
-        expr = _get(expr, name)
-        rest = segs[k + 1 :]
-        if is_array and rest:
-            arr = expr
-            if any(a for _, a in rest):
-                pos = F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + _position_counts(x, rest)[0])
-                nul = F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + _position_counts(x, rest)[1])
-            else:
-                pos = F.size(arr).cast("bigint")
-                nul = F.size(F.filter(arr, lambda x: _leaf(x, rest).isNull())).cast("bigint")
-            zero = F.lit(0).cast("bigint")
-            return F.when(arr.isNull(), zero).otherwise(pos), F.when(arr.isNull(), zero).otherwise(nul)
-    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    return one, F.when(expr.isNull(), one).otherwise(zero)
-
-
-def _leaf(base: Column, segs: Sequence[tuple[str, bool]]) -> Column:
-    expr = base
-    for name, _ in segs:
-        expr = expr.getField(name)
-    return expr
+
+def _elements_sql(chain: tuple[tuple[str, ...], ...]) -> str:
+    """All elements of the innermost array of a chain, across the outer arrays
+    of one row; NULL arrays and NULL outer elements contribute none."""
+    flat = _sql_path(None, chain[0])
+    for names in chain[1:]:
+        flat = f"flatten(filter(transform({flat}, e -> {_sql_path('e', names)}), a -> a IS NOT NULL))"
+    return flat
 
 
 def null_leaf_profile(df: DataFrame, leaf_paths: Sequence[str]) -> DataFrame:
     """path, n_positions, n_null for each leaf path (``[]`` after array names).
 
-    All leaves are counted in a single pass: one aggregation with two sums per
-    leaf, then unpivoted to one row per path.
+    A leaf outside arrays has one position per row.  A leaf inside arrays has
+    one position per element of its innermost enclosing array, over all
+    non-NULL arrays whose ancestors are present; a NULL element or a NULL
+    struct on the way to the leaf counts as a NULL leaf.
+
+    All leaves are counted in one pass.  Leaves under the same chain of arrays
+    share one ``aggregate`` over that chain's elements carrying a counter per
+    leaf; one aggregation then sums the counters and the wide row is unpivoted
+    to one row per path.  The expressions are written as SQL text so that a
+    contract with hundreds of leaves is planned in one step.
     """
-    aggs = []
+    by_chain: dict[tuple, list[tuple[int, tuple[str, ...]]]] = {}
     for i, path in enumerate(leaf_paths):
-        pos, nul = _position_counts(None, _segments(path))
-        aggs += [F.sum(pos).alias(f"p{i}"), F.sum(nul).alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"'{p}', p{i}, n{i}" for i, p in enumerate(leaf_paths))
-    out = wide.selectExpr(f"stack({len(leaf_paths)}, {stack}) AS (path, n_positions, n_null)")
-    return out.select(
+        chain, leaf = _split_chain(path)
+        by_chain.setdefault(chain, []).append((i, leaf))
+    elements, per_row, sums = [], [], ["count(1) AS rows"]
+    for c, (chain, leaves) in enumerate(by_chain.items()):
+        if not chain:
+            for i, leaf in leaves:
+                per_row.append(f"IF({_sql_path(None, leaf)} IS NULL, 1L, 0L) AS f{i}")
+                sums.append(f"sum(f{i}) AS n{i}")
+            continue
+        elements.append(f"{_elements_sql(chain)} AS e{c}")
+        zero = ", ".join(f"'n{i}', 0L" for i, _ in leaves)
+        step = ", ".join(f"'n{i}', acc.n{i} + IF({_sql_path('x', leaf)} IS NULL, 1L, 0L)" for i, leaf in leaves)
+        per_row.append(f"IF(e{c} IS NULL, 0L, CAST(size(e{c}) AS BIGINT)) AS p{c}")
+        per_row.append(f"aggregate(e{c}, named_struct({zero}), (acc, x) -> named_struct({step})) AS c{c}")
+        sums.append(f"sum(p{c}) AS rows{c}")
+        sums += [f"sum(c{c}.n{i}) AS n{i}" for i, _ in leaves]
+    kept = df.selectExpr(*(["*"] + elements)) if elements else df
+    counted = kept.selectExpr(*(per_row or ["1 AS one"])).selectExpr(*sums)
+    rows = []
+    for c, (chain, leaves) in enumerate(by_chain.items()):
+        positions = f"rows{c}" if chain else "rows"
+        for i, _ in leaves:
+            literal = "'" + leaf_paths[i].replace("'", "''") + "'"
+            rows.append(f"{literal}, {positions}, n{i}")
+    stacked = counted.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (path, n_positions, n_null)")
+    return stacked.select(
         "path",
         F.coalesce(F.col("n_positions"), F.lit(0)).cast("bigint").alias("n_positions"),
         F.coalesce(F.col("n_null"), F.lit(0)).cast("bigint").alias("n_null"),

@@ -93,6 +93,18 @@ def group_by_schema(spark: SparkSession, files: Sequence[str], fmt: str = "parqu
     return [SchemaGroup(spark.read.format(fmt).load(fs[0]).schema, fs) for fs in by_print.values()]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over the cluster's cores when its scan yields fewer
+    partitions than there are cores (a few large files, or files of one row
+    group each).  With many input files this is a no-op, so no shuffle is
+    added where the scan is already parallel; columns are still pruned below
+    the shuffle, so only what downstream reads is moved."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     out = frames[0]

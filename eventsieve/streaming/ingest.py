@@ -142,7 +142,7 @@ class LandingIngest:
             drift.conform(spark.read.schema(g.schema).parquet(*g.files), contract, mode, self.rescue_column)
             for g in groups
         ]
-        return files.union_all(frames)
+        return files.spread(files.union_all(frames))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
