@@ -82,9 +82,9 @@ def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored event table: rows, distinct rows and exact copies."""
     frames = []
     for t in (*retail.LANDING_FEEDS, retail.PRIOR_BRONZE):
-        df = retail.read_table(spark, data_dir, t)
+        counts = profiling.row_and_distinct_counts(retail.read_table(spark, data_dir, t))
         frames.append(
-            df.agg(_count().alias("n_rows"), profiling.distinct_row_count(df).cast(_BIG).alias("n_distinct")).select(
+            counts.select(
                 F.lit(t).alias("table_name"),
                 "n_rows",
                 "n_distinct",

@@ -123,39 +123,47 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile(r: Refresh) -> DataFrame:
-    """Invariants tying the nine tables together: nothing lost, nothing added."""
-    cnt = F.count(F.lit(1)).cast("bigint")
+    """Invariants tying the nine tables together: nothing lost, nothing added.
 
-    def n(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(cnt.alias(alias))
-
-    bronze, good, bad = r.table(BRONZE_TABLE), r.table(GOOD_TABLE), r.table(BAD_TABLE)
-    types = [t for t, _ in r.spec.routes]
-    routed_total = None
-    for t in r.spec.routed_tables:
-        part = n(r.table(t), "c")
-        routed_total = part if routed_total is None else routed_total.unionByName(part)
-    checks = [
-        n(bronze, "l").crossJoin(n(good, "g").crossJoin(n(bad, "b")).select((F.col("g") + F.col("b")).alias("r")))
-        .select(F.lit("raw=good+bad").alias("check_name"), F.col("l").alias("left_count"), F.col("r").alias("right_count")),
-        n(good, "l")
-        .crossJoin(
-            routed_total.agg(F.sum("c").alias("rt")).crossJoin(n(routing.unrouted(good, r.spec.routes), "u"))
-            .select((F.col("rt") + F.col("u")).cast("bigint").alias("r"))
-        )
-        .select(F.lit("good=routed+unrouted").alias("check_name"), F.col("l").alias("left_count"), F.col("r").alias("right_count")),
+    Every table is counted once (the good table once per stored type); the
+    counts are tagged with the check they feed and the side of it, and one
+    small aggregation lines the sides up.
+    """
+    cnt = F.count(F.lit(1)).cast("bigint")
+    routes = list(r.spec.routes)
+    types = [t for t, _ in routes]
+
+    def tagged(df: DataFrame, check: F.Column, side: str) -> DataFrame:
+        return df.select(check.alias("check_name"), F.lit(side).alias("side"), F.col("n"))
+
+    def total(df: DataFrame) -> DataFrame:
+        return df.agg(cnt.alias("n"))
+
+    good_by_type = r.table(GOOD_TABLE).groupBy("event_type").agg(cnt.alias("n"))
+    routed_type = F.coalesce(F.col("event_type").isin(types), F.lit(False))
+    parts = [
+        tagged(total(r.table(BRONZE_TABLE)), F.lit("raw=good+bad"), "l"),
+        tagged(total(r.table(GOOD_TABLE)), F.lit("raw=good+bad"), "r"),
+        tagged(total(r.table(BAD_TABLE)), F.lit("raw=good+bad"), "r"),
+        tagged(good_by_type, F.lit("good=routed+unrouted"), "l"),
+        tagged(good_by_type.filter(~routed_type), F.lit("good=routed+unrouted"), "r"),
+        tagged(good_by_type.filter(routed_type), F.concat(F.lit("route_"), F.col("event_type")), "l"),
     ]
-    for (t, table) in r.spec.routes:
-        checks.append(
-            n(routing.filter_event_type(good, t), "l")
-            .crossJoin(n(r.table(table), "r"))
-            .select(F.lit(f"route_{t}").alias("check_name"), F.col("l").alias("left_count"), F.col("r").alias("right_count"))
-        )
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    del types
-    return out.withColumn("ok", F.col("left_count") == F.col("right_count"))
+    for t, table in routes:
+        n = total(r.table(table))
+        parts.append(tagged(n, F.lit("good=routed+unrouted"), "r"))
+        parts.append(tagged(n, F.lit(f"route_{t}"), "r"))
+    # Every check gets a row even when one of its sides has no rows at all.
+    names = ["raw=good+bad", "good=routed+unrouted", *[f"route_{t}" for t in types]]
+    parts.append(r.spark.createDataFrame([(c, "l", 0) for c in names], "check_name string, side string, n bigint"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    summed = out.groupBy("check_name").agg(
+        F.sum(F.when(F.col("side") == "l", F.col("n")).otherwise(0)).cast("bigint").alias("left_count"),
+        F.sum(F.when(F.col("side") == "r", F.col("n")).otherwise(0)).cast("bigint").alias("right_count"),
+    )
+    return summed.withColumn("ok", F.col("left_count") == F.col("right_count"))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,25 +169,33 @@ class Refresh:
     def _run_layer(self, starters: list[tuple[str, Callable]]) -> None:
         queries = [(name, start()) for name, start in starters]
         errors = []
+        log: list[tuple] = []
         for name, q in queries:
             try:
                 q.awaitTermination()
             except Exception as exc:
                 errors.append((name, exc))
             else:
-                self._log_expectations(name, q)
+                log += self._expectation_rows(name, q)
+        if log:
+            self._write_log(log)
         if errors:
             raise errors[0][1]
 
-    def _log_expectations(self, table: str, query) -> None:
+    def _expectation_rows(self, table: str, query) -> list[tuple]:
+        """(table, batch, rule, passed, failed) for each micro-batch the query ran."""
         rules = self.spec.rules_for(table)
+        rows = []
         for batch_id, obs, metrics in tables.observed_metrics(query):
-            if obs != table:
-                continue
-            rows = [(table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)]
-            self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                self.ws.path("expectation_log", f"table_name={table}", f"batch_id={batch_id}")
-            )
+            if obs == table:
+                rows += [(table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)]
+        return rows
+
+    def _write_log(self, rows: list[tuple]) -> None:
+        """Append one layer's expectation counts to the log in one small file."""
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.ws.path("expectation_log")
+        )
 
     def refresh(self, only: Iterable[str] | None = None) -> None:
         """Bring the selected tables (default: all nine) up to date, then stop."""
@@ -226,12 +234,17 @@ class Refresh:
         return out
 
     def expectation_log(self) -> DataFrame:
-        """Per table and micro-batch, pass and fail counts of each expectation."""
+        """Per table and micro-batch, pass and fail counts of each expectation.
+
+        A micro-batch is counted once even if its counts were logged twice (a
+        process that died between logging and stopping)."""
         path = self.ws.path("expectation_log")
         if not fsutil.exists(self.spark, path):
             return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.parquet(path).select(
-            "table_name", F.col("batch_id").cast("bigint"), "rule_name", "passed", "failed"
+        return (
+            self.spark.read.schema(_LOG_SCHEMA)
+            .parquet(path)
+            .dropDuplicates(["table_name", "batch_id", "rule_name"])
         )
 
 
