@@ -28,13 +28,18 @@ from eventsieve.sources.files import union_all
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+def json_rows(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """JSON Lines files as sent, with kinds inferred; a malformed line keeps
+    its text in ``_corrupt_record``, which the contract lacks, so it is rescued."""
+    return spark.read.option("mode", "PERMISSIVE").json(list(files))
+
+
 def read_json_landing(
     spark: SparkSession, files: Sequence[str], contract: T.StructType, mode: str = RESCUE
 ) -> DataFrame:
     """JSON Lines landing files (one object per line, NULL fields omitted) in
     the contract layout with drift rescued."""
-    raw = spark.read.option("mode", "PERMISSIVE").json(list(files))
-    return conform(raw, contract, mode, RESCUE_COLUMN, whole_numbers_as_double=True)
+    return conform(json_rows(spark, files), contract, mode, RESCUE_COLUMN, whole_numbers_as_double=True)
 
 
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -80,25 +85,27 @@ def conform_text(df: DataFrame, contract: T.StructType, rescue_column: str = RES
     return df.select(*cols)
 
 
-def read_csv_landing(
-    spark: SparkSession, files: Sequence[str], contract: T.StructType, rescue_column: str = RESCUE_COLUMN
-) -> DataFrame:
-    """CSV landing files with headers in the flat contract layout.
+def csv_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
+    """CSV files as text, one frame per distinct header.
 
-    Files are grouped by header, because a CSV reader maps later files'
+    Files are grouped by header because a CSV reader maps later files'
     columns by position; each group is read under its own header.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in files:
         groups.setdefault(csv_header(spark, f), []).append(f)
-    frames = []
-    for _, paths in groups.items():
-        text = (
-            spark.read.option("header", "true")
-            .option("inferSchema", "false")
-            .option("multiLine", "true")
-            .option("escape", '"')
-            .csv(paths)
-        )
-        frames.append(conform_text(text, contract, rescue_column))
-    return union_all(frames)
+    return [
+        spark.read.option("header", "true")
+        .option("inferSchema", "false")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .csv(paths)
+        for paths in groups.values()
+    ]
+
+
+def read_csv_landing(
+    spark: SparkSession, files: Sequence[str], contract: T.StructType, rescue_column: str = RESCUE_COLUMN
+) -> DataFrame:
+    """CSV landing files with headers in the flat contract layout."""
+    return union_all(conform_text(text, contract, rescue_column) for text in csv_groups(spark, files))

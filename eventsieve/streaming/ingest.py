@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventsieve.operators import drift
-from eventsieve.sources import files
+from eventsieve.sources import files, textfiles
 from eventsieve.sources.contract import RESCUE_COLUMN, with_rescue_column
 from eventsieve.streaming import fsutil
 
@@ -59,6 +59,9 @@ def start_plain_ingest(
     )
 
 
+# Landing file formats the drift-aware ingest reads.
+LANDING_FORMATS = ("parquet", "json", "csv")
+
 # The fixed layout of Spark's binaryFile source; only ``path`` is ever read.
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -77,9 +80,13 @@ class LandingIngest:
         max_files_per_trigger: int | None = None,
         rescue_column: str = RESCUE_COLUMN,
         on_batch_written: Callable[[int, int], None] | None = None,
+        fmt: str = "parquet",
     ):
         if mode not in drift.EVOLUTION_MODES:
             raise ValueError(f"unknown evolution mode {mode!r}")
+        if fmt not in LANDING_FORMATS:
+            raise ValueError(f"unknown landing format {fmt!r}")
+        self.fmt = fmt
         self.landing_dir = landing_dir
         self.table_dir = table_dir.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
@@ -118,30 +125,40 @@ class LandingIngest:
 
     # -- the stream -----------------------------------------------------------
 
+    def _read_groups(self, spark: SparkSession, paths: list[str]) -> list[tuple[DataFrame, T.StructType]]:
+        """(rows as sent, their schema) per group of files sharing a layout."""
+        if self.fmt == "parquet":
+            return [(spark.read.schema(g.schema).parquet(*g.files), g.schema) for g in files.group_by_schema(spark, paths)]
+        if self.fmt == "json":
+            raw = textfiles.json_rows(spark, paths)
+            return [(raw, raw.schema)]
+        return [(text, text.schema) for text in textfiles.csv_groups(spark, paths)]
+
     def conform_files(self, spark: SparkSession, paths: list[str]) -> DataFrame | None:
         """The batch's rows in the contract layout; raises before anything is
         written when the mode rejects new fields."""
-        groups = files.group_by_schema(spark, paths)
+        groups = self._read_groups(spark, paths) if paths else []
         if not groups:
             return None
         contract = self.current_contract(spark)
         if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS):
             new: list[str] = []
             widened = contract
-            for g in groups:
-                extra = drift.new_field_paths(g.schema, contract)
+            for _, schema in groups:
+                extra = drift.new_field_paths(schema, contract)
                 if extra:
                     new += [p for p in extra if p not in new]
-                    widened = drift.widen_contract(widened, g.schema)
+                    widened = drift.widen_contract(widened, schema)
             if new:
                 if self.mode == drift.ADD_NEW_COLUMNS:
                     self._store_contract(spark, widened)
                 raise drift.NewFieldsError(new, widened if self.mode == drift.ADD_NEW_COLUMNS else None)
         mode = drift.RESCUE if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS) else self.mode
-        frames = [
-            drift.conform(spark.read.schema(g.schema).parquet(*g.files), contract, mode, self.rescue_column)
-            for g in groups
-        ]
+        if self.fmt == "csv":
+            frames = [textfiles.conform_text(df, contract, self.rescue_column) for df, _ in groups]
+        else:
+            whole = self.fmt == "json"
+            frames = [drift.conform(df, contract, mode, self.rescue_column, whole) for df, _ in groups]
         return files.spread(files.union_all(frames))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

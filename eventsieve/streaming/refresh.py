@@ -53,6 +53,7 @@ class PipelineSpec:
     expectations: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     mode: str = RESCUE
     plain_ingest: bool = False
+    landing_format: str = "parquet"
 
     def rules_for(self, table: str) -> Mapping[str, str]:
         return self.expectations.get(table) or DEFAULT_EXPECTATIONS
@@ -94,6 +95,7 @@ class Refresh:
             glob=glob,
             max_files_per_trigger=max_files_per_trigger,
             on_batch_written=on_batch_written,
+            fmt=self.spec.landing_format,
         )
 
     # -- tables ----------------------------------------------------------------
