@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from conftest import data_root
+from datadirs import data_root
 from eventsieve.plans import drift_jobs, duckdb_sql as sql, report_jobs, source_jobs, stream_jobs, validation_jobs
 
 BATCH = [

@@ -1,7 +1,7 @@
 """The data path of conform, validate and route stays shuffle-free and JVM-side,
 and filters reach the Parquet scan."""
 
-from conftest import data_root
+from datadirs import data_root
 from eventsieve.operators import routing, validation
 from eventsieve.plans import retail
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import data_root
+from datadirs import data_root
 from eventsieve.operators import drift, validation
 from eventsieve.plans import retail
 from eventsieve.sources.contract import BAD_TABLE, BRONZE_TABLE, GOOD_TABLE
