@@ -2,9 +2,10 @@
 
 Both end in the same contract layout and rescue column as Parquet landings.
 
-* JSON values carry only a kind, so a JSON landing is read with inferred
-  types and conformed with whole numbers accepted for DOUBLE fields; every
-  other kind difference, and every key the contract lacks, is rescued.
+* JSON values carry only a kind.  Each line is parsed into a VARIANT and
+  every contract field is checked against the kind the row sent (a whole
+  number counts for a DOUBLE); any other kind, and every key the contract
+  lacks, is rescued as sent.  One pass, no schema inference.
 * CSV has no types at all.  Each file is read as text under its own header;
   a cell that converts to its contract type keeps the value, a cell that does
   not is rescued as sent, and a column the contract lacks (a renamed column,
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsieve.functions.jsontext import json_object, json_text
-from eventsieve.operators.drift import RESCUE, conform
+from eventsieve.operators.drift import RESCUE
 from eventsieve.sources.contract import RESCUE_COLUMN
 from eventsieve.sources.files import union_all
 
@@ -34,12 +35,17 @@ def json_rows(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return spark.read.option("mode", "PERMISSIVE").json(list(files))
 
 
+def json_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The non-blank lines of JSON Lines files, as text in column ``value``."""
+    return spark.read.text(list(files)).filter(F.trim(F.col("value")) != F.lit(""))
+
+
 def read_json_landing(
     spark: SparkSession, files: Sequence[str], contract: T.StructType, mode: str = RESCUE
 ) -> DataFrame:
     """JSON Lines landing files (one object per line, NULL fields omitted) in
-    the contract layout with drift rescued."""
-    return conform(json_rows(spark, files), contract, mode, RESCUE_COLUMN, whole_numbers_as_double=True)
+    the contract layout with drift rescued, each value judged by its own kind."""
+    return conform_json_lines(json_lines(spark, files), contract, "value", RESCUE_COLUMN, mode)
 
 
 def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -109,3 +115,149 @@ def read_csv_landing(
 ) -> DataFrame:
     """CSV landing files with headers in the flat contract layout."""
     return union_all(conform_text(text, contract, rescue_column) for text in csv_groups(spark, files))
+
+
+# ---- JSON by value kind -------------------------------------------------------
+#
+# Each line is parsed into a VARIANT, which keeps every value's own kind, and
+# every contract field is checked against the kind of the value that row sent.
+# One pass, no inference, and a row is judged on its own values only.
+
+_INTEGRAL_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
+_NUMBER_KINDS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
+_ENTRY_TYPE = "array<struct<k:string,v:string>>"
+_NO_ENTRIES = f"CAST(array() AS {_ENTRY_TYPE})"
+# Key under which a line that is not a JSON object is rescued whole.
+CORRUPT_KEY = "_corrupt_record"
+
+
+def _sql_lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _kind_ok(dt: T.DataType, kind: str) -> str:
+    if isinstance(dt, T.StringType):
+        return f"{kind} = 'STRING'"
+    if isinstance(dt, (T.DoubleType, T.FloatType, T.DecimalType)):
+        return f"({kind} IN {_NUMBER_KINDS} OR {kind} LIKE 'DECIMAL%')"
+    if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return f"{kind} IN {_INTEGRAL_KINDS}"
+    if isinstance(dt, T.BooleanType):
+        return f"{kind} = 'BOOLEAN'"
+    if isinstance(dt, T.StructType):
+        return f"{kind} LIKE 'OBJECT%'"
+    if isinstance(dt, T.ArrayType):
+        return f"{kind} LIKE 'ARRAY%'"
+    return f"{kind} = {_sql_lit(dt.simpleString().upper())}"
+
+
+def _present(v: str) -> str:
+    return f"({v} IS NOT NULL AND NOT is_variant_null({v}))"
+
+
+def _rescue_entry(key: str, v: str, when: str) -> str:
+    return f"array(IF({when}, named_struct('k', {key}, 'v', to_json({v})), NULL))"
+
+
+def _concat(parts: list[str]) -> str:
+    if not parts:
+        return _NO_ENTRIES
+    return parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
+
+
+def _path(parts: tuple[str, ...]) -> str:
+    return _sql_lit("$" + "".join("[" + _sql_lit(p) + "]" for p in parts))
+
+
+def _node(base: str, parts: tuple[str, ...]) -> str:
+    """The variant at ``parts`` below ``base``; each node is addressed from its
+    base by a full path, so expressions stay small however deep the contract."""
+    return base if not parts else f"variant_get({base}, {_path(parts)}, 'variant')"
+
+
+def _variant_value(
+    base: str, parts: tuple[str, ...], ct: T.DataType, key: str, depth: int
+) -> tuple[str, list[str]]:
+    """(typed value, rescue entry arrays) for the variant at ``parts`` below
+    ``base`` under type ``ct``.  A node whose parent is not an object reads as
+    absent, so only the outermost value of a wrong kind is rescued."""
+    v = _node(base, parts)
+    kind = f"schema_of_variant({v})"
+    ok = f"({_present(v)} AND {_kind_ok(ct, kind)})"
+    wrong = f"({_present(v)} AND NOT {_kind_ok(ct, kind)})"
+    if isinstance(ct, T.StructType):
+        children, entries = [], [_rescue_entry(key, v, wrong)]
+        for f in ct.fields:
+            value, sub = _variant_value(
+                base, parts + (f.name,), f.dataType, f"concat({key}, {_sql_lit('.' + f.name)})", depth
+            )
+            children.append(f"{_sql_lit(f.name)}, {value}")
+            entries += sub
+        names = ", ".join(_sql_lit(f.name) for f in ct.fields)
+        extras = (
+            f"map_filter(try_variant_get({v}, '$', 'map<string,variant>'), "
+            f"(k, x) -> NOT array_contains(array({names}), k) AND NOT is_variant_null(x))"
+        )
+        entries.append(
+            f"coalesce(transform(map_entries({extras}), "
+            f"e -> named_struct('k', concat({key}, '.', e.key), 'v', to_json(e.value))), {_NO_ENTRIES})"
+        )
+        return f"IF({ok}, named_struct({', '.join(children)}), NULL)", entries
+    if isinstance(ct, T.ArrayType):
+        x, i = f"x{depth}", f"i{depth}"
+        arr = f"try_variant_get({v}, '$', 'array<variant>')"
+        ce = ct.elementType
+        if isinstance(ce, (T.StructType, T.ArrayType)):
+            inner, _ = _variant_value(x, (), ce, "''", depth + 1)
+            _, sub = _variant_value(x, (), ce, f"concat({key}, '[', CAST({i} AS STRING), ']')", depth + 1)
+            value = f"IF({ok}, transform({arr}, {x} -> {inner}), NULL)"
+            per_element = f"flatten(transform({arr}, ({x}, {i}) -> {_concat(sub)}))"
+            return value, [_rescue_entry(key, v, wrong), f"coalesce({per_element}, {_NO_ENTRIES})"]
+        elem_ok = _kind_ok(ce, f"schema_of_variant({x})")
+        all_ok = f"forall({arr}, {x} -> NOT {_present(x)} OR {elem_ok})"
+        typed = f"transform({arr}, {x} -> IF({_present(x)}, variant_get({x}, '$', {_sql_lit(ce.simpleString())}), NULL))"
+        value = f"IF({ok} AND {all_ok}, {typed}, NULL)"
+        return value, [_rescue_entry(key, v, f"({wrong} OR ({ok} AND NOT {all_ok}))")]
+    value = f"IF({ok}, variant_get({v}, '$', {_sql_lit(ct.simpleString())}), NULL)"
+    return value, [_rescue_entry(key, v, wrong)]
+
+
+def conform_json_lines(df: DataFrame, contract: T.StructType, text_column: str = "value",
+                       rescue_column: str = RESCUE_COLUMN, mode: str = RESCUE) -> DataFrame:
+    """JSON text lines in the contract layout, each value judged by its own kind.
+
+    A value of the contract's kind keeps it (a whole number counts for a
+    DOUBLE); a value of another kind, and a key the contract lacks, is NULL in
+    the contract columns and rescued as sent; JSON null is NULL and rescues
+    nothing.  A line that is not a JSON object is rescued whole under
+    ``_corrupt_record``.  ``mode='none'`` drops what would be rescued.
+    """
+    root = "v__"
+    parsed = df.selectExpr(f"try_parse_json(`{text_column}`) AS {root}", f"`{text_column}` AS line__")
+    cols, entries = [], []
+    for f in contract.fields:
+        value, sub = _variant_value(root, (f.name,), f.dataType, _sql_lit(f.name), 0)
+        cols.append(f"{value} AS `{f.name}`")
+        entries += sub
+    names = ", ".join(_sql_lit(f.name) for f in contract.fields)
+    entries.append(
+        f"coalesce(transform(map_entries(map_filter(try_variant_get({root}, '$', 'map<string,variant>'), "
+        f"(k, x) -> NOT array_contains(array({names}), k) AND NOT is_variant_null(x))), "
+        f"e -> named_struct('k', e.key, 'v', to_json(e.value))), {_NO_ENTRIES})"
+    )
+    not_object = f"({root} IS NULL OR NOT schema_of_variant({root}) LIKE 'OBJECT%')"
+    entries.append(
+        f"array(IF(line__ IS NOT NULL AND {not_object}, "
+        f"named_struct('k', {_sql_lit(CORRUPT_KEY)}, 'v', "
+        f"regexp_replace(substring(to_json(named_struct('v', line__)), 6), '}}$', '')), NULL))"
+    )
+    if mode == RESCUE:
+        present = f"filter({_concat(entries)}, e -> e IS NOT NULL)"
+        cols.append(f"{present} AS entries__")
+        out = parsed.selectExpr(*cols)
+        return out.select(
+            *[F.col(f"`{f.name}`") for f in contract.fields],
+            json_object(F.col("entries__")).alias(rescue_column),
+        )
+    out = parsed.selectExpr(*cols)
+    return out.withColumn(rescue_column, F.lit(None).cast("string"))

@@ -130,8 +130,13 @@ class LandingIngest:
         if self.fmt == "parquet":
             return [(spark.read.schema(g.schema).parquet(*g.files), g.schema) for g in files.group_by_schema(spark, paths)]
         if self.fmt == "json":
-            raw = textfiles.json_rows(spark, paths)
-            return [(raw, raw.schema)]
+            # Only the evolution modes need the batch's field names up front,
+            # which for JSON means inferring them; rescue and none do not.
+            if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS):
+                schema = textfiles.json_rows(spark, paths).schema
+            else:
+                schema = T.StructType([])
+            return [(textfiles.json_lines(spark, paths), schema)]
         return [(text, text.schema) for text in textfiles.csv_groups(spark, paths)]
 
     def conform_files(self, spark: SparkSession, paths: list[str]) -> DataFrame | None:
@@ -156,9 +161,10 @@ class LandingIngest:
         mode = drift.RESCUE if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS) else self.mode
         if self.fmt == "csv":
             frames = [textfiles.conform_text(df, contract, self.rescue_column) for df, _ in groups]
+        elif self.fmt == "json":
+            frames = [textfiles.conform_json_lines(df, contract, "value", self.rescue_column, mode) for df, _ in groups]
         else:
-            whole = self.fmt == "json"
-            frames = [drift.conform(df, contract, mode, self.rescue_column, whole) for df, _ in groups]
+            frames = [drift.conform(df, contract, mode, self.rescue_column) for df, _ in groups]
         return files.spread(files.union_all(frames))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:

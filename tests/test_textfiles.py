@@ -31,3 +31,25 @@ def test_json_landing_accepts_whole_numbers_for_doubles(spark, tmp_path):
     out = {r["id"]: r for r in textfiles.read_json_landing(spark, [str(p)], contract).collect()}
     assert out[1]["value"] == 2.0 and out[1]["_rescued_data"] is None
     assert json.loads(out[2]["_rescued_data"]) == {"extra": {"k": 1}}
+
+
+def test_json_values_are_judged_by_their_own_kind(spark):
+    # Made-up JSON lines for the test, including broken ones.
+    contract = ddl("id BIGINT, value DOUBLE, o STRUCT<a: STRING, items: ARRAY<STRUCT<s: STRING, q: BIGINT>>, tags: ARRAY<STRING>>")
+    lines = [
+        '{"id": 1, "value": 2}',
+        '{"id": "4", "o": {"a": "x", "gift": true, "items": [{"s": "p", "q": 1}, {"s": "r", "q": 1.5}, null], "tags": ["a", null]}}',
+        '{"id": 5, "o": {"a": 1, "items": "nope", "tags": ["a", 2]}}',
+        "not json",
+        '{"id": 6, "o": null, "value": null}',
+    ]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    out = [r.asDict(recursive=True) for r in textfiles.conform_json_lines(df, contract).collect()]
+    assert out[0]["value"] == 2.0 and out[0]["_rescued_data"] is None
+    assert out[1]["id"] is None
+    assert out[1]["o"]["items"] == [{"s": "p", "q": 1}, {"s": "r", "q": None}, None]
+    assert json.loads(out[1]["_rescued_data"]) == {"id": "4", "o.gift": True, "o.items[1].q": 1.5}
+    assert out[2]["o"] == {"a": None, "items": None, "tags": None}
+    assert json.loads(out[2]["_rescued_data"]) == {"o.a": 1, "o.items": "nope", "o.tags": ["a", 2]}
+    assert json.loads(out[3]["_rescued_data"]) == {"_corrupt_record": "not json"}
+    assert out[4]["o"] is None and out[4]["_rescued_data"] is None
