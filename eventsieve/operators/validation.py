@@ -17,6 +17,7 @@ code-generated filter over the scan, and they work unchanged on streams.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,8 @@ from pyspark.sql import types as T
 
 from eventsieve.sources.contract import REQUIRED_COLUMNS, REQUIRED_PATHS, RESCUE_COLUMN
 
+log = logging.getLogger(__name__)
+
 DRIFT_REASON = "schema drift detected (rescued data present)"
 REASON_COLUMN = "_validation_error"
 
@@ -75,12 +78,14 @@ def _checks(schema: T.StructType, rules: ValidationRules) -> list[_Check]:
         if c in names:
             checks.append(_Check(_field(c).isNotNull(), f"{c} is null", False))
         else:
+            log.warning("required column %r is not in the schema; every row fails", c)
             checks.append(_Check(F.lit(False), f"{c} is missing", True))
     for p in rules.required_paths:
         expr = _resolve_path(schema, p)
         if expr is not None:
             checks.append(_Check(expr.isNotNull(), f"{p} is null", False))
         else:
+            log.warning("required path %r is not in the schema; every row fails", p)
             checks.append(_Check(F.lit(False), f"{p} is missing", True))
     if rules.rescue_column and rules.rescue_column in names:
         checks.append(_Check(_field(rules.rescue_column).isNull(), DRIFT_REASON, False))

@@ -256,3 +256,58 @@ UNION ALL SELECT 'route_' || r.event_type, count(c.event_type), count(c.event_ty
   GROUP BY r.event_type
 """
 )
+
+# Repeated event ids in the raw rows.  Rows of different feeds never coincide
+# (each feed has its own orders), so variants are counted per feed and added.
+DUPLICATE_EVENT_IDS = """
+WITH per_feed AS (
+  SELECT event_id, count(*) AS n, count(DISTINCT t) AS v FROM landed_events t GROUP BY event_id
+  UNION ALL
+  SELECT event_id, count(*), count(DISTINCT t) FROM coupon_events t GROUP BY event_id
+  UNION ALL
+  SELECT event_id, count(*), count(DISTINCT t) FROM retyped_events t GROUP BY event_id
+)
+SELECT event_id, sum(n)::BIGINT AS n_rows, sum(v)::BIGINT AS n_variants
+FROM per_feed WHERE event_id IS NOT NULL GROUP BY event_id HAVING sum(n) >= 2
+"""
+
+# Keys of every rescue object: spelled out for the feeds, read from the text
+# of the kept raw table.
+RESCUED_KEY_INVENTORY = """
+WITH keys AS (
+  SELECT 'coupon' AS k FROM coupon_events WHERE coupon IS NOT NULL
+  UNION ALL SELECT 'payload.order.gift_wrap' FROM coupon_events WHERE payload."order".gift_wrap IS NOT NULL
+  UNION ALL
+  SELECT unnest(list_filter(
+           list_transform(generate_series(1, len(payload."order".products)),
+             lambda i: CASE WHEN payload."order".products[i].gift IS NOT NULL
+                            THEN 'payload.order.products[' || (i - 1) || '].gift' END),
+           lambda x: x IS NOT NULL))
+  FROM coupon_events WHERE payload."order".products IS NOT NULL
+  UNION ALL SELECT 'origin' FROM retyped_events WHERE origin IS NOT NULL
+  UNION ALL SELECT 'version' FROM retyped_events WHERE version IS NOT NULL
+  UNION ALL SELECT 'payload.order.totals.grand_total' FROM retyped_events
+    WHERE payload."order".totals.grand_total IS NOT NULL
+  UNION ALL
+  SELECT unnest(list_distinct(json_keys(_rescued_data))) FROM prior_bronze
+  WHERE json_valid(_rescued_data) AND json_type(_rescued_data) = 'OBJECT'
+)
+SELECT k AS rescued_key, count(*)::BIGINT AS n_rows FROM keys GROUP BY k
+"""
+
+RESCUED_VALUE_EXTRACT = """
+SELECT event_id, event_timestamp, coupon FROM coupon_events WHERE coupon IS NOT NULL
+UNION ALL
+SELECT event_id, event_timestamp, json_extract_string(_rescued_data, '$.coupon') FROM prior_bronze
+WHERE json_valid(_rescued_data) AND json_type(_rescued_data) = 'OBJECT'
+  AND list_contains(json_keys(_rescued_data), 'coupon')
+"""
+
+ORDER_EVENTS = (
+    BRONZE_FLAT
+    + """
+SELECT event_id, event_timestamp, event_type, source, version, order_id, customer_id, grand_total,
+       CAST(NULL AS VARCHAR) AS _rescued_data
+FROM checked WHERE reason IS NULL AND event_type = 'order'
+"""
+)

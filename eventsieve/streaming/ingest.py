@@ -21,6 +21,7 @@ the restarted stream reads it and carries on.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,12 @@ def start_plain_ingest(
     )
 
 
+log = logging.getLogger(__name__)
+
+# Files taken per micro-batch unless the caller says otherwise.  It bounds the
+# paths a batch hands to the driver and the footers it groups by schema.
+DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
+
 # Landing file formats the drift-aware ingest reads.
 LANDING_FORMATS = ("parquet", "json", "csv")
 
@@ -93,7 +100,7 @@ class LandingIngest:
         self.base_contract = contract
         self.mode = mode
         self.glob = glob
-        self.max_files_per_trigger = max_files_per_trigger
+        self.max_files_per_trigger = max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
         self.rescue_column = rescue_column
         self.on_batch_written = on_batch_written
 
@@ -155,6 +162,7 @@ class LandingIngest:
                     new += [p for p in extra if p not in new]
                     widened = drift.widen_contract(widened, schema)
             if new:
+                log.warning("landing carries fields the contract lacks: %s", ", ".join(new))
                 if self.mode == drift.ADD_NEW_COLUMNS:
                     self._store_contract(spark, widened)
                 raise drift.NewFieldsError(new, widened if self.mode == drift.ADD_NEW_COLUMNS else None)
@@ -174,6 +182,7 @@ class LandingIngest:
         if rows is None:
             return
         out_dir = f"{self.table_dir}/batch_id={batch_id}"
+        log.info("ingest batch %d: %d files into %s", batch_id, len(paths), out_dir)
         rows.write.mode("overwrite").parquet(out_dir)
         if self.on_batch_written is not None:
             self.on_batch_written(batch_id, len(paths))

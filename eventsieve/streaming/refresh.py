@@ -18,6 +18,7 @@ would; rows are never dropped for them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -40,6 +41,8 @@ from eventsieve.streaming import fsutil, tables
 from eventsieve.streaming.ingest import LandingIngest, start_plain_ingest
 from eventsieve.streaming.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _LOG_SCHEMA = "table_name string, batch_id bigint, rule_name string, passed bigint, failed bigint"
 
 
@@ -169,6 +172,7 @@ class Refresh:
         return tables.append_stream(out, self.ws.table(table), self.ws.checkpoint(table))
 
     def _run_layer(self, starters: list[tuple[str, Callable]]) -> None:
+        log.info("refreshing %s", ", ".join(name for name, _ in starters))
         queries = [(name, start()) for name, start in starters]
         errors = []
         log: list[tuple] = []
@@ -176,6 +180,7 @@ class Refresh:
             try:
                 q.awaitTermination()
             except Exception as exc:
+                log.error("refresh of %s failed: %s", name, exc)
                 errors.append((name, exc))
             else:
                 log += self._expectation_rows(name, q)

@@ -28,6 +28,10 @@ BATCH = [
     (drift_jobs.read_with_contract, sql.READ_WITH_CONTRACT),
     (source_jobs.table_scan, sql.TABLE_SCAN),
     (report_jobs.redelivered_rows, sql.REDELIVERED_ROWS),
+    (report_jobs.duplicate_event_ids, sql.DUPLICATE_EVENT_IDS),
+    (drift_jobs.rescued_key_inventory, sql.RESCUED_KEY_INVENTORY),
+    (drift_jobs.rescued_value_extract, sql.RESCUED_VALUE_EXTRACT),
+    (report_jobs.filter_order_events, sql.ORDER_EVENTS),
 ]
 
 STREAMING = [
