@@ -175,7 +175,7 @@ class Refresh:
         log.info("refreshing %s", ", ".join(name for name, _ in starters))
         queries = [(name, start()) for name, start in starters]
         errors = []
-        log: list[tuple] = []
+        counted: list[tuple] = []
         for name, q in queries:
             try:
                 q.awaitTermination()
@@ -183,9 +183,9 @@ class Refresh:
                 log.error("refresh of %s failed: %s", name, exc)
                 errors.append((name, exc))
             else:
-                log += self._expectation_rows(name, q)
-        if log:
-            self._write_log(log)
+                counted += self._expectation_rows(name, q)
+        if counted:
+            self._write_log(counted)
         if errors:
             raise errors[0][1]
 
