@@ -111,15 +111,15 @@ def sample_per_group(df: DataFrame, group: str, k: int, salt_buckets: int = 0) -
     group over many tasks, then at most ``k`` per group among those few.
     """
     buckets = salt_buckets or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets)))
-    order_cols = [F.col(f"`{c}`") for c in df.columns if c != group]
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    salted = hashed.withColumn("_salt", F.pmod(F.col("_h"), F.lit(buckets)))
     first = salted.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order_cols))
+        "_rn", F.row_number().over(Window.partitionBy(group, "_salt").orderBy("_h"))
     ).filter(F.col("_rn") <= k)
     second = first.withColumn(
         "_rn2", F.row_number().over(Window.partitionBy(group).orderBy("_salt", "_rn"))
     ).filter(F.col("_rn2") <= k)
-    return second.drop("_salt", "_rn", "_rn2")
+    return second.drop("_h", "_salt", "_rn", "_rn2")
 
 
 def sample_quarantine_by_reason(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -38,7 +38,7 @@ from eventsieve.sources.contract import (
     with_rescue_column,
 )
 from eventsieve.streaming import fsutil, tables
-from eventsieve.streaming.ingest import LandingIngest, start_plain_ingest
+from eventsieve.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, LandingIngest, start_plain_ingest
 from eventsieve.streaming.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -153,8 +153,13 @@ class Refresh:
             )
         return self.ingest.start(self.spark)
 
+    def _downstream_batch_files(self) -> int:
+        """Files per micro-batch for streams reading an upstream table, so a
+        large backlog is taken in bounded, separately committed batches."""
+        return self.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
+
     def _start_split(self, table: str):
-        src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE))
+        src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE), self._downstream_batch_files())
         if table == GOOD_TABLE:
             out = expectations.observe_expectations(
                 validation.good_rows(src, self.spec.rules), table, self.spec.rules_for(table)
@@ -165,7 +170,7 @@ class Refresh:
 
     def _start_route(self, table: str):
         event_type = next(t for t, name in self.spec.routes if name == table)
-        src = tables.stream_table(self.spark, self.ws.table(GOOD_TABLE))
+        src = tables.stream_table(self.spark, self.ws.table(GOOD_TABLE), self._downstream_batch_files())
         out = expectations.observe_expectations(
             routing.filter_event_type(src, event_type), table, self.spec.rules_for(table)
         )

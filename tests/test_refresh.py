@@ -15,8 +15,8 @@ from eventsieve.streaming.workspace import Workspace
 FEEDS = retail.LANDING_FEEDS
 
 
-def land(landing, feed, name=None):
-    src = data_root() / "sf0.001" / f"{feed}.parquet"
+def land(landing, feed, name=None, folder="sf0.001"):
+    src = data_root() / folder / f"{feed}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
     shutil.copy(src, landing / f"{name or feed}.parquet")
 
@@ -32,12 +32,13 @@ def make(spark, tmp_path, spec=None, **kw):
     return Refresh(spark, ws, str(landing), spec or PipelineSpec(), **kw), landing
 
 
-def test_stream_equals_batch_and_idle_rerun_adds_nothing(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_equals_batch_and_idle_rerun_adds_nothing(spark, tmp_path, folder):
     r, landing = make(spark, tmp_path)
     for f in FEEDS:
-        land(landing, f)
+        land(landing, f, folder=folder)
     r.refresh()
-    batch = retail.bronze_rows(spark, str(data_root() / "sf0.001"))
+    batch = retail.bronze_rows(spark, str(data_root() / folder))
     assert rows(r.table(BRONZE_TABLE)) == rows(batch)
     assert rows(r.table(GOOD_TABLE)) == rows(validation.good_rows(batch))
     bad = r.table(BAD_TABLE)
