@@ -311,3 +311,11 @@ SELECT event_id, event_timestamp, event_type, source, version, order_id, custome
 FROM checked WHERE reason IS NULL AND event_type = 'order'
 """
 )
+
+HOURLY_TYPE_COUNTS = (
+    BRONZE_FLAT
+    + """
+SELECT date_trunc('hour', event_time)::TIMESTAMP AS window_start, event_type, count(*)::BIGINT AS n_rows
+FROM checked WHERE reason IS NULL AND event_time IS NOT NULL GROUP BY 1, 2
+"""
+)

@@ -28,19 +28,28 @@ def use_namespace(spark: SparkSession, catalog: str, schema: str) -> None:
     spark.catalog.setCurrentDatabase(schema)
 
 
+def read_in_namespace(spark: SparkSession, catalog: str, schema: str, qualified: str) -> DataFrame:
+    """Point the session at ``catalog.schema``, read ``qualified``, then put the
+    session back where it was, so a job leaves no state behind."""
+    before = (spark.catalog.currentCatalog(), spark.catalog.currentDatabase())
+    use_namespace(spark, catalog, schema)
+    try:
+        return spark.read.table(qualified)
+    finally:
+        use_namespace(spark, *before)
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the conforming feed, read by catalog.schema.table."""
     ws = Workspace.create(spark, "table_scan")
     qualified = register_table(
         spark, ws.database, "landed_events", retail.table_path(data_dir, "landed_events"), ws.path("db")
     )
-    use_namespace(spark, CATALOG, ws.database)
-    return retail.summarize(spark.read.table(qualified), with_rescue=False)
+    return retail.summarize(read_in_namespace(spark, CATALOG, ws.database, qualified), with_rescue=False)
 
 
 def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Five rows of the orders table, read by catalog.schema.table."""
     ws = Workspace.create(spark, "table_preview")
     qualified = register_table(spark, ws.database, "orders", retail.table_path(data_dir, "orders"), ws.path("db"))
-    use_namespace(spark, CATALOG, ws.database)
-    return spark.read.table(qualified).limit(n)
+    return read_in_namespace(spark, CATALOG, ws.database, qualified).limit(n)

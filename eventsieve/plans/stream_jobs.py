@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.functions.eventtime import parse_event_time
+from eventsieve.functions.eventtime import parse_event_instant, parse_event_time
 from eventsieve.operators import expectations as expect
 from eventsieve.operators import routing
 from eventsieve.operators.drift import RESCUE
@@ -295,12 +295,18 @@ def watermarked_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     r = build_refresh(spark, data_dir, "watermarked_counts")
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
     good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), max_files_per_trigger=1)
+    timed = good.select(
+        parse_event_instant(F.col("event_timestamp")).alias("event_instant"),
+        F.date_trunc("hour", parse_event_time(F.col("event_timestamp"))).cast("timestamp_ntz").alias("window_start"),
+        "event_type",
+    ).filter(F.col("event_instant").isNotNull())
+    # The hour of the instant (in UTC) and the hour of the text are the same
+    # hour, so grouping by both keeps one group per hour and type.
     counts = (
-        _hourly(good)
-        .withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type")
+        timed.withWatermark("event_instant", LATENESS)
+        .groupBy(F.window("event_instant", "1 hour"), "window_start", "event_type")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_type", "n_rows")
+        .select("window_start", "event_type", "n_rows")
     )
     location = r.ws.table_location("watermarked_type_counts")
     q = (

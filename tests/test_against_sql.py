@@ -37,6 +37,7 @@ BATCH = [
 STREAMING = [
     (stream_jobs.incremental_refresh, sql.TABLE_ROW_COUNTS),
     (stream_jobs.reconcile_layers, sql.RECONCILE_LAYERS),
+    (stream_jobs.hourly_type_counts_stream, sql.HOURLY_TYPE_COUNTS),
 ]
 
 
