@@ -42,30 +42,46 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> list[
     return [r.path for r in reader.load(root).select("path").collect()]
 
 
-def _footer_fingerprints(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    """Map each Parquet file to a fingerprint of its schema, reading footers in
-    parallel on the executors."""
+def open_file_system(path: str):
+    """(pyarrow file system, path inside it) for a path as Spark lists it."""
+    from pyarrow import fs
+
+    local = path[5:] if path.startswith("file:") else path
+    if local.startswith("///"):
+        local = local[2:]
+    if "://" in local:
+        return fs.FileSystem.from_uri(local)
+    return fs.LocalFileSystem(), local
 
-    def fingerprint(batches):
+
+def per_file_on_executors(spark: SparkSession, files: Sequence[str], describe) -> dict[str, str]:
+    """Map each file to ``describe(file_system, path)`` (a short string),
+    computed in parallel on the executors; only the results come back."""
+
+    def run(batches):
         import pandas as pd
-        import pyarrow.parquet as pq
-        from pyarrow import fs
 
         for pdf in batches:
-            out = []
-            for p in pdf["path"]:
-                local = p[5:] if p.startswith("file:") else p
-                if local.startswith("///"):
-                    local = local[2:]
-                filesystem, inner = fs.FileSystem.from_uri(local) if "://" in local else (fs.LocalFileSystem(), local)
-                schema = pq.read_schema(inner, filesystem=filesystem).remove_metadata()
-                out.append(hashlib.sha1(schema.to_string().encode()).hexdigest())
-            yield pd.DataFrame({"path": pdf["path"], "fingerprint": out})
+            out = [describe(*open_file_system(p)) for p in pdf["path"]]
+            yield pd.DataFrame({"path": pdf["path"], "value": out})
 
     paths = spark.createDataFrame([(p,) for p in files], "path string")
     n = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    rows = paths.repartition(n).mapInPandas(fingerprint, "path string, fingerprint string").collect()
-    return {r.path: r.fingerprint for r in rows}
+    rows = paths.repartition(n).mapInPandas(run, "path string, value string").collect()
+    return {r.path: r.value for r in rows}
+
+
+def _schema_fingerprint(filesystem, path: str) -> str:
+    import pyarrow.parquet as pq
+
+    schema = pq.read_schema(path, filesystem=filesystem).remove_metadata()
+    return hashlib.sha1(schema.to_string().encode()).hexdigest()
+
+
+def _footer_fingerprints(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """Map each Parquet file to a fingerprint of its schema, reading footers in
+    parallel on the executors."""
+    return per_file_on_executors(spark, files, _schema_fingerprint)
 
 
 @dataclass

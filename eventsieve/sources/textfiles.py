@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from eventsieve.functions.jsontext import json_object, json_text
 from eventsieve.operators.drift import RESCUE
 from eventsieve.sources.contract import RESCUE_COLUMN
-from eventsieve.sources.files import union_all
+from eventsieve.sources.files import DRIVER_FOOTER_LIMIT, per_file_on_executors, union_all
 
 # A JSON number, written the way JSON allows; such cells are rescued as numbers.
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -53,6 +53,28 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns)
 
 
+def _header_line(filesystem, path: str) -> str:
+    """The header of one CSV file as a JSON list of names (read on an executor)."""
+    import csv
+    import io
+    import json as _json
+
+    with filesystem.open_input_stream(path) as stream:
+        head = stream.read(1 << 20).decode("utf-8", errors="replace")
+    first = next(csv.reader(io.StringIO(head), escapechar=None, doublequote=True), [])
+    return _json.dumps(first)
+
+
+def csv_headers(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """Header of every CSV file: one small read per file on the driver for a
+    few files, one distributed job reading only each file's first line beyond."""
+    import json as _json
+
+    if len(files) <= DRIVER_FOOTER_LIMIT:
+        return {f: csv_header(spark, f) for f in files}
+    return {f: tuple(_json.loads(v)) for f, v in per_file_on_executors(spark, files, _header_line).items()}
+
+
 def _rescued_text(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), text).otherwise(json_text(text))
 
@@ -98,8 +120,9 @@ def csv_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
     columns by position; each group is read under its own header.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
+    headers = csv_headers(spark, files)
     for f in files:
-        groups.setdefault(csv_header(spark, f), []).append(f)
+        groups.setdefault(headers[f], []).append(f)
     return [
         spark.read.option("header", "true")
         .option("inferSchema", "false")

@@ -53,3 +53,16 @@ def test_json_values_are_judged_by_their_own_kind(spark):
     assert json.loads(out[2]["_rescued_data"]) == {"o.a": 1, "o.items": "nope", "o.tags": ["a", 2]}
     assert json.loads(out[3]["_rescued_data"]) == {"_corrupt_record": "not json"}
     assert out[4]["o"] is None and out[4]["_rescued_data"] is None
+
+
+def test_csv_headers_read_on_executors_match_the_reader(spark, tmp_path):
+    from eventsieve.sources import files
+
+    paths = []
+    for i in range(3):
+        p = tmp_path / f"f{i}.csv"
+        p.write_text('id,"na,me",Value\n1,"a, ""b""",2\n' if i % 2 else "id,value\n1,2\n")
+        paths.append(str(p))
+    headers = files.per_file_on_executors(spark, paths, textfiles._header_line)
+    for p in paths:
+        assert tuple(json.loads(headers[p])) == textfiles.csv_header(spark, p)
