@@ -7,7 +7,6 @@ returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventsieve.operators import drift, profiling
 from eventsieve.plans import retail
@@ -81,15 +80,3 @@ def conform_feed(spark: SparkSession, data_dir: str, feed: str, mode: str = drif
     """One feed in the contract layout (nested), drift handled per ``mode``."""
     return retail.bronze_rows(spark, data_dir, (feed,), mode)
 
-
-__all__ = [
-    "read_with_contract",
-    "rescue_new_fields",
-    "rescue_type_mismatch",
-    "evolve_none",
-    "schema_diff_report",
-    "rescued_key_inventory",
-    "rescued_value_extract",
-    "conform_feed",
-    "F",
-]

@@ -36,8 +36,7 @@ PRIOR_BRONZE = "prior_bronze"
 ROUTE_TARGETS = "route_targets"
 EXPECTATION_RULES = "expectation_rules"
 CONTRACT_FIELDS = "contract_fields"
-
-# The nine tables of a refresh, upstream first.
+# The three tables of a refresh above the routed ones, upstream first.
 LAYER_TABLES = (BRONZE_TABLE, GOOD_TABLE, BAD_TABLE)
 
 
@@ -116,15 +115,3 @@ def rules_for(rules: Sequence[tuple[int, str, str, str]], table: str) -> dict[st
     found = {name: pred for _, t, name, pred in rules if t == table}
     return found or dict(DEFAULT_EXPECTATIONS)
 
-
-__all__ = [
-    "BAD_TABLE",
-    "BRONZE_TABLE",
-    "GOOD_TABLE",
-    "LANDING_FEEDS",
-    "bronze_rows",
-    "good_rows",
-    "bad_rows",
-    "summarize",
-    "summary_columns",
-]

@@ -87,15 +87,3 @@ def validate_flat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = ValidationRules.of(required_columns=("event_id", "ts", "event_type", "user_id"))
     return _flag_and_reason(retail.read_table(spark, data_dir, "events"), rules, ["event_id", "ts", "event_type"])
 
-
-__all__ = [
-    "flag_valid",
-    "failure_reason",
-    "split_valid",
-    "require_columns",
-    "require_column_present",
-    "require_nested_paths",
-    "require_no_drift",
-    "validate_custom_rules",
-    "validate_flat_events",
-]

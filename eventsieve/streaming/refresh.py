@@ -35,7 +35,6 @@ from eventsieve.sources.contract import (
     DEFAULT_EXPECTATIONS,
     GOOD_TABLE,
     retail_event_contract,
-    with_rescue_column,
 )
 from eventsieve.streaming import fsutil, tables
 from eventsieve.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, LandingIngest, start_plain_ingest
@@ -264,5 +263,3 @@ def fsutil_mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = fsutil._fs_and_path(spark, path)
     fs.mkdirs(hpath)
 
-
-__all__ = ["PipelineSpec", "Refresh", "with_rescue_column"]
