@@ -319,3 +319,26 @@ SELECT date_trunc('hour', event_time)::TIMESTAMP AS window_start, event_type, co
 FROM checked WHERE reason IS NULL AND event_time IS NOT NULL GROUP BY 1, 2
 """
 )
+
+EMAIL_SPELLINGS = """
+WITH good AS (
+  SELECT payload."order".customer.email AS email, payload."order".customer.customer_id AS customer_id
+  FROM landed_events
+  WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_timestamp IS NOT NULL
+    AND payload."order" IS NOT NULL
+  UNION ALL
+  SELECT payload."order".customer.email, payload."order".customer.customer_id FROM coupon_events
+  WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_timestamp IS NOT NULL
+    AND payload."order" IS NOT NULL AND coupon IS NULL AND payload."order".gift_wrap IS NULL
+    AND coalesce(len(list_filter(payload."order".products, lambda p: p.gift IS NOT NULL)), 0) = 0
+  UNION ALL
+  SELECT payload."order".customer.email, payload."order".customer.customer_id FROM retyped_events
+  WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_timestamp IS NOT NULL
+    AND payload."order" IS NOT NULL AND origin IS NULL AND version IS NULL
+    AND payload."order".totals.grand_total IS NULL
+)
+SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email,
+       count(DISTINCT email)::BIGINT AS n_spellings, count(DISTINCT customer_id)::BIGINT AS n_customers,
+       count(*)::BIGINT AS n_rows
+FROM good WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1
+"""

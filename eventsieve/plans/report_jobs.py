@@ -244,3 +244,24 @@ def filter_events_of_type(spark: SparkSession, data_dir: str, event_type: str) -
 def filter_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good raw rows of type 'order' exactly ('Order' and ' order' are out)."""
     return filter_events_of_type(spark, data_dir, "order")
+
+
+def email_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer email as an identity rule would compare it (white space
+    trimmed, lower-cased), how many spellings, customers and good events carry
+    it; emails spelt more than one way are the cost of such a rule."""
+    order = F.col("payload").getField("order")
+    email = order.getField("customer").getField("email")
+    good = _good(spark, data_dir).select(
+        email.alias("email"), order.getField("customer").getField("customer_id").alias("customer_id")
+    ).filter(F.col("email").isNotNull())
+    return (
+        good.withColumn("normalized_email", _trimmed_lower(F.col("email")))
+        .groupBy("normalized_email")
+        .agg(
+            F.count_distinct("email").cast(_BIG).alias("n_spellings"),
+            F.count_distinct("customer_id").cast(_BIG).alias("n_customers"),
+            _count().alias("n_rows"),
+        )
+        .filter(F.col("n_spellings") > 1)
+    )

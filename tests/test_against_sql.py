@@ -32,6 +32,7 @@ BATCH = [
     (drift_jobs.rescued_key_inventory, sql.RESCUED_KEY_INVENTORY),
     (drift_jobs.rescued_value_extract, sql.RESCUED_VALUE_EXTRACT),
     (report_jobs.filter_order_events, sql.ORDER_EVENTS),
+    (report_jobs.email_spelling_report, sql.EMAIL_SPELLINGS),
 ]
 
 STREAMING = [
