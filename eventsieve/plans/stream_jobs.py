@@ -60,12 +60,16 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's valid rows streamed into silver_good_records, with the
+    table's expectations counted per micro-batch."""
     r = build_refresh(spark, data_dir, "good_records")
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
     return retail.summarize(r.table(GOOD_TABLE))
 
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's invalid rows streamed into silver_bad_records, each with
+    its rejection reason."""
     r = build_refresh(spark, data_dir, "quarantine_records")
     r.refresh([BRONZE_TABLE, BAD_TABLE])
     return retail.summarize(r.table(BAD_TABLE), extra=("_validation_error",))
@@ -83,6 +87,7 @@ def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_one(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
+    """Good rows of exactly ``event_type`` streamed into silver_event_<type>."""
     r = build_refresh(spark, data_dir, f"route_{event_type}")
     table = routing.routed_table_name(event_type)
     if table not in r.spec.routed_tables:
@@ -92,26 +97,32 @@ def route_one(spark: SparkSession, data_dir: str, event_type: str) -> DataFrame:
 
 
 def route_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'order' exactly, in silver_event_order."""
     return route_one(spark, data_dir, "order")
 
 
 def route_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'purchase' exactly, in silver_event_purchase."""
     return route_one(spark, data_dir, "purchase")
 
 
 def route_refund(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'refund' exactly, in silver_event_refund."""
     return route_one(spark, data_dir, "refund")
 
 
 def route_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'product' exactly, in silver_event_product."""
     return route_one(spark, data_dir, "product")
 
 
 def route_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'shipment' exactly, in silver_event_shipment."""
     return route_one(spark, data_dir, "shipment")
 
 
 def route_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows of type 'return' exactly, in silver_event_return."""
     return route_one(spark, data_dir, "return")
 
 
@@ -167,6 +178,7 @@ def reconcile(r: Refresh) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a refresh, the checks that nothing was lost or added between layers."""
     return reconcile(refreshed(spark, data_dir, "reconcile_layers"))
 
 
