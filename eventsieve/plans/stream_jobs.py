@@ -212,7 +212,12 @@ def expectation_report_all_tables(spark: SparkSession, data_dir: str) -> DataFra
 
 def expectation_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expectation log: counts per table, micro-batch and rule."""
-    r = build_refresh(spark, data_dir, "expectation_metrics", max_files_per_trigger=1)
+    # One landing file per ingest batch, and downstream batches of about one
+    # ingest batch's files, so every table sees several micro-batches.
+    cores = spark.sparkContext.defaultParallelism
+    r = build_refresh(
+        spark, data_dir, "expectation_metrics", max_files_per_trigger=1, downstream_files_per_trigger=cores
+    )
     r.refresh()
     return r.expectation_log()
 
@@ -302,9 +307,15 @@ LATENESS = "6 hours"
 
 def watermarked_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly good-event counts per type with a watermark: an event arriving
-    more than :data:`LATENESS` behind the latest event time seen is dropped, and
-    an hour's count is final (appended once) when the watermark passes it."""
-    r = build_refresh(spark, data_dir, "watermarked_counts")
+    more than :data:`LATENESS` behind the latest event time seen in earlier
+    micro-batches is dropped, and an hour's count is final (appended once) when
+    the watermark passes it.
+
+    Arrival order is landing order: the feeds are ingested one file per
+    micro-batch without spreading, so each raw and good file holds one landing
+    and the counting stream takes them one at a time, oldest first.
+    """
+    r = build_refresh(spark, data_dir, "watermarked_counts", max_files_per_trigger=1, keep_landing_order=True)
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
     good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), max_files_per_trigger=1)
     timed = good.select(

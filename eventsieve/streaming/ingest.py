@@ -88,12 +88,14 @@ class LandingIngest:
         rescue_column: str = RESCUE_COLUMN,
         on_batch_written: Callable[[int, int], None] | None = None,
         fmt: str = "parquet",
+        spread: bool = True,
     ):
         if mode not in drift.EVOLUTION_MODES:
             raise ValueError(f"unknown evolution mode {mode!r}")
         if fmt not in LANDING_FORMATS:
             raise ValueError(f"unknown landing format {fmt!r}")
         self.fmt = fmt
+        self.spread = spread
         self.landing_dir = landing_dir
         self.table_dir = table_dir.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
@@ -173,7 +175,8 @@ class LandingIngest:
             frames = [textfiles.conform_json_lines(df, contract, "value", self.rescue_column, mode) for df, _ in groups]
         else:
             frames = [drift.conform(df, contract, mode, self.rescue_column) for df, _ in groups]
-        return files.spread(files.union_all(frames))
+        rows = files.union_all(frames)
+        return files.spread(rows) if self.spread else rows
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -81,8 +81,11 @@ class Refresh:
         glob: str | None = None,
         max_files_per_trigger: int | None = None,
         on_batch_written: Callable[[int, int], None] | None = None,
+        downstream_files_per_trigger: int | None = None,
+        keep_landing_order: bool = False,
     ):
         self.spark = spark
+        self.downstream_files_per_trigger = downstream_files_per_trigger
         self.ws = ws
         self.landing_dir = landing_dir
         self.spec = spec or PipelineSpec()
@@ -98,6 +101,7 @@ class Refresh:
             max_files_per_trigger=max_files_per_trigger,
             on_batch_written=on_batch_written,
             fmt=self.spec.landing_format,
+            spread=not keep_landing_order,
         )
 
     # -- tables ----------------------------------------------------------------
@@ -155,7 +159,7 @@ class Refresh:
     def _downstream_batch_files(self) -> int:
         """Files per micro-batch for streams reading an upstream table, so a
         large backlog is taken in bounded, separately committed batches."""
-        return self.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
+        return self.downstream_files_per_trigger or self.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
 
     def _start_split(self, table: str):
         src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE), self._downstream_batch_files())
