@@ -234,34 +234,43 @@ def stream_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.summarize(r.table(BRONZE_TABLE))
 
 
-def route_discovered_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good rows routed by their stored type into one partitioned table.
+def type_key(event_type: F.Column) -> F.Column:
+    """Partition value for a stored type: hex of its UTF-8 bytes behind a 't',
+    so '', ' refund' and '007' stay distinct and no value is re-typed."""
+    return F.concat(F.lit("t"), F.hex(F.encode(event_type, "UTF-8")))
 
-    The partition column is an encoded copy of the type (hex of its UTF-8
-    bytes), so '', ' refund' and '007' survive as partitions of their own;
-    ``event_type`` stays a data column.  A per-type view reads one partition.
-    """
-    r = build_refresh(spark, data_dir, "route_discovered")
-    r.refresh([BRONZE_TABLE, GOOD_TABLE])
-    good = tables.stream_table(spark, r.ws.table(GOOD_TABLE))
-    keyed = good.withColumn("type_key", F.concat(F.lit("t"), F.hex(F.encode(F.col("event_type"), "UTF-8"))))
-    location = r.ws.table_location("silver_event_by_type")
+
+def route_by_type(r: Refresh, name: str = "silver_event_by_type") -> str:
+    """Stream the good table into one table partitioned by stored type (types
+    first seen at run time get their own partition); returns its location."""
+    good = tables.stream_table(r.spark, r.ws.table(GOOD_TABLE), r._downstream_batch_files())
+    location = r.ws.table_location(name)
     q = (
-        keyed.writeStream.format("parquet")
-        .option("checkpointLocation", r.ws.checkpoint("silver_event_by_type"))
+        good.withColumn("type_key", type_key(F.col("event_type")))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", r.ws.checkpoint(name))
         .partitionBy("type_key")
         .trigger(availableNow=True)
         .start(location)
     )
     q.awaitTermination()
-    routed = spark.read.parquet(location)
-    return routed.groupBy("event_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return location
 
 
-def read_type_partition(spark: SparkSession, location: str, event_type: str) -> DataFrame:
-    """One stored type's rows from the partitioned table (partition pruned)."""
+def type_view(spark: SparkSession, location: str, event_type: str) -> DataFrame:
+    """One stored type's rows from the partitioned table; the partition filter
+    prunes the scan to that type's folder."""
     key = "t" + event_type.encode("utf-8").hex().upper()
-    return spark.read.parquet(location).filter(F.col("type_key") == key).drop("type_key")
+    return spark.read.parquet(location).filter(F.col("type_key") == F.lit(key)).drop("type_key")
+
+
+def route_discovered_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good rows routed by their stored type into one partitioned table; rows
+    per partition (stored type)."""
+    r = build_refresh(spark, data_dir, "route_discovered")
+    r.refresh([BRONZE_TABLE, GOOD_TABLE])
+    routed = spark.read.parquet(route_by_type(r))
+    return routed.groupBy("event_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
 def _hourly(good: DataFrame) -> DataFrame:

@@ -113,3 +113,24 @@ def test_add_new_columns_stops_once_then_carries_on(spark, tmp_path):
     assert bronze.filter("coupon IS NOT NULL").count() == coupon_rows.filter("coupon IS NOT NULL").count()
     assert bronze.filter("_rescued_data IS NOT NULL").count() == 0
     assert bronze.count() == 550 + coupon_rows.count()
+
+
+def test_partition_per_stored_type_equals_the_exact_filter(spark, tmp_path):
+    from eventsieve.operators import routing
+    from eventsieve.plans import stream_jobs
+
+    r, landing = make(spark, tmp_path)
+    for f in FEEDS:
+        land(landing, f, folder="odd")
+    r.refresh([BRONZE_TABLE, GOOD_TABLE])
+    location = stream_jobs.route_by_type(r)
+    good = r.table(GOOD_TABLE)
+    types = [row.event_type for row in good.select("event_type").distinct().collect()]
+    assert "" in types and " refund" in types and "Order" in types
+    for t in types:
+        view = stream_jobs.type_view(spark, location, t)
+        assert rows(view) == rows(routing.filter_event_type(good, t))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        stream_jobs.type_view(spark, location, "order")._jdf.queryExecution(), "formatted"
+    )
+    assert "PartitionFilters: [isnotnull(type_key" in plan
