@@ -179,32 +179,44 @@ class Refresh:
         )
         return tables.append_stream(out, self.ws.table(table), self.ws.checkpoint(table))
 
+    # Seconds between looks at running queries' progress.  A query keeps only
+    # its most recent progress reports, so a long backlog is read as it goes.
+    PROGRESS_POLL_SECONDS = 2.0
+
     def _run_layer(self, starters: list[tuple[str, Callable]]) -> None:
         log.info("refreshing %s", ", ".join(name for name, _ in starters))
         queries = [(name, start()) for name, start in starters]
+        seen: dict[tuple[str, int], list[tuple]] = {}
         errors = []
-        counted: list[tuple] = []
-        for name, q in queries:
-            try:
-                q.awaitTermination()
-            except Exception as exc:
-                log.error("refresh of %s failed: %s", name, exc)
-                errors.append((name, exc))
-            else:
-                counted += self._expectation_rows(name, q)
+        pending = list(queries)
+        while pending:
+            still = []
+            for name, q in pending:
+                try:
+                    done = q.awaitTermination(self.PROGRESS_POLL_SECONDS / max(1, len(pending)))
+                except Exception as exc:
+                    log.error("refresh of %s failed: %s", name, exc)
+                    errors.append((name, exc))
+                    done = True
+                self._collect_expectations(name, q, seen)
+                if not done:
+                    still.append((name, q))
+            pending = still
+        counted = [row for rows in seen.values() for row in rows]
         if counted:
             self._write_log(counted)
         if errors:
             raise errors[0][1]
 
-    def _expectation_rows(self, table: str, query) -> list[tuple]:
-        """(table, batch, rule, passed, failed) for each micro-batch the query ran."""
+    def _collect_expectations(self, table: str, query, seen: dict) -> None:
+        """Add (table, batch, rule, passed, failed) rows for micro-batches not
+        yet seen; each batch is taken once, from its final progress report."""
         rules = self.spec.rules_for(table)
-        rows = []
         for batch_id, obs, metrics in tables.observed_metrics(query):
-            if obs == table:
-                rows += [(table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)]
-        return rows
+            if obs == table and (table, batch_id) not in seen:
+                seen[(table, batch_id)] = [
+                    (table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)
+                ]
 
     def _write_log(self, rows: list[tuple]) -> None:
         """Append one layer's expectation counts to the log in one small file."""
