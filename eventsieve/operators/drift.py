@@ -177,6 +177,48 @@ def _concat_entries(parts: list[str]) -> str:
     return "concat(" + ", ".join(parts) + ")"
 
 
+def _rescue_points(
+    ft: T.StructType, ct: T.StructType, whole: bool, names: tuple[str, ...] = ()
+) -> list[tuple[str, ...]] | None:
+    """Paths inside an array element whose values are rescued (extra fields
+    and values of another type), or None when one lies below a nested array.
+
+    Without nested arrays each rescued value can be read as a column of the
+    array (``products.gift``), which lets the scan read that field alone."""
+    points: list[tuple[str, ...]] = []
+    fmap = {f.name: f for f in ft.fields}
+    for c in ct.fields:
+        f = fmap.get(c.name)
+        if f is None or same_type(f.dataType, c.dataType):
+            continue
+        if whole and isinstance(c.dataType, T.DoubleType) and isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            continue
+        if isinstance(f.dataType, T.StructType) and isinstance(c.dataType, T.StructType):
+            inner = _rescue_points(f.dataType, c.dataType, whole, names + (c.name,))
+            if inner is None:
+                return None
+            points += inner
+        elif isinstance(f.dataType, T.ArrayType) and isinstance(c.dataType, T.ArrayType) and isinstance(
+            f.dataType.elementType, (T.StructType, T.ArrayType)
+        ) and type(f.dataType.elementType) is type(c.dataType.elementType):
+            return None
+        else:
+            points.append(names + (c.name,))
+    names_in_contract = set(ct.fieldNames())
+    points += [names + (f.name,) for f in ft.fields if f.name not in names_in_contract]
+    return points
+
+
+def _column_entries(array_expr: str, names: tuple[str, ...], key: str, depth: int) -> str:
+    """Rescue entries for one field of every element of an array of structs,
+    read as an array column (element i gives key ``<key>[i].<names>``)."""
+    values = array_expr + "".join(f".{_q(n)}" for n in names)
+    v, i = f"v{depth}", f"i{depth}"
+    element_key = f"concat({key}, '[', CAST({i} AS STRING), ']', {_lit('.' + '.'.join(names))})"
+    entry = f"IF({v} IS NULL, NULL, named_struct('k', {element_key}, 'v', {_json_text_sql(v)}))"
+    return f"coalesce(transform({values}, ({v}, {i}) -> {entry}), CAST(array() AS {_ENTRY_TYPE}))"
+
+
 def _conform_value(
     expr: str, ft: T.DataType, ct: T.DataType, key: str, rescue: bool, whole: bool, depth: int = 0
 ) -> tuple[str, list[str]]:
@@ -221,10 +263,14 @@ def _conform_value(
             value = f"transform({expr}, {x} -> {inner})"
             entries = []
             if rescue:
-                element_key = f"concat({key}, '[', CAST({i} AS STRING), ']')"
-                _, sub = _conform_value(x, fe, ce, element_key, True, whole, depth + 1)
-                per_element = f"transform({expr}, ({x}, {i}) -> {_concat_entries(sub)})"
-                entries = [f"coalesce(flatten({per_element}), CAST(array() AS {_ENTRY_TYPE}))"] if sub else []
+                points = _rescue_points(fe, ce, whole) if isinstance(fe, T.StructType) else None
+                if points is not None:
+                    entries = [_column_entries(expr, names, key, depth) for names in points]
+                else:
+                    element_key = f"concat({key}, '[', CAST({i} AS STRING), ']')"
+                    _, sub = _conform_value(x, fe, ce, element_key, True, whole, depth + 1)
+                    per_element = f"transform({expr}, ({x}, {i}) -> {_concat_entries(sub)})"
+                    entries = [f"coalesce(flatten({per_element}), CAST(array() AS {_ENTRY_TYPE}))"] if sub else []
             return value, entries
     # A leaf of another type, or a shape the contract does not have: the
     # contract column is NULL and the original value is rescued whole.

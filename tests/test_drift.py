@@ -118,3 +118,12 @@ def test_diff_and_widen(spark):
     assert widened.fieldNames()[-1] == "coupon"
     assert widened["version"].dataType == T.StringType()
     assert drift.new_field_paths(schema, widened) == []
+
+
+def test_drift_below_nested_arrays(spark):
+    contract = ddl("id STRING, o STRUCT<items: ARRAY<STRUCT<s: STRING, inner: ARRAY<STRUCT<a: BIGINT>>>>>")
+    schema = ddl("id STRING, o STRUCT<items: ARRAY<STRUCT<s: STRING, inner: ARRAY<STRUCT<a: BIGINT, b: STRING>>, q: BIGINT>>>")
+    data = [("r", {"items": [{"s": "x", "inner": [{"a": 1, "b": None}, {"a": 2, "b": "B"}], "q": 5}, None]})]
+    out = rows_of(drift.conform(spark.createDataFrame(data, schema), contract))
+    assert rescued(out["r"]) == {"o.items[0].inner[1].b": "B", "o.items[0].q": 5}
+    assert out["r"]["o"]["items"] == [{"s": "x", "inner": [{"a": 1}, {"a": 2}]}, None]

@@ -26,3 +26,15 @@ def test_type_filter_and_null_checks_are_pushed_to_the_scan(spark):
     plan = physical(routing.filter_event_type(validation.good_rows(bronze), "order"))
     assert "EqualTo(event_type,order)" in plan
     assert "IsNotNull(payload.order)" in plan
+
+
+def test_rescue_reads_only_the_drifted_fields(spark):
+    from eventsieve.operators import drift
+    from eventsieve.sources.contract import retail_event_contract
+
+    feed = spark.read.parquet(str(data_root() / "sf0.01" / "coupon_events.parquet"))
+    bronze = drift.conform(feed, retail_event_contract())
+    plan = physical(validation.good_rows(bronze).select("event_id"))
+    schema = next(line for line in plan.split("\n") if line.startswith("ReadSchema"))
+    assert "products:array<struct<gift:boolean>>" in schema
+    assert "customer" not in schema
