@@ -15,6 +15,7 @@ from eventsieve.operators import expectations, profiling, routing, validation
 from eventsieve.operators.validation import REASON_COLUMN
 from eventsieve.plans import retail
 from eventsieve.sources.contract import DEFAULT_EXPECTATIONS, load_contract_table
+from eventsieve.sources.files import spread
 
 _BIG = "bigint"
 
@@ -218,7 +219,9 @@ def null_leaf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .limit(100_001)
         .collect()
     )
-    return profiling.null_leaf_profile(_good(spark, data_dir), [r.path for r in leaf_rows])
+    # Counting every leaf is CPU-heavy per row, so a scan with fewer partitions
+    # than cores is spread first (a no-op for a table of many files).
+    return profiling.null_leaf_profile(spread(_good(spark, data_dir)), [r.path for r in leaf_rows])
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
