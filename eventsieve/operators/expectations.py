@@ -60,3 +60,27 @@ def metrics_to_rows(metrics: Mapping[str, int], rules: Mapping[str, str]) -> lis
         passed = int(metrics.get(f"__passed_{i}", 0))
         out.append((n, passed, total - passed))
     return out
+
+
+def grouped_counts(
+    df: DataFrame, group: str, rules_by_group: Mapping[str, Mapping[str, str]]
+) -> dict[str, list[tuple[str, int, int]]]:
+    """Per value of ``group`` named in ``rules_by_group``, (rule_name, passed,
+    failed) for that group's rules, all from one grouped aggregation over
+    ``df``.  A group with no rows reports zeros.  One row per group comes
+    back, so this is for a handful of groups such as routed tables."""
+    predicates = sorted({p for rules in rules_by_group.values() for p in rules.values()})
+    index = {p: i for i, p in enumerate(predicates)}
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(passed_flag(p)).alias(f"__passed_{i}") for i, p in enumerate(predicates)
+    ]
+    found = {row[group]: row for row in df.groupBy(group).agg(*aggs).collect()}
+    out: dict[str, list[tuple[str, int, int]]] = {}
+    for key, rules in rules_by_group.items():
+        row = found.get(key)
+        total = int(row["__rows"]) if row is not None else 0
+        out[key] = []
+        for name, predicate in rules.items():
+            passed = int(row[f"__passed_{index[predicate]}"]) if row is not None else 0
+            out[key].append((name, passed, total - passed))
+    return out

@@ -76,8 +76,12 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All routed tables, each row tagged with its table name."""
+    """All routed tables, each row tagged with its table name.
+
+    The routed tables are filled together by one query over the good table
+    (a shared scan), so the good table is read once for all routes."""
     r = build_refresh(spark, data_dir, "route_events")
+    r.spec.shared_route_scan = True
     r.refresh([BRONZE_TABLE, GOOD_TABLE, *r.spec.routed_tables])
     frames = [retail.summarize(r.table(t)).select(F.lit(t).alias("table_name"), "*") for t in r.spec.routed_tables]
     out = frames[0]

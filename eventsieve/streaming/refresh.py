@@ -56,6 +56,10 @@ class PipelineSpec:
     mode: str = RESCUE
     plain_ingest: bool = False
     landing_format: str = "parquet"
+    # One streaming query fills every routed table from a single scan of the
+    # good table (instead of one query and one scan per routed table).  The
+    # routed tables then share one checkpoint and refresh together.
+    shared_route_scan: bool = False
 
     def rules_for(self, table: str) -> Mapping[str, str]:
         return self.expectations.get(table) or DEFAULT_EXPECTATIONS
@@ -127,7 +131,10 @@ class Refresh:
         whose schema is narrower than the contract in force."""
         for t in self.spec.all_tables:
             schema = self.table_schema(t)
-            options = {"recursiveFileLookup": "true"} if t == BRONZE_TABLE and not self.spec.plain_ingest else {}
+            batch_folders = (t == BRONZE_TABLE and not self.spec.plain_ingest) or (
+                t in self.spec.routed_tables and self.spec.shared_route_scan
+            )
+            options = {"recursiveFileLookup": "true"} if batch_folders else {}
             qualified = self.ws.table(t)
             fsutil_mkdirs(self.spark, self.ws.table_location(t))
             if not tables.table_exists(self.spark, qualified):
@@ -179,6 +186,43 @@ class Refresh:
         )
         return tables.append_stream(out, self.ws.table(table), self.ws.checkpoint(table))
 
+    def _start_routes_shared(self):
+        """One query over the good table writing every routed table.
+
+        Each micro-batch is read once and kept (memory, then disk) while each
+        routed table gets its rows in a ``batch_id=<n>`` folder, replaced on a
+        replay, and the expectation counts of all routed tables come from one
+        grouped aggregation of the same batch."""
+        from pyspark import StorageLevel
+
+        routes = list(self.spec.routes)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            routed = routing.routed(batch, routes)
+            routed.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                for _, table in routes:
+                    rows = routed.filter(F.col("table_name") == F.lit(table)).drop("table_name")
+                    rows.write.mode("overwrite").parquet(f"{self.ws.table_location(table)}/batch_id={batch_id}")
+                counted = []
+                for table, metrics in expectations.grouped_counts(routed, "table_name", self._route_rules()).items():
+                    counted += [(table, batch_id, n, p, f) for n, p, f in metrics]
+                if counted:
+                    self._write_log(counted)
+            finally:
+                routed.unpersist()
+
+        src = tables.stream_table(self.spark, self.ws.table(GOOD_TABLE), self._downstream_batch_files())
+        return (
+            src.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", self.ws.checkpoint("routed_tables"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
+    def _route_rules(self) -> dict[str, Mapping[str, str]]:
+        return {table: self.spec.rules_for(table) for _, table in self.spec.routes}
+
     # Seconds between looks at running queries' progress.  A query keeps only
     # its most recent progress reports, so a long backlog is read as it goes.
     PROGRESS_POLL_SECONDS = 2.0
@@ -242,7 +286,11 @@ class Refresh:
         if layer2:
             self._run_layer([(t, (lambda t=t: self._start_split(t))) for t in layer2])
         layer3 = [t for t in self.spec.routed_tables if t in selected]
-        if layer3:
+        if layer3 and self.spec.shared_route_scan:
+            if set(layer3) != set(self.spec.routed_tables):
+                raise ValueError("with a shared route scan the routed tables refresh together")
+            self._run_layer([("routed_tables", self._start_routes_shared)])
+        elif layer3:
             self._run_layer([(t, (lambda t=t: self._start_route(t))) for t in layer3])
 
     # -- reports ---------------------------------------------------------------

@@ -134,3 +134,22 @@ def test_partition_per_stored_type_equals_the_exact_filter(spark, tmp_path):
         stream_jobs.type_view(spark, location, "order")._jdf.queryExecution(), "formatted"
     )
     assert "PartitionFilters: [isnotnull(type_key" in plan
+
+
+def test_shared_route_scan_fills_the_same_routed_tables(spark, tmp_path):
+    r, landing = make(spark, tmp_path, PipelineSpec(shared_route_scan=True))
+    for f in FEEDS:
+        land(landing, f, folder="odd")
+    r.refresh()
+    good = r.table(GOOD_TABLE)
+    for t, table in r.spec.routes:
+        assert rows(r.table(table)) == rows(good.filter(good.event_type == t))
+    before = {x.table_name: x.row_count for x in r.row_counts().collect()}
+    r.refresh()
+    assert {x.table_name: x.row_count for x in r.row_counts().collect()} == before
+    logged = r.expectation_log().filter("table_name LIKE 'silver_event_%'")
+    assert logged.filter("failed > 0").count() == 0
+    per_table = {x.table_name: x.n for x in logged.filter("rule_name = 'valid_event_id'").groupBy("table_name").agg({"passed": "sum"}).withColumnRenamed("sum(passed)", "n").collect()}
+    assert per_table == {t: before[t] for t in r.spec.routed_tables}
+    with pytest.raises(ValueError, match="together"):
+        r.refresh([r.spec.routed_tables[0]])
