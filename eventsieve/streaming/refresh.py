@@ -60,6 +60,9 @@ class PipelineSpec:
     # good table (instead of one query and one scan per routed table).  The
     # routed tables then share one checkpoint and refresh together.
     shared_route_scan: bool = False
+    # Likewise one query fills the good and bad tables from one scan of the
+    # raw table; they then share a checkpoint and refresh together.
+    shared_split_scan: bool = False
 
     def rules_for(self, table: str) -> Mapping[str, str]:
         return self.expectations.get(table) or DEFAULT_EXPECTATIONS
@@ -131,8 +134,10 @@ class Refresh:
         whose schema is narrower than the contract in force."""
         for t in self.spec.all_tables:
             schema = self.table_schema(t)
-            batch_folders = (t == BRONZE_TABLE and not self.spec.plain_ingest) or (
-                t in self.spec.routed_tables and self.spec.shared_route_scan
+            batch_folders = (
+                (t == BRONZE_TABLE and not self.spec.plain_ingest)
+                or (t in self.spec.routed_tables and self.spec.shared_route_scan)
+                or (t in (GOOD_TABLE, BAD_TABLE) and self.spec.shared_split_scan)
             )
             options = {"recursiveFileLookup": "true"} if batch_folders else {}
             qualified = self.ws.table(t)
@@ -220,6 +225,37 @@ class Refresh:
             .start()
         )
 
+    def _start_split_shared(self):
+        """One query over the raw table writing the good and the bad table.
+
+        Each micro-batch is read once and kept while its valid rows go to the
+        good table and its invalid rows, with their reason, to the bad table,
+        each into a ``batch_id=<n>`` folder replaced on a replay."""
+        from pyspark import StorageLevel
+
+        rules = self.spec.rules
+        good_rules = self.spec.rules_for(GOOD_TABLE)
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                good = validation.good_rows(batch, rules)
+                good.write.mode("overwrite").parquet(f"{self.ws.table_location(GOOD_TABLE)}/batch_id={batch_id}")
+                bad = validation.quarantine(batch, rules)
+                bad.write.mode("overwrite").parquet(f"{self.ws.table_location(BAD_TABLE)}/batch_id={batch_id}")
+                counts = expectations.expectation_counts(good, good_rules).collect()
+                self._write_log([(GOOD_TABLE, batch_id, r.rule_name, r.passed, r.failed) for r in counts])
+            finally:
+                batch.unpersist()
+
+        src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE), self._downstream_batch_files())
+        return (
+            src.writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", self.ws.checkpoint("split_tables"))
+            .trigger(availableNow=True)
+            .start()
+        )
+
     def _route_rules(self) -> dict[str, Mapping[str, str]]:
         return {table: self.spec.rules_for(table) for _, table in self.spec.routes}
 
@@ -283,7 +319,11 @@ class Refresh:
                 "the raw table has an interrupted ingest batch; refresh bronze_raw_events first"
             )
         layer2 = [t for t in (GOOD_TABLE, BAD_TABLE) if t in selected]
-        if layer2:
+        if layer2 and self.spec.shared_split_scan:
+            if len(layer2) != 2:
+                raise ValueError("with a shared split scan the good and bad tables refresh together")
+            self._run_layer([("split_tables", self._start_split_shared)])
+        elif layer2:
             self._run_layer([(t, (lambda t=t: self._start_split(t))) for t in layer2])
         layer3 = [t for t in self.spec.routed_tables if t in selected]
         if layer3 and self.spec.shared_route_scan:

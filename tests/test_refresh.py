@@ -136,11 +136,16 @@ def test_partition_per_stored_type_equals_the_exact_filter(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(type_key" in plan
 
 
-def test_shared_route_scan_fills_the_same_routed_tables(spark, tmp_path):
-    r, landing = make(spark, tmp_path, PipelineSpec(shared_route_scan=True))
+@pytest.mark.parametrize("shared_split", [False, True])
+def test_shared_route_scan_fills_the_same_routed_tables(spark, tmp_path, shared_split):
+    spec = PipelineSpec(shared_route_scan=True, shared_split_scan=shared_split)
+    r, landing = make(spark, tmp_path, spec)
     for f in FEEDS:
         land(landing, f, folder="odd")
     r.refresh()
+    batch = retail.bronze_rows(spark, str(data_root() / "odd"))
+    assert rows(r.table(GOOD_TABLE)) == rows(validation.good_rows(batch))
+    assert rows(r.table(BAD_TABLE)) == rows(validation.quarantine(batch))
     good = r.table(GOOD_TABLE)
     for t, table in r.spec.routes:
         assert rows(r.table(table)) == rows(good.filter(good.event_type == t))
