@@ -127,3 +127,18 @@ def test_drift_below_nested_arrays(spark):
     out = rows_of(drift.conform(spark.createDataFrame(data, schema), contract))
     assert rescued(out["r"]) == {"o.items[0].inner[1].b": "B", "o.items[0].q": 5}
     assert out["r"]["o"]["items"] == [{"s": "x", "inner": [{"a": 1}, {"a": 2}]}, None]
+
+
+def test_schema_diff_report_lists_every_difference(spark, sf001):
+    from eventsieve.plans import drift_jobs
+
+    got = {tuple(r) for r in drift_jobs.schema_diff_report(spark, sf001).collect()}
+    assert got == {
+        ("coupon_events", "coupon", "extra", "STRING", None),
+        ("coupon_events", "payload.order.gift_wrap", "extra", "BOOLEAN", None),
+        ("coupon_events", "payload.order.products[].gift", "extra", "BOOLEAN", None),
+        ("retyped_events", "origin", "extra", "STRING", None),
+        ("retyped_events", "source", "missing", None, "STRING"),
+        ("retyped_events", "version", "retyped", "BIGINT", "STRING"),
+        ("retyped_events", "payload.order.totals.grand_total", "retyped", "STRING", "DOUBLE"),
+    }
