@@ -33,6 +33,7 @@ from eventsieve.operators import drift
 from eventsieve.sources import files, textfiles
 from eventsieve.sources.contract import RESCUE_COLUMN, with_rescue_column
 from eventsieve.streaming import fsutil
+from eventsieve.streaming.tables import MAX_FILE_AGE
 
 
 def start_plain_ingest(
@@ -45,7 +46,7 @@ def start_plain_ingest(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream contract-typed Parquet files into ``table`` (no inference)."""
-    reader = spark.readStream.schema(contract)
+    reader = spark.readStream.schema(contract).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -195,6 +196,7 @@ class LandingIngest:
             spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE_SCHEMA)
             .option("recursiveFileLookup", "true")
+            .option("maxFileAge", MAX_FILE_AGE)
         )
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)

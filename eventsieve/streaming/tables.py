@@ -69,9 +69,16 @@ def table_comment(spark: SparkSession, qualified: str) -> str | None:
     return None
 
 
+# How old a file may be, relative to the newest file a stream has taken, and
+# still be picked up.  Spark's default of seven days would skip older files
+# left behind by a bounded batch size; the price of a long age is that the
+# source remembers every file name it has taken.
+MAX_FILE_AGE = "3650d"
+
+
 def stream_table(spark: SparkSession, qualified: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """An upstream table as a stream: each appended row is seen once."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.table(qualified)
