@@ -158,3 +158,21 @@ def test_shared_route_scan_fills_the_same_routed_tables(spark, tmp_path, shared_
     assert per_table == {t: before[t] for t in r.spec.routed_tables}
     with pytest.raises(ValueError, match="together"):
         r.refresh([r.spec.routed_tables[0]])
+
+
+def test_reattached_workspace_resumes_from_its_checkpoints(spark, tmp_path):
+    r, landing = make(spark, tmp_path)
+    land(landing, "landed_events")
+    r.refresh()
+    before = {x.table_name: x.row_count for x in r.row_counts().collect()}
+    # Forget the catalog entries, as a new session would; files and checkpoints stay.
+    for t in r.spec.all_tables:
+        spark.sql(f"DROP TABLE {r.ws.table(t)}")
+    ws = Workspace.attach(spark, r.ws.root, r.ws.database)
+    again = Refresh(spark, ws, str(landing), PipelineSpec())
+    again.refresh()
+    assert {x.table_name: x.row_count for x in again.row_counts().collect()} == before
+    land(landing, "coupon_events")
+    again.refresh()
+    after = {x.table_name: x.row_count for x in again.row_counts().collect()}
+    assert after[BRONZE_TABLE] == before[BRONZE_TABLE] + 22
