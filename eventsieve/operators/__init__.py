@@ -1,0 +1 @@
+"""DataFrame operators: drift, validation, expectations, routing and profiles."""

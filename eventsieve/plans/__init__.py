@@ -1,0 +1 @@
+"""The retail pipeline and its jobs, each a function of (spark, data folder)."""

@@ -1,0 +1 @@
+"""The contract, file readers and landing readers."""

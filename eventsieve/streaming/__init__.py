@@ -1,0 +1 @@
+"""Workspaces, streaming tables, ingest and the layered refresh."""
