@@ -71,7 +71,7 @@ def _resolve_path(schema: T.StructType, path: str) -> Column | None:
     return expr
 
 
-def _checks(schema: T.StructType, rules: ValidationRules) -> list[_Check]:
+def _rule_checks(schema: T.StructType, rules: ValidationRules) -> list[_Check]:
     names = set(schema.fieldNames())
     checks: list[_Check] = []
     for c in rules.required_columns:
@@ -94,7 +94,7 @@ def _checks(schema: T.StructType, rules: ValidationRules) -> list[_Check]:
 
 def validity_flag(df: DataFrame, rules: ValidationRules = ValidationRules()) -> Column:
     """One boolean per row, never NULL: true when every check passes."""
-    checks = _checks(df.schema, rules)
+    checks = _rule_checks(df.schema, rules)
     if not checks:
         return F.lit(True)
     return reduce(lambda a, b: a & b, (c.ok for c in checks))
@@ -102,7 +102,7 @@ def validity_flag(df: DataFrame, rules: ValidationRules = ValidationRules()) ->
 
 def failure_reason(df: DataFrame, rules: ValidationRules = ValidationRules()) -> Column:
     """The rejection reason of a row, NULL when the row is valid."""
-    checks = _checks(df.schema, rules)
+    checks = _rule_checks(df.schema, rules)
     # Missing names rank lowest, then each present check in order; later
     # checks wrap earlier ones, so the last failing check wins.
     ordered = [c for c in checks if c.missing] + [c for c in checks if not c.missing]
