@@ -66,3 +66,17 @@ def test_retyped_values_are_rescued_as_sent(spark):
         for row in pq.read_table(f"{folder}/retyped_events.parquet").to_pylist()
     )
     assert _spark_rescues(df) == want
+
+
+def test_lenient_ingest_drops_drift_and_rescues_nothing(spark):
+    from eventsieve.operators import drift
+    from eventsieve.plans import retail
+
+    folder = str(data_root() / "odd")
+    df = drift_jobs.evolve_none(spark, folder)
+    sizes = [pq.ParquetFile(f"{folder}/{n}.parquet").metadata.num_rows for n in retail.LANDING_FEEDS]
+    assert df.count() == sum(sizes)
+    assert df.filter("_rescued_data IS NOT NULL").count() == 0
+    retyped = retail.summarize(drift_jobs.conform_feed(spark, folder, "retyped_events", drift.NONE))
+    assert retyped.filter("source IS NOT NULL OR version IS NOT NULL OR grand_total IS NOT NULL").count() == 0
+    assert "coupon" not in df.columns and "origin" not in df.columns
