@@ -342,3 +342,10 @@ SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email,
        count(*)::BIGINT AS n_rows
 FROM good WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1
 """
+
+GOOD_ROWS_PER_STORED_TYPE = (
+    BRONZE_FLAT
+    + """
+SELECT event_type, count(*)::BIGINT AS n_rows FROM checked WHERE reason IS NULL GROUP BY event_type
+"""
+)

@@ -39,6 +39,7 @@ STREAMING = [
     (stream_jobs.incremental_refresh, sql.TABLE_ROW_COUNTS),
     (stream_jobs.reconcile_layers, sql.RECONCILE_LAYERS),
     (stream_jobs.hourly_type_counts_stream, sql.HOURLY_TYPE_COUNTS),
+    (stream_jobs.route_discovered_types, sql.GOOD_ROWS_PER_STORED_TYPE),
 ]
 
 
