@@ -349,3 +349,23 @@ GOOD_ROWS_PER_STORED_TYPE = (
 SELECT event_type, count(*)::BIGINT AS n_rows FROM checked WHERE reason IS NULL GROUP BY event_type
 """
 )
+
+_FLAT_GOOD = """event_id, event_timestamp, event_type, source, version, order_id, customer_id, grand_total,
+       CAST(NULL AS VARCHAR) AS _rescued_data"""
+
+GOOD_EVENTS = BRONZE_FLAT + f"SELECT {_FLAT_GOOD} FROM checked WHERE reason IS NULL"
+
+# Good events of each routed type, one statement per type.
+EVENTS_OF_TYPE = {
+    t: BRONZE_FLAT + f"SELECT {_FLAT_GOOD} FROM checked WHERE reason IS NULL AND event_type = '{t}'"
+    for t in ("order", "purchase", "refund", "product", "shipment", "return")
+}
+
+ROUTED_EVENTS = (
+    BRONZE_FLAT
+    + """
+SELECT r.table_name, c.event_id, c.event_timestamp, c.event_type, c.source, c.version, c.order_id,
+       c.customer_id, c.grand_total, CAST(NULL AS VARCHAR) AS _rescued_data
+FROM checked c JOIN route_targets r ON c.event_type = r.event_type WHERE c.reason IS NULL
+"""
+)

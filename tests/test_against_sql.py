@@ -40,6 +40,9 @@ STREAMING = [
     (stream_jobs.reconcile_layers, sql.RECONCILE_LAYERS),
     (stream_jobs.hourly_type_counts_stream, sql.HOURLY_TYPE_COUNTS),
     (stream_jobs.route_discovered_types, sql.GOOD_ROWS_PER_STORED_TYPE),
+    (stream_jobs.good_records, sql.GOOD_EVENTS),
+    (stream_jobs.route_events, sql.ROUTED_EVENTS),
+    (stream_jobs.route_refund, sql.EVENTS_OF_TYPE["refund"]),
 ]
 
 
