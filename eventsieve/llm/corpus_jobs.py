@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import byte_bpe, mixing, near_duplicates, personal_data, repetition
+from eventsieve.llm import byte_bpe, kneser_ney, language_id, mixing, near_duplicates, personal_data, repetition
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CORPUS_SHARE = 1.5
@@ -65,3 +65,18 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in ("email", "ip", "card", "phone")
     ]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"))
+
+
+def fluency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How surprising every document is to a model of those labelled good."""
+    trusted = spark.read.parquet(f"{data_dir}/labels.parquet").filter("quality = 1")
+    return kneser_ney.judge(documents(spark, data_dir), trusted)
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by a network that never saw the held-out ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    names, network = language_id.train(docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", names, network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
