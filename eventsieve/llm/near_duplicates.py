@@ -8,13 +8,15 @@ signatures, the signature is cut into 26 chunks.  Two signatures that differ in
 at most 51 places differ in at most one place of some chunk, so each chunk is
 entered once for each place left out, and such pairs meet under an equal entry.
 
-Pairs that meet are checked by signature and then on their full shingle sets.
+Pairs that meet are checked by a 64-bit sketch that travels with the entries, by
+signature, and then on their full shingle sets.
 Documents with equal sets are one class throughout, so copies make no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,13 @@ MAX_DISTANCE = 2 * len(CHUNKS) - 1
 
 #: Entries shared by more classes than this link to their first class at once;
 #: what that leaves apart is compared in blocks afterwards.
-CROWD = 48
+CROWD = 256
 BLOCK = 1024
 
+#: A sketch has the last bit of 64 places.  Those of texts that overlap by 75%
+#: differ in 8 bits on average, and in more than this about once in a million.
+SKETCH_DISTANCE = 22
+
 _random = np.random.default_rng(20240229)
 FLIPS = _random.integers(0, 1 << 32, PLACES, dtype=np.uint32)[:, None]
 FACTORS = _random.integers(0, 1 << 32, PLACES, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -99,21 +105,28 @@ def _matrix(column: pa.Array, dtype: type) -> np.ndarray:
 
 
 def index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """128 index entries per signature: each chunk with each place left out."""
+    """128 index entries per signature: each chunk with each place left out.
+
+    An entry's last seven bits are the place.
+    """
     for batch in batches:
         for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
             marks = _matrix(part.column("signature"), np.uint16).astype(np.uint64)
+            bits = np.packbits((marks[:, :64] & np.uint64(1)).astype(bool), axis=1)
+            sketches = pa.array(np.ascontiguousarray(bits).view(np.int64).ravel())
             codes = mix(marks + (np.arange(PLACES, dtype=np.uint64) << np.uint64(16)) + np.uint64(1))
             for chunk in CHUNKS:
                 inside = codes[:, chunk]
                 entries = mix(inside.sum(axis=1, dtype=np.uint64)[:, None] - inside + ENTRY_TAGS[chunk])
+                entries = entries & ~np.uint64(PLACES - 1) | chunk.astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(entries.T.ravel().view(np.int64)),
                         pa.concat_arrays([part.column("id")] * len(chunk)),
                         pa.concat_arrays([part.column("n")] * len(chunk)),
+                        pa.concat_arrays([sketches] * len(chunk)),
                     ],
-                    names=["entry", "id", "n"],
+                    names=["entry", "id", "n", "sketch"],
                 )
 
 
@@ -121,34 +134,35 @@ def similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b)
 
 
-def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def meetings(batches: Iterator[pa.RecordBatch], crowd_size: int = CROWD) -> Iterator[pa.RecordBatch]:
     """Pairs ``(a, b)`` that share an entry, from rows sorted by entry and id.
 
     A crowded entry pairs each member with the first one only, and names itself
     in ``crowd``.  Only the end of a batch is held for the next one, so memory
     does not depend on how many rows share an entry.
     """
-    held = np.empty((3, 0), np.int64)
+    held = np.empty((4, 0), np.int64)
     leader: tuple[int, int] | None = None
 
     def emit(rows: np.ndarray) -> pa.RecordBatch:
         nonlocal leader
-        entry, ids, sizes = rows
+        entry, ids, sizes, sketches = rows
         heads = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]]) if len(entry) else np.empty(0, np.int64)
         lengths = np.diff(np.r_[heads, len(entry)])
         first = np.repeat(ids[heads], lengths)
-        crowded = np.repeat(lengths > CROWD, lengths)
+        crowded = np.repeat(lengths > crowd_size, lengths)
         if leader and len(entry) and entry[0] == leader[0]:
             first[: lengths[0]], crowded[: lengths[0]] = leader[1], True
         leader = (int(entry[-1]), int(first[-1])) if len(entry) and crowded[-1] else None
         a, b, crowd = [first[crowded]], [ids[crowded]], [entry[crowded]]
         calm = np.flatnonzero(~crowded)
-        entry, ids, sizes = entry[calm], ids[calm], sizes[calm]
-        for step in range(1, min(CROWD, len(entry))):
+        entry, ids, sizes, sketches = rows[:, calm]
+        for step in range(1, min(crowd_size, len(entry))):
             meet = np.flatnonzero(entry[step:] == entry[:-step])
             if not len(meet):
                 break
             meet = meet[similar_size(sizes[meet], sizes[meet + step])]
+            meet = meet[np.bitwise_count((sketches[meet] ^ sketches[meet + step]).view(np.uint64)) <= SKETCH_DISTANCE]
             a.append(ids[meet])
             b.append(ids[meet + step])
         pairs = sum(map(len, a)) - len(crowd[0])
@@ -157,11 +171,11 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), crowd], names=["a", "b", "crowd"])
 
     for batch in batches:
-        rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in range(3)])], axis=1)
+        rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in range(4)])], axis=1)
         if not rows.shape[1]:
             continue
         last = int(np.searchsorted(rows[0], rows[0][-1]))
-        if rows.shape[1] - last > CROWD or (leader and rows[0][-1] == leader[0]):
+        if rows.shape[1] - last > crowd_size or (leader and rows[0][-1] == leader[0]):
             last = rows.shape[1]
         held = rows[:, last:]
         if last:
@@ -179,17 +193,34 @@ def close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
+def first_shared_place(differ: np.ndarray) -> np.ndarray:
+    """The first place whose entry two signatures share, from where they differ."""
+    shared = np.zeros(differ.shape, bool)
+    for chunk in CHUNKS:
+        inside = differ[:, chunk]
+        shared[:, chunk] = inside.sum(axis=1)[:, None] == inside
+    return shared.argmax(axis=1)
+
+
 def close_in_blocks(rows: pa.Table) -> pa.Table:
-    """Pairs of one block pair that are close and not yet in one component."""
+    """Pairs of one block pair that are close and not yet in one component.
+
+    A pair may meet under several entries; it is judged under the first only.
+    """
+    place = rows["crowd"][0].as_py() & (PLACES - 1)
     left, right = (rows.filter(pc.field("side") == side) for side in (0, 1))
+    one_block = rows["left"][0] == rows["right"][0]
+    right = left if one_block else right
     found = []
     if left.num_rows and right.num_rows:
         marks = [_matrix(t.column("signature").combine_chunks(), np.uint16) for t in (left, right)]
         ids, parts, sizes = ([t.column(c).to_numpy() for t in (left, right)] for c in ("id", "component", "n"))
         for i in range(left.num_rows):
-            near = (ids[1] > ids[0][i]) & (parts[1] != parts[0][i]) & similar_size(sizes[1], sizes[0][i])
+            near = ((ids[1] > ids[0][i]) | (not one_block)) & (parts[1] != parts[0][i]) & similar_size(sizes[1], sizes[0][i])
             at = np.flatnonzero(near)
-            at = at[(marks[1][at] != marks[0][i]).sum(axis=1) <= MAX_DISTANCE]
+            differ = marks[1][at] != marks[0][i]
+            close = np.flatnonzero(differ.sum(axis=1) <= MAX_DISTANCE)
+            at = at[close[first_shared_place(differ[close]) == place]]
             found.append(np.stack([np.full(len(at), ids[0][i]), ids[1][at]]))
     a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -239,19 +270,23 @@ def _apart_in_crowds(crowds: DataFrame, components: DataFrame, classes: DataFram
     rows = (
         rows.join(sizes, "crowd")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("side", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "crowd", "id", "component", "side",
-            F.when(F.col("side") == 0, F.col("block")).otherwise(F.col("other")).alias("left"),
-            F.when(F.col("side") == 0, F.col("other")).otherwise(F.col("block")).alias("right"),
+            "crowd",
+            "id",
+            "component",
+            (F.col("block") > F.col("other")).cast("int").alias("side"),
+            F.least("block", "other").alias("left"),
+            F.greatest("block", "other").alias("right"),
         )
         .join(classes.select("id", "n", "signature"), "id")
     )
     return rows.groupBy("crowd", "left", "right").applyInArrow(close_in_blocks, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", crowd_size: int = CROWD
+) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every document.
 
     Documents are linked when their sets of five-word shingles overlap by 75%
@@ -264,9 +299,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     signed = stored(texts.select("id", signatures("text").alias("s")).select("id", "s.*"))
     usable = signed.filter("n > 0 AND id IS NOT NULL")
     classes = stored(usable.groupBy("low", "high", "n", "signature").agg(F.min("id").alias("id")))
-    entries = classes.select("id", "n", "signature").mapInArrow(index_entries, "entry long, id long, n long")
+    entries = classes.select("id", "n", "signature").mapInArrow(index_entries, "entry long, id long, n long, sketch long")
     shuffled = entries.repartition("entry").sortWithinPartitions("entry", "id")
-    met = stored(shuffled.mapInArrow(meetings, "a long, b long, crowd long").distinct())
+    met = stored(shuffled.mapInArrow(partial(meetings, crowd_size=crowd_size), "a long, b long, crowd long").distinct())
 
     def close(pairs: DataFrame) -> DataFrame:
         return stored(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
