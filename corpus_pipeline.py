@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsieve.llm import byte_bpe, corpus_jobs, mixing, near_duplicates, personal_data, repetition
+from eventsieve.streaming.workspace import shared_root
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -54,10 +55,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the folder's documents; returns the encoded ones."""
-    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or "").rstrip("/")
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    root = f"{root}/corpus-{uuid.uuid4().hex}"
+    root = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = corpus_jobs.documents(spark, data_dir)
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{root}/{name}")
