@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 # JSON text is what lies between this prefix and the closing brace.
 _WRAP_PREFIX_LEN = len('{"v":')
 
+# Times keep their microseconds, so a value can be restored from its text.
+JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def json_text(value: Column) -> Column:
     """JSON text of any value: a string is quoted and escaped, a number stays a
     number, a struct becomes an object.  NULL stays NULL."""
-    wrapped = F.to_json(F.struct(value.alias("v")))
+    wrapped = F.to_json(F.struct(value.alias("v")), JSON_OPTIONS)
     inner = F.substring(wrapped, _WRAP_PREFIX_LEN + 1, 1 << 30)
     text = F.regexp_replace(inner, r"\}$", "")
     return F.when(value.isNotNull(), text)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsieve.functions.jsontext import json_object
+from eventsieve.functions.jsontext import JSON_OPTIONS, json_object
 from eventsieve.sources.contract import RESCUE_COLUMN, sql_type_name
 
 _ENTRY_TYPE = "array<struct<k:string,v:string>>"
@@ -123,6 +123,8 @@ def widen_contract(contract: T.StructType, file_schema: T.StructType) -> T.Struc
 
     Fields the contract already has keep its type, so a type change stays a
     change; only names the contract lacks are added, at the end of their struct.
+    A name that differs from another only in case is left to be rescued: tables
+    cannot hold both.
     """
 
     def merge(ct: T.DataType, ft: T.DataType) -> T.DataType:
@@ -132,8 +134,11 @@ def widen_contract(contract: T.StructType, file_schema: T.StructType) -> T.Struc
                 T.StructField(c.name, merge(c.dataType, fmap[c.name].dataType) if c.name in fmap else c.dataType, True)
                 for c in ct.fields
             ]
-            names = set(ct.fieldNames())
-            fields += [T.StructField(f.name, f.dataType, True) for f in ft.fields if f.name not in names]
+            names = {name.lower() for name in ct.fieldNames()}
+            for f in ft.fields:
+                if f.name.lower() not in names:
+                    names.add(f.name.lower())
+                    fields.append(T.StructField(f.name, f.dataType, True))
             return T.StructType(fields)
         if isinstance(ct, T.ArrayType) and isinstance(ft, T.ArrayType):
             return T.ArrayType(merge(ct.elementType, ft.elementType), True)
@@ -155,13 +160,26 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _type_sql(dt: T.DataType) -> str:
+    if isinstance(dt, T.StructType):
+        return "struct<" + ", ".join(f"{_q(f.name)}: {_type_sql(f.dataType)}" for f in dt.fields) + ">"
+    if isinstance(dt, T.ArrayType):
+        return f"array<{_type_sql(dt.elementType)}>"
+    if isinstance(dt, T.MapType):
+        return f"map<{_type_sql(dt.keyType)}, {_type_sql(dt.valueType)}>"
+    return dt.simpleString()
+
+
 def _null(dt: T.DataType) -> str:
-    return f"CAST(NULL AS {dt.simpleString()})"
+    return f"CAST(NULL AS {_type_sql(dt)})"
+
+
+_JSON_OPTIONS = "map(" + ", ".join(_lit(text) for item in JSON_OPTIONS.items() for text in item) + ")"
 
 
 def _json_text_sql(value: str) -> str:
     """JSON text of any value (see :func:`eventsieve.functions.jsontext.json_text`)."""
-    return f"regexp_replace(substring(to_json(named_struct('v', {value})), 6), '}}$', '')"
+    return f"regexp_replace(substring(to_json(named_struct('v', {value}), {_JSON_OPTIONS}), 6), '}}$', '')"
 
 
 def _entry(key: str, value: str) -> str:
@@ -290,9 +308,9 @@ def conform_sql(
     if mode not in EVOLUTION_MODES:
         raise ValueError(f"unknown evolution mode {mode!r}")
     if mode in (FAIL_ON_NEW_COLUMNS, ADD_NEW_COLUMNS):
-        extra = new_field_paths(file_schema, contract)
+        widened = widen_contract(contract, file_schema) if mode == ADD_NEW_COLUMNS else None
+        extra = new_field_paths(widened or file_schema, contract)
         if extra:
-            widened = widen_contract(contract, file_schema) if mode == ADD_NEW_COLUMNS else None
             raise NewFieldsError(extra, widened)
     rescue = mode != NONE and rescue_column is not None
     fmap = {f.name: f for f in file_schema.fields}

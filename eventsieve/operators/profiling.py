@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventsieve.functions.jsontext import JSON_OPTIONS
+
 
 def row_fingerprint(df: DataFrame) -> Column:
     """A 128-bit fingerprint of the whole row, nested fields included.
@@ -20,64 +22,37 @@ def row_fingerprint(df: DataFrame) -> Column:
     field is omitted, a NULL array element is written as null), so equal
     fingerprints mean equal rows but for a 2^-128 chance.
     """
-    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS)))
 
 
 def duplicate_ids(df: DataFrame, id_column: str = "event_id") -> DataFrame:
     """Ids on two or more rows: id, n_rows, n_variants (distinct whole rows).
 
-    Rows with a NULL id are left out.  Ids are counted first, shuffling only
-    the id; only rows of repeated ids are then fingerprinted, and variants are
-    counted per (id, fingerprint) and then per id.  Every aggregation combines
-    map-side, so an id carried by a third of all rows is pre-counted in each
-    task; the semi-join lets adaptive execution broadcast the repeated ids when
-    they are few and split a skewed id when they are not.
+    Rows with a NULL id are left out.  Each row is reduced to its id and
+    fingerprint where it is read, so that is all a shuffle moves.  Copies are
+    counted by (id, fingerprint) first, within each task before the shuffle, and
+    then by id; an id on a third of all rows is spread over its versions.
     """
-    key = F.col(id_column)
-    counts = (
-        df.filter(key.isNotNull())
-        .groupBy(key.alias(id_column))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-        .filter(F.col("n_rows") >= 2)
-    )
-    repeated = df.join(counts.select(id_column), id_column, "left_semi")
-    variants = (
-        repeated.select(F.col(id_column), row_fingerprint(df).alias("_fp"))
-        .groupBy(id_column, "_fp")
+    return (
+        df.filter(F.col(id_column).isNotNull())
+        .groupBy(F.col(id_column).alias(id_column), row_fingerprint(df).alias("_fp"))
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(id_column)
         .agg(F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_variants"))
+        .filter("n_rows >= 2")
     )
-    return variants
 
 
 def row_and_distinct_counts(df: DataFrame) -> DataFrame:
     """One row: n_rows and n_distinct (distinct whole rows, NULL equal to NULL).
 
-    Rows are first grouped by a cheap 64-bit hash, shuffling only the hash:
-    a row whose hash no other row shares is distinct.  Only rows on a shared
-    hash (repeats, and the rare hash collisions) get the exact 128-bit
-    fingerprint, and those fingerprints are counted distinctly.
+    Rows are grouped by their fingerprint, which is all that is shuffled.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    hashed = df.withColumn("_h", F.xxhash64(*cols))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    shared = per_hash.filter(F.col("_n") >= 2).select("_h")
-    exact = (
-        hashed.join(shared, "_h", "left_semi")
-        .select(row_fingerprint(df).alias("_fp"))
-        .agg(F.count_distinct("_fp").cast("bigint").alias("_d"))
-        .select(F.lit(0).cast("bigint").alias("_rows"), F.lit(0).cast("bigint").alias("_single"), "_d")
-    )
-    lone = per_hash.agg(
-        F.sum("_n").cast("bigint").alias("_rows"),
-        F.count_if(F.col("_n") == 1).cast("bigint").alias("_single"),
-    ).select("_rows", "_single", F.lit(0).cast("bigint").alias("_d"))
-    both = lone.unionByName(exact).agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
-        (F.coalesce(F.sum("_single"), F.lit(0)) + F.coalesce(F.sum("_d"), F.lit(0))).cast("bigint").alias("n_distinct"),
+    copies = df.groupBy(row_fingerprint(df).alias("_fp")).agg(F.count(F.lit(1)).alias("_n"))
+    return copies.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
     )
-    return both
 
 
 def rescued_keys(rescued: Column) -> Column:

@@ -61,8 +61,3 @@ def unrouted(df: DataFrame, routes: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows whose type has no route (a NULL type has none)."""
     types = [t for t, _ in routes]
     return df.filter(~F.coalesce(F.col("event_type").isin(types), F.lit(False)))
-
-
-def split_by_route(df: DataFrame, routes: Sequence[tuple[str, str]]) -> dict[str, DataFrame]:
-    """One lazily filtered frame per routed table."""
-    return {table: filter_event_type(df, t) for t, table in routes}

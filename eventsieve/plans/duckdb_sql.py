@@ -340,7 +340,7 @@ WITH good AS (
 SELECT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email,
        count(DISTINCT email)::BIGINT AS n_spellings, count(DISTINCT customer_id)::BIGINT AS n_customers,
        count(*)::BIGINT AS n_rows
-FROM good WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1
+FROM good WHERE email IS NOT NULL GROUP BY 1
 """
 
 GOOD_ROWS_PER_STORED_TYPE = (

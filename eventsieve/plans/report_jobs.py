@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventsieve.functions.eventtime import event_day
+from eventsieve.functions.eventtime import event_day, parse_event_time
 from eventsieve.operators import expectations, profiling, routing, validation
 from eventsieve.operators.validation import REASON_COLUMN
 from eventsieve.plans import retail
 from eventsieve.sources.contract import DEFAULT_EXPECTATIONS, load_contract_table
-from eventsieve.sources.files import spread
 
 _BIG = "bigint"
 
@@ -216,12 +215,9 @@ def null_leaf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         fields.filter((F.col("since_version") == 1) & ~F.col("data_type").isin("STRUCT", "ARRAY<STRUCT>"))
         .orderBy("field_id")
         .select("path")
-        .limit(100_001)
         .collect()
     )
-    # Counting every leaf is CPU-heavy per row, so a scan with fewer partitions
-    # than cores is spread first (a no-op for a table of many files).
-    return profiling.null_leaf_profile(spread(_good(spark, data_dir)), [r.path for r in leaf_rows])
+    return profiling.null_leaf_profile(_good(spark, data_dir), [r.path for r in leaf_rows])
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +248,7 @@ def filter_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer email as an identity rule would compare it (white space
     trimmed, lower-cased), how many spellings, customers and good events carry
-    it; emails spelt more than one way are the cost of such a rule."""
+    it; emails with several spellings or customers are the cost of such a rule."""
     order = F.col("payload").getField("order")
     email = order.getField("customer").getField("email")
     good = _good(spark, data_dir).select(
@@ -266,5 +262,53 @@ def email_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("customer_id").cast(_BIG).alias("n_customers"),
             _count().alias("n_rows"),
         )
-        .filter(F.col("n_spellings") > 1)
+    )
+
+
+def order_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, its events over event time, and which refunds and returns
+    nothing before them explains.
+
+    A refund needs a purchase, and a return a shipment, at the same time or
+    earlier.  Equal events are one row with their count; events at the same time
+    share a position; events without a readable time have none.
+    """
+    order = F.col("payload").getField("order")
+    events = _good(spark, data_dir).select(
+        order.getField("order_id").alias("order_id"),
+        parse_event_time(F.col("event_timestamp")).alias("event_time"),
+        "event_id",
+        "event_type",
+        order.getField("status").alias("status"),
+    )
+    events = events.filter(F.col("order_id").isNotNull()).groupBy(*events.columns).agg(_count().alias("n_rows"))
+    over_time = Window.partitionBy("order_id").orderBy(F.col("event_time").asc_nulls_last())
+    kind = _trimmed_lower(F.col("event_type"))
+    whole = Window.partitionBy("order_id")
+    first = {cause: F.min(F.when(kind == cause, F.col("event_time"))).over(whole) for cause in ("purchase", "shipment")}
+    unexplained = [
+        (kind == effect) & (first[cause].isNull() | (first[cause] > F.col("event_time")))
+        for effect, cause in (("refund", "purchase"), ("return", "shipment"))
+    ]
+    timed = F.col("event_time").isNotNull()
+    return events.select(
+        "order_id",
+        F.when(timed, F.rank().over(over_time)).cast(_BIG).alias("position"),
+        "event_time",
+        "event_id",
+        "event_type",
+        "status",
+        "n_rows",
+        F.coalesce(timed & (unexplained[0] | unexplained[1]), F.lit(False)).alias("contradicts"),
+    )
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, how many rows landed, and how many of them more than 24
+    hours after their event time; rows without a readable time are one group."""
+    stamped = retail.read_table(spark, data_dir, retail.STAMPED_EVENTS)
+    time = parse_event_time(F.col("event_timestamp"))
+    late = F.col("landed_at") > time + F.expr("INTERVAL 24 HOURS")
+    return stamped.groupBy(F.to_date(time).alias("event_day")).agg(
+        _count().alias("n_rows"), F.count_if(late).cast(_BIG).alias("n_late")
     )

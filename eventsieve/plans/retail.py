@@ -33,6 +33,7 @@ from eventsieve.sources.contract import (
 
 LANDING_FEEDS = ("landed_events", "coupon_events", "retyped_events")
 PRIOR_BRONZE = "prior_bronze"
+STAMPED_EVENTS = "stamped_events"
 ROUTE_TARGETS = "route_targets"
 EXPECTATION_RULES = "expectation_rules"
 CONTRACT_FIELDS = "contract_fields"

@@ -18,7 +18,8 @@ from eventsieve.operators.drift import RESCUE
 from eventsieve.plans import retail
 from eventsieve.sources.contract import BAD_TABLE, BRONZE_TABLE, GOOD_TABLE, retail_event_contract
 from eventsieve.streaming import tables
-from eventsieve.streaming.refresh import PipelineSpec, Refresh
+from eventsieve.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER
+from eventsieve.streaming.refresh import PipelineSpec, Refresh, fsutil_mkdirs
 from eventsieve.streaming.workspace import Workspace
 
 
@@ -216,12 +217,7 @@ def expectation_report_all_tables(spark: SparkSession, data_dir: str) -> DataFra
 
 def expectation_metrics_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expectation log: counts per table, micro-batch and rule."""
-    # One landing file per ingest batch, and downstream batches of about one
-    # ingest batch's files, so every table sees several micro-batches.
-    cores = spark.sparkContext.defaultParallelism
-    r = build_refresh(
-        spark, data_dir, "expectation_metrics", max_files_per_trigger=1, downstream_files_per_trigger=cores
-    )
+    r = build_refresh(spark, data_dir, "expectation_metrics")
     r.refresh()
     return r.expectation_log()
 
@@ -283,34 +279,34 @@ def _hourly(good: DataFrame) -> DataFrame:
     )
 
 
-def hourly_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental count of good events per event hour and stored type.
+def _keep_changed_counts(counts: DataFrame, r: Refresh, table: str) -> DataFrame:
+    """Run a streaming count to its end.  Each micro-batch writes only the groups
+    it changed, into its own folder, replaced on a replay; counts only grow, so
+    a group's largest one is its newest."""
+    location = r.ws.table_location(table)
 
-    The aggregation state lives in the checkpoint; each micro-batch replaces
-    the result table with the complete counts, so a replay is harmless.
-    """
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{location}/batch_id={batch_id}")
+
+    counts.writeStream.outputMode("update").foreachBatch(write_changes).option(
+        "checkpointLocation", r.ws.checkpoint(table)
+    ).trigger(availableNow=True).start().awaitTermination()
+    fsutil_mkdirs(r.spark, location)
+    changes = r.spark.read.schema("window_start timestamp_ntz, event_type string, n_rows bigint").parquet(location)
+    return changes.groupBy("window_start", "event_type").agg(F.max("n_rows").alias("n_rows"))
+
+
+def hourly_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental count of good events per event hour and stored type."""
     r = build_refresh(spark, data_dir, "hourly_counts")
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
-    good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), max_files_per_trigger=1)
+    good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), DEFAULT_MAX_FILES_PER_TRIGGER)
     counts = (
         _hourly(good)
         .groupBy(F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start"), "event_type")
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
     )
-    out_dir = r.ws.table_location("hourly_type_counts")
-
-    def replace_result(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
-    q = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(replace_result)
-        .option("checkpointLocation", r.ws.checkpoint("hourly_type_counts"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return _keep_changed_counts(counts, r, "hourly_type_counts")
 
 
 # How late an event may arrive, behind the latest event time seen, and still
@@ -318,19 +314,18 @@ def hourly_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "6 hours"
 
 
-def watermarked_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly good-event counts per type with a watermark: an event arriving
-    more than :data:`LATENESS` behind the latest event time seen in earlier
-    micro-batches is dropped, and an hour's count is final (appended once) when
-    the watermark passes it.
+def watermarked_type_counts(
+    spark: SparkSession, data_dir: str, files_per_wave: int = DEFAULT_MAX_FILES_PER_TRIGGER
+) -> DataFrame:
+    """Hourly good-event counts per type, without events that arrive more than
+    :data:`LATENESS` behind the latest event time of earlier landing waves.
 
-    Arrival order is landing order: the feeds are ingested one file per
-    micro-batch without spreading, so each raw and good file holds one landing
-    and the counting stream takes them one at a time, oldest first.
+    A wave is a micro-batch of ``files_per_wave`` files.  Hours still open at the
+    end are reported with what they have so far.
     """
-    r = build_refresh(spark, data_dir, "watermarked_counts", max_files_per_trigger=1, keep_landing_order=True)
+    r = build_refresh(spark, data_dir, "watermarked_counts", max_files_per_trigger=files_per_wave)
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
-    good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), max_files_per_trigger=1)
+    good = tables.stream_table(spark, r.ws.table(GOOD_TABLE), files_per_wave)
     timed = good.select(
         parse_event_instant(F.col("event_timestamp")).alias("event_instant"),
         F.date_trunc("hour", parse_event_time(F.col("event_timestamp"))).cast("timestamp_ntz").alias("window_start"),
@@ -344,16 +339,7 @@ def watermarked_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
         .select("window_start", "event_type", "n_rows")
     )
-    location = r.ws.table_location("watermarked_type_counts")
-    q = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", r.ws.checkpoint("watermarked_type_counts"))
-        .trigger(availableNow=True)
-        .start(location)
-    )
-    q.awaitTermination()
-    return spark.read.schema("window_start timestamp_ntz, event_type string, n_rows bigint").parquet(location)
+    return _keep_changed_counts(counts, r, "watermarked_type_counts")
 
 
 def revalidate_prior_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,27 @@
 """File sources: contract reads, landing reads with drift rescue, JSON and CSV.
 
 Landing files may each carry their own schema.  They are grouped by schema
-(footers are read on the executors, only paths and distinct schemas reach the
-driver), each group is read with its own schema, conformed to the contract by
+(only paths and schemas reach the driver), each group is read with its own schema, conformed to the contract by
 :func:`eventsieve.operators.drift.conform` and the groups are unioned by name.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsieve.operators.drift import RESCUE, conform
 from eventsieve.sources.contract import RESCUE_COLUMN
 
-# Above this many files, footers are fingerprinted by a distributed job
-# instead of one schema read per file on the driver.
-DRIVER_FOOTER_LIMIT = 32
+K = TypeVar("K")
+
+# File schemas are looked up by this many threads at once.
+LOOKUP_THREADS = 16
 
 
 def read_with_contract(spark: SparkSession, paths: Sequence[str], contract: T.StructType) -> DataFrame:
@@ -42,46 +42,11 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> list[
     return [r.path for r in reader.load(root).select("path").collect()]
 
 
-def open_file_system(path: str):
-    """(pyarrow file system, path inside it) for a path as Spark lists it."""
-    from pyarrow import fs
-
-    local = path[5:] if path.startswith("file:") else path
-    if local.startswith("///"):
-        local = local[2:]
-    if "://" in local:
-        return fs.FileSystem.from_uri(local)
-    return fs.LocalFileSystem(), local
-
-
-def per_file_on_executors(spark: SparkSession, files: Sequence[str], describe) -> dict[str, str]:
-    """Map each file to ``describe(file_system, path)`` (a short string),
-    computed in parallel on the executors; only the results come back."""
-
-    def run(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            out = [describe(*open_file_system(p)) for p in pdf["path"]]
-            yield pd.DataFrame({"path": pdf["path"], "value": out})
-
-    paths = spark.createDataFrame([(p,) for p in files], "path string")
-    n = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism * 4))
-    rows = paths.repartition(n).mapInPandas(run, "path string, value string").collect()
-    return {r.path: r.value for r in rows}
-
-
-def _schema_fingerprint(filesystem, path: str) -> str:
-    import pyarrow.parquet as pq
-
-    schema = pq.read_schema(path, filesystem=filesystem).remove_metadata()
-    return hashlib.sha1(schema.to_string().encode()).hexdigest()
-
-
-def _footer_fingerprints(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
-    """Map each Parquet file to a fingerprint of its schema, reading footers in
-    parallel on the executors."""
-    return per_file_on_executors(spark, files, _schema_fingerprint)
+def look_up(describe: Callable[[str], K], files: Sequence[str]) -> dict[str, K]:
+    """``describe(file)`` for every file.  Each is a small read through Spark, so
+    any storage that Spark can read works, for one file as for thousands."""
+    with ThreadPoolExecutor(LOOKUP_THREADS) as pool:
+        return dict(zip(files, pool.map(describe, files)))
 
 
 @dataclass
@@ -91,34 +56,11 @@ class SchemaGroup:
 
 
 def group_by_schema(spark: SparkSession, files: Sequence[str], fmt: str = "parquet") -> list[SchemaGroup]:
-    """Group Parquet files that share one schema; one footer read per group on
-    the driver to obtain the Spark schema."""
-    if not files:
-        return []
-    if len(files) <= DRIVER_FOOTER_LIMIT:
-        groups: dict[str, SchemaGroup] = {}
-        for f in files:
-            schema = spark.read.format(fmt).load(f).schema
-            key = schema.json()
-            groups.setdefault(key, SchemaGroup(schema)).files.append(f)
-        return list(groups.values())
-    prints = _footer_fingerprints(spark, files)
-    by_print: dict[str, list[str]] = {}
-    for f in files:
-        by_print.setdefault(prints[f], []).append(f)
-    return [SchemaGroup(spark.read.format(fmt).load(fs[0]).schema, fs) for fs in by_print.values()]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over the cluster's cores when its scan yields fewer
-    partitions than there are cores (a few large files, or files of one row
-    group each).  With many input files this is a no-op, so no shuffle is
-    added where the scan is already parallel; columns are still pruned below
-    the shuffle, so only what downstream reads is moved."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    """Group files that share one schema."""
+    groups: dict[str, SchemaGroup] = {}
+    for file, schema in look_up(lambda f: spark.read.format(fmt).load(f).schema, files).items():
+        groups.setdefault(schema.json(), SchemaGroup(schema)).files.append(file)
+    return list(groups.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

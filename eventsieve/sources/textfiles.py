@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventsieve.functions.jsontext import json_object, json_text
-from eventsieve.operators.drift import RESCUE
+from eventsieve.operators.drift import NONE, RESCUE
 from eventsieve.sources.contract import RESCUE_COLUMN
-from eventsieve.sources.files import DRIVER_FOOTER_LIMIT, per_file_on_executors, union_all
+from eventsieve.sources.files import look_up
 
 # A JSON number, written the way JSON allows; such cells are rescued as numbers.
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -53,34 +53,15 @@ def csv_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns)
 
 
-def _header_line(filesystem, path: str) -> str:
-    """The header of one CSV file as a JSON list of names (read on an executor)."""
-    import csv
-    import io
-    import json as _json
-
-    with filesystem.open_input_stream(path) as stream:
-        head = stream.read(1 << 20).decode("utf-8", errors="replace")
-    first = next(csv.reader(io.StringIO(head), escapechar=None, doublequote=True), [])
-    return _json.dumps(first)
-
-
-def csv_headers(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """Header of every CSV file: one small read per file on the driver for a
-    few files, one distributed job reading only each file's first line beyond."""
-    import json as _json
-
-    if len(files) <= DRIVER_FOOTER_LIMIT:
-        return {f: csv_header(spark, f) for f in files}
-    return {f: tuple(_json.loads(v)) for f, v in per_file_on_executors(spark, files, _header_line).items()}
-
-
 def _rescued_text(text: Column) -> Column:
     return F.when(text.rlike(_JSON_NUMBER), text).otherwise(json_text(text))
 
 
-def conform_text(df: DataFrame, contract: T.StructType, rescue_column: str = RESCUE_COLUMN) -> DataFrame:
-    """Type a frame of text columns by a flat contract, rescuing what does not fit.
+def conform_text(
+    df: DataFrame, contract: T.StructType, rescue_column: str = RESCUE_COLUMN, mode: str = RESCUE
+) -> DataFrame:
+    """Type a frame of text columns by a flat contract, rescuing what does not
+    fit, or dropping it when ``mode`` is ``none``.
 
     Columns are taken by position, so names that differ only in case (a
     contract's ``value`` and a producer's ``Value``) never clash.
@@ -105,7 +86,7 @@ def conform_text(df: DataFrame, contract: T.StructType, rescue_column: str = RES
             text = F.col(f"_c{i}")
             keep = text.isNotNull() & (text != F.lit(""))
             entries.append(F.array(F.when(keep, F.struct(F.lit(c).alias("k"), _rescued_text(text).alias("v")))))
-    if entries:
+    if entries and mode != NONE:
         present_entries = F.filter(F.concat(*entries) if len(entries) > 1 else entries[0], lambda e: e.isNotNull())
         cols.append(json_object(present_entries).alias(rescue_column))
     else:
@@ -120,7 +101,7 @@ def csv_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
     columns by position; each group is read under its own header.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    headers = csv_headers(spark, files)
+    headers = look_up(lambda f: csv_header(spark, f), files)
     for f in files:
         groups.setdefault(headers[f], []).append(f)
     return [
@@ -133,13 +114,6 @@ def csv_groups(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
     ]
 
 
-def read_csv_landing(
-    spark: SparkSession, files: Sequence[str], contract: T.StructType, rescue_column: str = RESCUE_COLUMN
-) -> DataFrame:
-    """CSV landing files with headers in the flat contract layout."""
-    return union_all(conform_text(text, contract, rescue_column) for text in csv_groups(spark, files))
-
-
 # ---- JSON by value kind -------------------------------------------------------
 #
 # Each line is parsed into a VARIANT, which keeps every value's own kind, and

@@ -89,14 +89,12 @@ class LandingIngest:
         rescue_column: str = RESCUE_COLUMN,
         on_batch_written: Callable[[int, int], None] | None = None,
         fmt: str = "parquet",
-        spread: bool = True,
     ):
         if mode not in drift.EVOLUTION_MODES:
             raise ValueError(f"unknown evolution mode {mode!r}")
         if fmt not in LANDING_FORMATS:
             raise ValueError(f"unknown landing format {fmt!r}")
         self.fmt = fmt
-        self.spread = spread
         self.landing_dir = landing_dir
         self.table_dir = table_dir.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
@@ -143,7 +141,8 @@ class LandingIngest:
             # Only the evolution modes need the batch's field names up front,
             # which for JSON means inferring them; rescue and none do not.
             if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS):
-                schema = textfiles.json_rows(spark, paths).schema
+                inferred = textfiles.json_rows(spark, paths).schema
+                schema = T.StructType([f for f in inferred.fields if f.name != textfiles.CORRUPT_KEY])
             else:
                 schema = T.StructType([])
             return [(textfiles.json_lines(spark, paths), schema)]
@@ -160,10 +159,9 @@ class LandingIngest:
             new: list[str] = []
             widened = contract
             for _, schema in groups:
-                extra = drift.new_field_paths(schema, contract)
-                if extra:
-                    new += [p for p in extra if p not in new]
-                    widened = drift.widen_contract(widened, schema)
+                if self.mode == drift.ADD_NEW_COLUMNS:
+                    widened = schema = drift.widen_contract(widened, schema)
+                new += [p for p in drift.new_field_paths(schema, contract) if p not in new]
             if new:
                 log.warning("landing carries fields the contract lacks: %s", ", ".join(new))
                 if self.mode == drift.ADD_NEW_COLUMNS:
@@ -171,16 +169,18 @@ class LandingIngest:
                 raise drift.NewFieldsError(new, widened if self.mode == drift.ADD_NEW_COLUMNS else None)
         mode = drift.RESCUE if self.mode in (drift.FAIL_ON_NEW_COLUMNS, drift.ADD_NEW_COLUMNS) else self.mode
         if self.fmt == "csv":
-            frames = [textfiles.conform_text(df, contract, self.rescue_column) for df, _ in groups]
+            frames = [textfiles.conform_text(df, contract, self.rescue_column, mode) for df, _ in groups]
         elif self.fmt == "json":
             frames = [textfiles.conform_json_lines(df, contract, "value", self.rescue_column, mode) for df, _ in groups]
         else:
             frames = [drift.conform(df, contract, mode, self.rescue_column) for df, _ in groups]
-        rows = files.union_all(frames)
-        return files.spread(rows) if self.spread else rows
+        return files.union_all(frames)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Producers' names that differ only in case are different fields.  The
+        # setting stays within this stream's own session.
+        spark.conf.set("spark.sql.caseSensitive", "true")
         paths = [r.path for r in batch.select("path").collect()]
         rows = self.conform_files(spark, paths)
         if rows is None:

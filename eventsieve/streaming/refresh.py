@@ -89,7 +89,6 @@ class Refresh:
         max_files_per_trigger: int | None = None,
         on_batch_written: Callable[[int, int], None] | None = None,
         downstream_files_per_trigger: int | None = None,
-        keep_landing_order: bool = False,
     ):
         self.spark = spark
         self.downstream_files_per_trigger = downstream_files_per_trigger
@@ -108,7 +107,6 @@ class Refresh:
             max_files_per_trigger=max_files_per_trigger,
             on_batch_written=on_batch_written,
             fmt=self.spec.landing_format,
-            spread=not keep_landing_order,
         )
 
     # -- tables ----------------------------------------------------------------
@@ -129,9 +127,22 @@ class Refresh:
             return T.StructType(raw.fields + [T.StructField(REASON_COLUMN, T.StringType(), True)])
         return raw
 
+    def _keep_layout(self) -> None:
+        """Shared scans lay their tables out in their own way, so a workspace
+        keeps the choice it began with."""
+        layout = f"shared_split_scan={self.spec.shared_split_scan} shared_route_scan={self.spec.shared_route_scan}"
+        path = self.ws.path("layout")
+        if not fsutil.exists(self.spark, path):
+            self.spark.createDataFrame([(layout,)], "value string").coalesce(1).write.text(path)
+            return
+        begun = self.spark.read.text(path).first()[0]
+        if begun != layout:
+            raise ValueError(f"this workspace was begun with {begun}; it cannot go on with {layout}")
+
     def ensure_tables(self) -> None:
         """Create the nine tables (with comments) where absent, and widen any
         whose schema is narrower than the contract in force."""
+        self._keep_layout()
         for t in self.spec.all_tables:
             schema = self.table_schema(t)
             batch_folders = (
@@ -266,7 +277,7 @@ class Refresh:
     def _run_layer(self, starters: list[tuple[str, Callable]]) -> None:
         log.info("refreshing %s", ", ".join(name for name, _ in starters))
         queries = [(name, start()) for name, start in starters]
-        seen: dict[tuple[str, int], list[tuple]] = {}
+        seen: set[tuple[str, int]] = set()
         errors = []
         pending = list(queries)
         while pending:
@@ -278,28 +289,26 @@ class Refresh:
                     log.error("refresh of %s failed: %s", name, exc)
                     errors.append((name, exc))
                     done = True
-                self._collect_expectations(name, q, seen)
+                counted = self._collect_expectations(name, q, seen)
+                if counted:
+                    self._write_log(counted)
                 if not done:
                     still.append((name, q))
             pending = still
-        counted = [row for rows in seen.values() for row in rows]
-        if counted:
-            self._write_log(counted)
         if errors:
             raise errors[0][1]
 
-    def _collect_expectations(self, table: str, query, seen: dict) -> None:
-        """Add (table, batch, rule, passed, failed) rows for micro-batches not
-        yet seen; each batch is taken once, from its final progress report."""
-        rules = self.spec.rules_for(table)
+    def _collect_expectations(self, table: str, query, seen: set[tuple[str, int]]) -> list[tuple]:
+        """(table, batch, rule, passed, failed) rows of micro-batches not yet seen."""
+        rules, rows = self.spec.rules_for(table), []
         for batch_id, obs, metrics in tables.observed_metrics(query):
             if obs == table and (table, batch_id) not in seen:
-                seen[(table, batch_id)] = [
-                    (table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)
-                ]
+                seen.add((table, batch_id))
+                rows += [(table, batch_id, n, p, f) for n, p, f in expectations.metrics_to_rows(metrics, rules)]
+        return rows
 
     def _write_log(self, rows: list[tuple]) -> None:
-        """Append one layer's expectation counts to the log in one small file."""
+        """Append expectation counts to the log in one small file."""
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.ws.path("expectation_log")
         )
@@ -326,6 +335,8 @@ class Refresh:
         elif layer2:
             self._run_layer([(t, (lambda t=t: self._start_split(t))) for t in layer2])
         layer3 = [t for t in self.spec.routed_tables if t in selected]
+        if layer3 and self.spec.shared_split_scan and fsutil.pending_batches(self.spark, self.ws.checkpoint("split_tables")):
+            raise RuntimeError("the good table has an interrupted batch; refresh the good and bad tables first")
         if layer3 and self.spec.shared_route_scan:
             if set(layer3) != set(self.spec.routed_tables):
                 raise ValueError("with a shared route scan the routed tables refresh together")

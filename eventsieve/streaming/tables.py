@@ -29,7 +29,6 @@ def create_table(
     schema: T.StructType,
     comment: str,
     options: Mapping[str, str] | None = None,
-    partition_by: tuple[str, ...] = (),
 ) -> str:
     """Create (if absent) an external Parquet table with a comment."""
     qualified = ws.table(name)
@@ -42,8 +41,6 @@ def create_table(
             description=comment,
             **dict(options or {}),
         )
-        if partition_by:
-            raise ValueError("partitioned tables are created by their first write")
     return qualified
 
 
@@ -71,9 +68,10 @@ def table_comment(spark: SparkSession, qualified: str) -> str | None:
 
 # How old a file may be, relative to the newest file a stream has taken, and
 # still be picked up.  Spark's default of seven days would skip older files
-# left behind by a bounded batch size; the price of a long age is that the
-# source remembers every file name it has taken.
-MAX_FILE_AGE = "3650d"
+# left behind by a bounded batch size, and files copied with their old dates.
+# A century reaches back before 1970; the price is that the source remembers
+# every file name it has taken.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_table(spark: SparkSession, qualified: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Where a pipeline keeps its tables and checkpoints.
 
 A workspace is one folder under the shared checkpoint folder the cluster
-names in ``spark.checkpoint.dir`` (falling back to the warehouse folder when
-that is unset) plus one database in the session catalog whose tables live in
+names in ``spark.checkpoint.dir`` plus one database in the session catalog whose tables live in
 that folder.  Nothing is ever deleted: each new workspace has its own folder.
 """
 
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -17,13 +17,13 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and tables."""
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if re.match(r"local(\[|$)", spark.sparkContext.master):
+        # All of Spark is one process here, so any folder of it is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventsieve-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 

@@ -55,14 +55,16 @@ def test_json_values_are_judged_by_their_own_kind(spark):
     assert out[4]["o"] is None and out[4]["_rescued_data"] is None
 
 
-def test_csv_headers_read_on_executors_match_the_reader(spark, tmp_path):
-    from eventsieve.sources import files
-
+def test_one_and_many_csv_files_are_grouped_by_header(spark, tmp_path):
+    """Long and quoted headers included, whatever the number of files."""
+    long = "n" * (1 << 20)
+    headers = ['a,"b,""x""",c', "a,c", f"a,{long}"]
     paths = []
-    for i in range(3):
-        p = tmp_path / f"f{i}.csv"
-        p.write_text('id,"na,me",Value\n1,"a, ""b""",2\n' if i % 2 else "id,value\n1,2\n")
-        paths.append(str(p))
-    headers = files.per_file_on_executors(spark, paths, textfiles._header_line)
-    for p in paths:
-        assert tuple(json.loads(headers[p])) == textfiles.csv_header(spark, p)
+    for i in range(40):
+        path = tmp_path / f"f{i}.csv"
+        path.write_text(headers[i % 3] + "\n1,2" + (",3" if i % 3 == 0 else "") + "\n")
+        paths.append(str(path))
+    found = {tuple(g.columns): g.count() for g in textfiles.csv_groups(spark, paths)}
+    assert found == {("a", 'b,"x"', "c"): 14, ("a", "c"): 13, ("a", long): 13}
+    (one,) = textfiles.csv_groups(spark, paths[:1])
+    assert one.columns == ["a", 'b,"x"', "c"]
