@@ -261,6 +261,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(_both(pairs, sets, "set").mapInArrow(confirm_sets, "a long, b long"))
 
 
+def _in_different(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose sides are not in one component."""
+    for side in ("a", "b"):
+        named = components.select(F.col("id").alias(side), F.col("component").alias(f"component_{side}"))
+        pairs = pairs.join(named, side, "left")
+    part = lambda side: F.coalesce(f"component_{side}", side)
+    return pairs.filter(part("a") != part("b")).select("a", "b")
+
+
 def _apart_in_crowds(crowds: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
     """Close pairs within crowded entries that lie in different components."""
     rows = crowds.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -306,7 +315,12 @@ def near_duplicates(
     def close(pairs: DataFrame) -> DataFrame:
         return stored(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
 
-    links = _confirmed(close(met.filter("a != b").select("a", "b").distinct()), texts)
+    # Most pairs of a large group are joined through its smallest member.  Those
+    # links come first, and only pairs that they leave apart are judged after.
+    pairs = met.filter("a != b").select("a", "b").distinct()
+    links = _confirmed(close(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), texts)
+    apart = stored(_in_different(pairs, connected_components(links)))
+    links = links.union(_confirmed(close(apart), texts))
     crowds = met.filter("crowd IS NOT NULL").select("crowd", F.col("b").alias("id"))
     if not crowds.isEmpty():
         apart = stored(_apart_in_crowds(crowds, connected_components(links), classes))
