@@ -36,7 +36,7 @@ MAX_DISTANCE = 2 * len(CHUNKS) - 1
 
 #: Entries shared by more classes than this link to their first class at once;
 #: what that leaves apart is compared in blocks afterwards.
-CROWD = 256
+CROWD = 48
 BLOCK = 1024
 
 #: A sketch has the last bit of 64 places.  Those of texts that overlap by 75%
