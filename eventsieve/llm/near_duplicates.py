@@ -2,7 +2,7 @@
 
 Every text becomes a signature of 128 minimum hashes, 16 bits each.  Two texts
 whose shingle sets overlap by 75% differ in about 32 of them, and in more than
-``MAX_DISTANCE`` hardly ever (about once in 30,000 pairs of exactly 75%, far
+``MAX_DISTANCE`` hardly ever (about once in 10,000 pairs of exactly 75%, far
 less above).  To find all pairs within that distance without comparing all
 signatures, the signature is cut into 26 chunks.  Two signatures that differ in
 at most 51 places differ in at most one place of some chunk, so each chunk is
@@ -40,7 +40,7 @@ CROWD = 48
 BLOCK = 1024
 
 #: A sketch has the last bit of 64 places.  Those of texts that overlap by 75%
-#: differ in 8 bits on average, and in more than this about once in a million.
+#: differ in 8 bits on average, and in more than this about once in 700,000 pairs.
 SKETCH_DISTANCE = 22
 
 _random = np.random.default_rng(20240229)
