@@ -8,15 +8,16 @@ signatures, the signature is cut into 26 chunks.  Two signatures that differ in
 at most 51 places differ in at most one place of some chunk, so each chunk is
 entered once for each place left out, and such pairs meet under an equal entry.
 
-Pairs that meet are checked by a 64-bit sketch that travels with the entries, by
-signature, and then on their full shingle sets.
+Each class that meets others under an entry is compared with the entry's first
+one.  Links found so join most of a group of near copies; what they leave apart is
+then compared within the entries, by a sketch of 1024 bits.  Pairs that pass are
+judged on their full shingle sets.
 Documents with equal sets are one class throughout, so copies make no pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +35,17 @@ PLACES = 128
 CHUNKS = np.array_split(np.arange(PLACES), 26)
 MAX_DISTANCE = 2 * len(CHUNKS) - 1
 
-#: Entries shared by more classes than this link to their first class at once;
-#: what that leaves apart is compared in blocks afterwards.
-CROWD = 48
+#: Entries shared by more classes than this are compared in several tasks.
 BLOCK = 1024
 
-#: A sketch has the last bit of 64 places.  Those of texts that overlap by 75%
-#: differ in 8 bits on average, and in more than this about once in 700,000 pairs.
-SKETCH_DISTANCE = 22
+#: Sketches of texts that overlap by 75% differ in 128 bits on average, and in more
+#: than ``SKETCH_DISTANCE`` about once in 20,000 pairs.
+SKETCH_BITS = 1024
+SKETCH_DISTANCE = 169
 
 _random = np.random.default_rng(20240229)
-FLIPS = _random.integers(0, 1 << 32, PLACES, dtype=np.uint32)[:, None]
-FACTORS = _random.integers(0, 1 << 32, PLACES, dtype=np.uint32)[:, None] | np.uint32(1)
+FLIPS = _random.integers(0, 1 << 32, PLACES + SKETCH_BITS, dtype=np.uint32)[:, None]
+FACTORS = _random.integers(0, 1 << 32, PLACES + SKETCH_BITS, dtype=np.uint32)[:, None] | np.uint32(1)
 WORD_FACTORS = _random.integers(0, 1 << 63, WORDS, dtype=np.uint64) | np.uint64(1)
 ENTRY_TAGS = _random.integers(0, 1 << 63, PLACES, dtype=np.uint64)
 
@@ -71,13 +71,25 @@ def shingle_sets(block: TextBlock) -> Iterator[np.ndarray]:
         yield shingles[np.r_[True, shingles[1:] != shingles[:-1]]]
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def least_hashes(shingles: np.ndarray, functions: slice) -> np.ndarray:
+    """The set's minimum under each of some hash functions."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(PLACES, 0xFFFFFFFF, np.uint32)
-    for first in range(0, len(values), 2048):
-        part = (values[first : first + 2048] ^ FLIPS) * FACTORS
+    flips, factors = FLIPS[functions], FACTORS[functions]
+    least = np.full(len(flips), 0xFFFFFFFF, np.uint32)
+    step = (1 << 18) // len(flips)
+    for first in range(0, len(values), step):
+        part = (values[first : first + step] ^ flips) * factors
         np.minimum(least, part.min(axis=1), out=least)
-    return (least >> np.uint32(3)).astype(np.uint16)
+    return least
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    return (least_hashes(shingles, slice(PLACES)) >> np.uint32(3)).astype(np.uint16)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of ``SKETCH_BITS`` further minimum hashes, packed."""
+    return np.packbits((least_hashes(shingles, slice(PLACES, None)) >> np.uint32(8) & np.uint32(1)).astype(bool))
 
 
 def signatures(text: str | Column) -> Column:
@@ -107,26 +119,20 @@ def _matrix(column: pa.Array, dtype: type) -> np.ndarray:
 def index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """128 index entries per signature: each chunk with each place left out.
 
-    An entry's last seven bits are the place.
+    An entry's last seven bits are the place.  Each entry repeats the row's
+    columns before the signature, which comes last.
     """
     for batch in batches:
         for part in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
             marks = _matrix(part.column("signature"), np.uint16).astype(np.uint64)
-            bits = np.packbits((marks[:, :64] & np.uint64(1)).astype(bool), axis=1)
-            sketches = pa.array(np.ascontiguousarray(bits).view(np.int64).ravel())
             codes = mix(marks + (np.arange(PLACES, dtype=np.uint64) << np.uint64(16)) + np.uint64(1))
             for chunk in CHUNKS:
                 inside = codes[:, chunk]
                 entries = mix(inside.sum(axis=1, dtype=np.uint64)[:, None] - inside + ENTRY_TAGS[chunk])
                 entries = entries & ~np.uint64(PLACES - 1) | chunk.astype(np.uint64)
+                carried = [pa.concat_arrays([column] * len(chunk)) for column in part.columns[:-1]]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(entries.T.ravel().view(np.int64)),
-                        pa.concat_arrays([part.column("id")] * len(chunk)),
-                        pa.concat_arrays([part.column("n")] * len(chunk)),
-                        pa.concat_arrays([sketches] * len(chunk)),
-                    ],
-                    names=["entry", "id", "n", "sketch"],
+                    [pa.array(entries.T.ravel().view(np.int64)), *carried], names=["entry", *part.schema.names[:-1]]
                 )
 
 
@@ -134,54 +140,21 @@ def similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * np.minimum(a, b) >= PERCENT * np.maximum(a, b)
 
 
-def meetings(batches: Iterator[pa.RecordBatch], crowd_size: int = CROWD) -> Iterator[pa.RecordBatch]:
-    """Pairs ``(a, b)`` that share an entry, from rows sorted by entry and id.
-
-    A crowded entry pairs each member with the first one only, and names itself
-    in ``crowd``.  Only the end of a batch is held for the next one, so memory
-    does not depend on how many rows share an entry.
-    """
-    held = np.empty((4, 0), np.int64)
-    leader: tuple[int, int] | None = None
-
-    def emit(rows: np.ndarray) -> pa.RecordBatch:
-        nonlocal leader
-        entry, ids, sizes, sketches = rows
-        heads = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]]) if len(entry) else np.empty(0, np.int64)
-        lengths = np.diff(np.r_[heads, len(entry)])
-        first = np.repeat(ids[heads], lengths)
-        crowded = np.repeat(lengths > crowd_size, lengths)
-        if leader and len(entry) and entry[0] == leader[0]:
-            first[: lengths[0]], crowded[: lengths[0]] = leader[1], True
-        leader = (int(entry[-1]), int(first[-1])) if len(entry) and crowded[-1] else None
-        a, b, crowd = [first[crowded]], [ids[crowded]], [entry[crowded]]
-        calm = np.flatnonzero(~crowded)
-        entry, ids, sizes, sketches = rows[:, calm]
-        for step in range(1, min(crowd_size, len(entry))):
-            meet = np.flatnonzero(entry[step:] == entry[:-step])
-            if not len(meet):
-                break
-            meet = meet[similar_size(sizes[meet], sizes[meet + step])]
-            meet = meet[np.bitwise_count((sketches[meet] ^ sketches[meet + step]).view(np.uint64)) <= SKETCH_DISTANCE]
-            a.append(ids[meet])
-            b.append(ids[meet + step])
-        pairs = sum(map(len, a)) - len(crowd[0])
-        mask = np.r_[np.zeros(len(crowd[0]), bool), np.ones(pairs, bool)]
-        crowd = pa.array(np.r_[crowd[0], np.zeros(pairs, np.int64)], mask=mask)
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b)), crowd], names=["a", "b", "crowd"])
-
+def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of an entry's first id and each other one, from rows sorted by entry and id."""
+    entry = first = None
     for batch in batches:
-        rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in range(4)])], axis=1)
-        if not rows.shape[1]:
+        if not batch.num_rows:
             continue
-        last = int(np.searchsorted(rows[0], rows[0][-1]))
-        if rows.shape[1] - last > crowd_size or (leader and rows[0][-1] == leader[0]):
-            last = rows.shape[1]
-        held = rows[:, last:]
-        if last:
-            yield emit(rows[:, :last])
-    if held.shape[1]:
-        yield emit(held)
+        entries, ids = (batch.column(k).to_numpy() for k in ("entry", "id"))
+        heads = np.flatnonzero(np.r_[True, entries[1:] != entries[:-1]])
+        lengths = np.diff(np.r_[heads, len(ids)])
+        firsts = np.repeat(ids[heads], lengths)
+        if entries[0] == entry:
+            firsts[: lengths[0]] = first
+        entry, first = entries[-1], firsts[-1]
+        pairs = np.unique(np.stack([firsts, ids])[:, firsts != ids], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
 def close_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,22 +180,28 @@ def close_in_blocks(rows: pa.Table) -> pa.Table:
 
     A pair may meet under several entries; it is judged under the first only.
     """
-    place = rows["crowd"][0].as_py() & (PLACES - 1)
+    place = rows["entry"][0].as_py() & (PLACES - 1)
     left, right = (rows.filter(pc.field("side") == side) for side in (0, 1))
     one_block = rows["left"][0] == rows["right"][0]
-    right = left if one_block else right
-    found = []
-    if left.num_rows and right.num_rows:
-        marks = [_matrix(t.column("signature").combine_chunks(), np.uint16) for t in (left, right)]
-        ids, parts, sizes = ([t.column(c).to_numpy() for t in (left, right)] for c in ("id", "component", "n"))
-        for i in range(left.num_rows):
-            near = ((ids[1] > ids[0][i]) | (not one_block)) & (parts[1] != parts[0][i]) & similar_size(sizes[1], sizes[0][i])
-            at = np.flatnonzero(near)
-            differ = marks[1][at] != marks[0][i]
-            close = np.flatnonzero(differ.sum(axis=1) <= MAX_DISTANCE)
-            at = at[close[first_shared_place(differ[close]) == place]]
-            found.append(np.stack([np.full(len(at), ids[0][i]), ids[1][at]]))
-    a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
+    sides = (left, left if one_block else right)
+    found = [np.empty((2, 0), np.int64)]
+    if all(t.num_rows for t in sides):
+        marks = [_matrix(t["signature"].combine_chunks(), np.uint16) for t in sides]
+        bits = [_matrix(t["sketch"].combine_chunks(), np.uint64) for t in sides]
+        ids, parts, sizes = ([t[c].to_numpy() for t in sides] for c in ("id", "component", "n"))
+        for first in range(0, len(ids[0]), 32):
+            tile = slice(first, first + 32)
+            near = (parts[0][tile, None] != parts[1]) & similar_size(sizes[0][tile, None], sizes[1])
+            if one_block:
+                near &= ids[0][tile, None] < ids[1]
+            i, j = np.nonzero(near)
+            i += first
+            close = np.bitwise_count(bits[0][i] ^ bits[1][j]).sum(axis=1, dtype=np.int32) <= SKETCH_DISTANCE
+            i, j = i[close], j[close]
+            differ = marks[0][i] != marks[1][j]
+            once = (differ.sum(axis=1) <= MAX_DISTANCE) & (first_shared_place(differ) == place)
+            found.append(np.stack([ids[0][i[once]], ids[1][j[once]]]))
+    a, b = np.concatenate(found, axis=1)
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
@@ -238,12 +217,14 @@ def confirm_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _sets(text: str | Column) -> Column:
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for block in blocks(texts) for s in shingle_sets(block)], pa.binary())
+def _of_shingles(text: str | Column, measure: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The bytes of an array made from each text's shingle set."""
 
-    sets.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(sets, "binary")(text)
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([measure(s).tobytes() for block in blocks(texts) for s in shingle_sets(block)], pa.binary())
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "binary")(text)
 
 
 def _both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -257,7 +238,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of classes that pass on their full sets, which are read anew for
     the documents concerned only."""
     ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = texts.join(small(ids), "id", "left_semi").select("id", _sets("text").alias("set"))
+    sets = texts.join(small(ids), "id", "left_semi").select("id", _of_shingles("text", np.asarray).alias("set"))
     return stored(_both(pairs, sets, "set").mapInArrow(confirm_sets, "a long, b long"))
 
 
@@ -270,32 +251,39 @@ def _in_different(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.filter(part("a") != part("b")).select("a", "b")
 
 
-def _apart_in_crowds(crowds: DataFrame, components: DataFrame, classes: DataFrame) -> DataFrame:
-    """Close pairs within crowded entries that lie in different components."""
-    rows = crowds.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = rows.groupBy("crowd").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    rows = stored(rows.join(mixed.select("crowd"), "crowd", "left_semi"))
-    sizes = rows.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def _apart_in_entries(classes: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """Close pairs that share an entry with a third class and lie in different
+    components.  Entries that lie within one component need no comparison; the
+    others are compared in pairs of blocks."""
+    named = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = named.select("id", "component", "signature").mapInArrow(index_entries, "entry long, id long, component long")
+    mixed = rows.groupBy("entry").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
+        F.count("*").alias("members"),
+        F.min("component").alias("x"),
+        F.max("component").alias("y"),
+    )
+    sketches = texts.join(small(classes.select("id")), "id", "left_semi").select("id", _of_shingles("text", sketch).alias("sketch"))
+    marks = stored(classes.select("id", "n", "signature").join(sketches, "id"))
+    mixed = stored(mixed.filter("members > 2 AND x != y").select("entry", "blocks"))
     rows = (
-        rows.join(sizes, "crowd")
+        rows.join(small(mixed), "entry")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "crowd",
+            "entry",
             "id",
             "component",
             (F.col("block") > F.col("other")).cast("int").alias("side"),
             F.least("block", "other").alias("left"),
             F.greatest("block", "other").alias("right"),
         )
-        .join(classes.select("id", "n", "signature"), "id")
+        .join(marks, "id")
     )
-    return rows.groupBy("crowd", "left", "right").applyInArrow(close_in_blocks, "a long, b long").distinct()
+    return rows.groupBy("entry", "left", "right").applyInArrow(close_in_blocks, "a long, b long").distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", crowd_size: int = CROWD
-) -> DataFrame:
+def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every document.
 
     Documents are linked when their sets of five-word shingles overlap by 75%
@@ -308,23 +296,23 @@ def near_duplicates(
     signed = stored(texts.select("id", signatures("text").alias("s")).select("id", "s.*"))
     usable = signed.filter("n > 0 AND id IS NOT NULL")
     classes = stored(usable.groupBy("low", "high", "n", "signature").agg(F.min("id").alias("id")))
-    entries = classes.select("id", "n", "signature").mapInArrow(index_entries, "entry long, id long, n long, sketch long")
-    shuffled = entries.repartition("entry").sortWithinPartitions("entry", "id")
-    met = stored(shuffled.mapInArrow(partial(meetings, crowd_size=crowd_size), "a long, b long, crowd long").distinct())
+    entries = classes.select("id", "signature").mapInArrow(index_entries, "entry long, id long")
+    met = stored(
+        entries.repartition("entry").sortWithinPartitions("entry", "id").mapInArrow(meetings, "a long, b long").distinct()
+    )
 
     def close(pairs: DataFrame) -> DataFrame:
         return stored(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
 
-    # Most pairs of a large group are joined through its smallest member.  Those
+    # Most members of a large group are joined through its smallest one.  Those
     # links come first, and only pairs that they leave apart are judged after.
-    pairs = met.filter("a != b").select("a", "b").distinct()
-    links = _confirmed(close(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), texts)
-    apart = stored(_in_different(pairs, connected_components(links)))
+    links = _confirmed(close(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), texts)
+    apart = stored(_in_different(met, connected_components(links)))
     links = links.union(_confirmed(close(apart), texts))
-    crowds = met.filter("crowd IS NOT NULL").select("crowd", F.col("b").alias("id"))
-    if not crowds.isEmpty():
-        apart = stored(_apart_in_crowds(crowds, connected_components(links), classes))
-        links = links.union(_confirmed(apart, texts))
+    meeting = stored(met.select(F.col("a").alias("id")).union(met.select("b")).distinct())
+    meeting = stored(classes.join(small(meeting), "id", "left_semi"))
+    apart = stored(_apart_in_entries(meeting, connected_components(links), texts))
+    links = links.union(_confirmed(apart, texts))
     same_key = usable.join(classes.withColumnRenamed("id", "class"), ["low", "high", "n", "signature"]).select("id", "class")
     return _members(signed, same_key, links, key)
 

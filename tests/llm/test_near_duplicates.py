@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from eventsieve.llm import near_duplicates as near_dups
 from eventsieve.llm.components import connected_components
 from eventsieve.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
@@ -50,9 +51,10 @@ def edited():
     return rows + [(len(rows) + i, text) for i, text in enumerate(odd)]
 
 
-@pytest.mark.parametrize("crowd_size", [3, 256])
-def test_groups_match_every_pair(texts, edited, crowd_size):
-    found = near_duplicates(texts(edited), crowd_size=crowd_size).collect()
+@pytest.mark.parametrize("block", [3, 1024])
+def test_groups_match_every_pair(texts, edited, block, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK", block)
+    found = near_duplicates(texts(edited)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(edited)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
