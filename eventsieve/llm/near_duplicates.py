@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import connected_components
-from eventsieve.llm.stored import small, stored
+from eventsieve.llm.stored import light, small, stored
 from eventsieve.llm.textbytes import TextBlock, blocks, mix
 
 WORDS = 5
@@ -238,8 +238,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of classes that pass on their full sets, which are read anew for
     the documents concerned only."""
     ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = texts.join(small(ids), "id", "left_semi").select("id", _of_shingles("text", np.asarray).alias("set"))
-    return stored(_both(pairs, sets, "set").mapInArrow(confirm_sets, "a long, b long"))
+    sets = stored(texts.join(small(ids), "id", "left_semi").select("id", _of_shingles("text", np.asarray).alias("set")))
+    return stored(_both(pairs, light(sets, "set"), "set").mapInArrow(confirm_sets, "a long, b long"))
 
 
 def _in_different(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def _apart_in_entries(classes: DataFrame, components: DataFrame, texts: DataFram
             F.least("block", "other").alias("left"),
             F.greatest("block", "other").alias("right"),
         )
-        .join(marks, "id")
+        .join(light(marks, "sketch"), "id")
     )
     return rows.groupBy("entry", "left", "right").applyInArrow(close_in_blocks, "a long, b long").distinct()
 

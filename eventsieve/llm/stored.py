@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventsieve.streaming.workspace import shared_root
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -28,3 +29,13 @@ def small(df: DataFrame) -> DataFrame:
     A larger one joins by a shuffle; the result is the same.
     """
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def light(df: DataFrame, column: str) -> DataFrame:
+    """Hint to broadcast a stored table with one wide binary column if it is
+    at most ``BROADCAST_BYTES``, with 512 bytes for the rest of each row.
+
+    A heavier one joins by a shuffle; the result is the same.
+    """
+    size = df.agg(F.sum(F.octet_length(column) + 512)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
