@@ -24,7 +24,12 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 400_000
+
+#: A task remembers between this many pieces and twice as many.
+CACHED_PIECES = 65_536
+
+#: Rows returned at a time, so that a task holds the results of few texts.
+ROWS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -64,25 +69,38 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Pieces(dict):
-    """Packed ids of the distinct pieces met so far, merged on first use."""
+    """Packed ids of the distinct pieces met lately, merged on first use.
+
+    When full, it sets its pieces aside and takes back those that come up again,
+    so frequent pieces stay and memory is bounded.
+    """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        packed = self[piece] = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = np.array(merge(piece.encode(), self.ranks), "<u4").tobytes()
+        self[piece] = packed
         return packed
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (batch.slice(first, ROWS) for batch in batches for first in range(0, len(batch), ROWS))
+
+
 def encode(text: str | Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """Packed token ids of a text; a null text has none."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         split, pieces = regex.compile(pattern).findall, Pieces(ranks)
-        for texts in batches:
+        for texts in slices(batches):
             yield pa.array([b"".join(map(pieces.__getitem__, split(t.as_py() or ""))) for t in texts], pa.binary())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -94,7 +112,7 @@ def decode(ids: str | Column, ranks: dict[bytes, int]) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.items()}
-        for packed in batches:
+        for packed in slices(batches):
             rows = (np.frombuffer(p.as_py() or b"", "<u4").tolist() for p in packed)
             yield pa.array([b"".join(map(tokens.__getitem__, row)) for row in rows], pa.binary())
 
