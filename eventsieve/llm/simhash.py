@@ -29,8 +29,8 @@ def fingerprints(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     60 million words.
     """
     words = texts.select(*keys, F.explode_outer(F.split(text, r"[\x20\x09-\x0D]+")).alias("_word"))
-    size = F.least(F.char_length("_word"), F.lit(16))
-    weight = F.coalesce(F.ceil(size * size / 4), F.lit(0)).cast("long")
+    size = F.least(F.coalesce(F.char_length("_word"), F.lit(0)), F.lit(16))
+    weight = F.ceil(size * size / 4).cast("long")
     hashed = words.select(*keys, weight.alias("_w"), F.xxhash64("_word").alias("_h0"), F.xxhash64("_word", F.lit(1)).alias("_h1"))
     votes = [
         F.sum(F.shiftright(f"_h{half}", bit).bitwiseAND(F.lit(PAIR)) * F.col("_w")).alias(f"_v{half}_{bit}")
