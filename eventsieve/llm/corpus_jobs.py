@@ -47,7 +47,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix to source weights takes."""
     plan = mixing.mix_plan(documents(spark, data_dir), SOURCE_WEIGHTS, CORPUS_SHARE)
-    return plan.select(
+    rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
+    return rows.select(
         "doc_id", "size", "source_size", "target", (F.size("shards") * F.col("size")).alias("taken")
     )
 

@@ -28,6 +28,16 @@ def count_words(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _source_name(source: str) -> Column:
+    """A name for every source, null too."""
+    return F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source).cast("string")))
+
+
+def _mark(text: str, source: str) -> Column:
+    """Tells rows apart that have the same key, or none."""
+    return F.xxhash64(_source_name(source), text)
+
+
 def source_targets(totals: DataFrame, weights: Sequence[float], share: float, max_passes: int) -> DataFrame:
     """``(name, total)`` of every source, with its ``target`` in words.
 
@@ -93,21 +103,23 @@ def mix_plan(
     key: str = "doc_id",
     source: str = "source",
 ) -> DataFrame:
-    """One row per document: its words, its source's words and target, and
-    ``shards``, the output shard of every copy that the mix takes.
+    """One row per distinct document: its words, its source's words and target,
+    and ``shards``, the output shard of every copy that the mix takes.
 
     The same documents and seed give the same plan, whatever their order or
     partitions.  Documents without words are never drawn.  A null source is a
-    source of its own.  Rows that share a key are drawn alike.
+    source of its own.  Rows are one document, drawn together, if their key,
+    source and text are equal: ``n_rows`` counts them and ``mark`` tells apart
+    what else shares a key or has none.
     """
-    random = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), "id")
-    name = F.when(F.col(source).isNull(), "1").otherwise(F.concat(F.lit("0"), F.col(source).cast("string")))
+    random = lambda salt: F.xxhash64(F.lit(seed), F.lit(salt), "id", "mark")
     rows = stored(
-        docs.select(F.col(key).alias("id"), name.alias("name"), count_words(text).alias("size")).withColumn(
-            "cell", F.pmod(random("order"), F.lit(CELLS))
-        )
+        docs.select(F.col(key).alias("id"), _mark(text, source).alias("mark"), _source_name(source).alias("name"), count_words(text).alias("size"))
+        .groupBy("id", "mark", "name", "size")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns({"words": F.col("size") * F.col("n_rows"), "cell": F.pmod(random("order"), F.lit(CELLS))})
     )
-    cells = rows.groupBy("name", "cell").agg(F.sum("size").alias("words"))
+    cells = rows.groupBy("name", "cell").agg(F.sum("words").alias("words"))
     totals = cells.groupBy("name").agg(F.sum("words").alias("total"))
     passes = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total") + 1e-9)).otherwise(0)
     sources = stored(
@@ -117,27 +129,29 @@ def mix_plan(
     )
     running = W.partitionBy("name").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
     before = cells.select("name", "cell", F.coalesce(F.sum("words").over(running), F.lit(0)).alias("before"))
-    inside = W.partitionBy("name", "cell").orderBy(random("place"), "id")
+    inside = W.partitionBy("name", "cell").orderBy(random("place"), "id", "mark")
     part = stored(
         rows.join(before, ["name", "cell"])
         .join(small(sources), "name")
-        .withColumn("again", F.col("before") + F.sum("size").over(inside) <= F.col("rest"))
+        .withColumn("again", F.col("before") + F.sum("words").over(inside) <= F.col("rest"))
         .drop("before", "cell")
     )
     # One more document closes most of the gap that whole documents leave.
-    gaps = part.groupBy("name").agg((F.first("rest") - F.coalesce(F.sum(F.expr("if(again, size, 0)")), F.lit(0))).alias("gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
+    gaps = part.groupBy("name").agg((F.first("rest") - F.coalesce(F.sum(F.expr("if(again, words, 0)")), F.lit(0))).alias("gap"))
+    off = F.abs(F.col("words") - F.col("gap"))
     last = (
         part.filter("NOT again AND size > 0").join(small(stored(gaps)), "name").filter(off < F.col("gap"))
-        .groupBy("name").agg(F.min(F.struct(off, "id")).alias("best")).select("name", F.col("best.id").alias("last"))
+        .groupBy("name").agg(F.min(F.struct(off, "id", "mark")).alias("best")).select("name", F.struct("best.id", "best.mark").alias("last"))
     )
-    copies = F.when(F.col("size") > 0, F.col("passes") + (F.col("again") | F.coalesce(F.col("id") == F.col("last"), F.lit(False))).cast("int"))
+    copies = F.when(F.col("size") > 0, F.col("passes") + (F.col("again") | F.struct("id", "mark").eqNullSafe(F.col("last"))).cast("int"))
     drawn = part.join(small(stored(last)), "name", "left").withColumn("copies", F.coalesce(copies, F.lit(0)))
     table = stored(_shard_table(sources, shards, seed))
     blocks = stored(table.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("block", "shard"))).alias("blocks")))
-    pick = lambda copy: F.element_at("blocks", (F.pmod(F.xxhash64(F.lit(seed), copy, "id"), F.size("blocks")) + 1).cast("int"))["shard"]
+    pick = lambda copy: F.element_at("blocks", (F.pmod(F.xxhash64(F.lit(seed), copy, "id", "mark"), F.size("blocks")) + 1).cast("int"))["shard"]
     return drawn.join(small(blocks), "name", "left").select(
         F.col("id").alias(key),
+        "mark",
+        "n_rows",
         "size",
         F.col("total").alias("source_size"),
         "target",
@@ -145,13 +159,14 @@ def mix_plan(
     )
 
 
-def mixed(docs: DataFrame, plan: DataFrame, key: str = "doc_id") -> DataFrame:
+def mixed(docs: DataFrame, plan: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
     """The drawn documents with all their columns, one row per copy, each
     output shard together and in random order."""
-    drawn = stored(plan.filter("size(shards) > 0").select(F.col(key), F.col("shards").alias("_shards")))
-    copies = docs.join(small(drawn), key).select(*docs.columns, F.posexplode("_shards").alias("_copy", "_shard"))
+    drawn = stored(plan.filter("size(shards) > 0").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col("shards").alias("_shards")))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (_mark(text, source) == F.col("_mark"))
+    copies = docs.join(small(drawn), same).select(*docs.columns, "_mark", F.posexplode("_shards").alias("_copy", "_shard"))
     return (
         copies.repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(key, "_copy"))
-        .drop("_shard", "_copy")
+        .sortWithinPartitions("_shard", F.xxhash64(key, "_mark", "_copy"))
+        .drop("_shard", "_copy", "_mark")
     )

@@ -339,6 +339,15 @@ def _members(signed: DataFrame, same: DataFrame, links: DataFrame, key: str) ->
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents without all but one of each group of near duplicates."""
+    """The documents without all but one of each group of near duplicates.
+
+    Of rows that share a key one is kept; rows without a key all are.
+    """
     dropped = stored(near_duplicates(docs, text, key).filter("NOT kept").select(key).distinct())
-    return docs.join(small(dropped), key, "left_anti")
+    kept = docs.join(small(dropped), key, "left_anti")
+    repeated = stored(kept.groupBy(key).count().filter(F.col(key).isNotNull() & (F.col("count") > 1)).select(key))
+    if repeated.isEmpty():
+        return kept
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
+    again = kept.join(small(repeated), key, "left_semi").groupBy(key).agg(one).select("row.*")
+    return kept.join(small(repeated), key, "left_anti").select(*docs.columns).union(again)

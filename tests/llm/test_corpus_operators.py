@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
 
 from eventsieve.llm import chat, corpus_jobs, kneser_ney, mixing, simhash, url_lists
+from eventsieve.llm.near_duplicates import drop_near_duplicates
 from eventsieve.llm.personal_data import masked, pattern_spans
 
 
@@ -60,6 +62,22 @@ def test_mix_reaches_targets_and_repeats(texts):
     assert mixing.mixed(docs, plan).count() == sum(len(r.shards) for r in found.values())
 
 
+def test_mix_keeps_documents_without_or_with_repeated_keys(texts):
+    rows = [(None, f"no key {i}", "a") for i in range(40)] + [(7, "the same key", "a")] * 3 + [(7, "other text", "a"), (8, "once", "b")]
+    docs = texts(rows, "doc_id long, text string, source string")
+    # Every source is taken exactly twice.
+    plan = mixing.mix_plan(docs, (1,), share=2.0)
+    found = Counter(r.text for r in mixing.mixed(docs, plan).collect())
+    assert found == {text: 2 * n for text, n in Counter(text for _, text, _ in rows).items()}
+
+
+def test_one_row_of_a_repeated_key_is_kept(texts):
+    words = lambda i: " ".join(f"w{i}x{j}" for j in range(20))
+    rows = [(1, words(1)), (1, words(1)), (1, words(2)), (2, words(3)), (None, words(4)), (None, words(5))]
+    found = drop_near_duplicates(texts(rows)).collect()
+    assert sorted(r.doc_id or 0 for r in found) == [0, 0, 1, 2]
+
+
 def plain_spans(text):
     """Every kind's pattern as it reads, with its check."""
     digits = lambda m: re.sub("[^0-9]", "", m)
