@@ -1,17 +1,18 @@
 """Personal data in texts: patterns for what has a fixed form, and a
 linear-chain conditional random field for what only its surroundings give away.
 
-The field labels tokens by their word shapes.  It is trained on the small table
-below and reads the neighbourhood of every token that holds a digit or an at
-sign; elsewhere its features cannot tell personal data from prose.
+The field labels every token of a text by word shapes and neighbours.  It is
+trained on the small table below.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +67,52 @@ the key = 5 in this table
 ratio 3:4 or 0.75
 the years 1914-1918 and 1939-1945
 call at 7 or write before 9
+write to [email anna (at) mail.example] about it
+mail [email tom.berg (at) post.example] or call
+her address is [email lee (at) web.example] at work
+[email maria (at) home.example]
+reach [email user@localhost] on the test host
+the owner is [email root@server] here
+[email admin@intranet]
+mail [email guest@printer] please
+ask [email backup@storage] or wait
+send it to [email info@localhost] today
+password: [secret correcthorse]
+the password: [secret openthedoor] works for all
+password = [secret swordfish] in the file
+Password: [secret "blueberry"] for the shared login
+secret: [secret moonlight] and so on
+token = [secret "abcdefghijkl"] was left here
+passwd: [secret letmein]
+the password was changed by the owner
+a password is needed to log in
+she forgot her password and the key to the house
+every token of the text is read
+the secret of good bread is time
+keep it secret or tell all
+they met (at) noon in the old town
+the garden (in spring) was full of light
+he came home, and the children were asleep.
+Note: the shop is closed on Sunday
+The answer: nobody knows.
+Name: Peter
+Author: John Smith
+City: Berlin
+a list of key: value pairs
+key: value
+the result = a good day for all
+follow @maria for news
+and/or other well-known e-mail words
+Der Hund und die Katze schliefen am Fenster.
+Le chat est sur la table et il dort.
+El perro corre por la calle con los otros.
+Permission is hereby granted, free of charge, to any person
+All Rights Reserved. THE SOFTWARE IS PROVIDED AS IS
+see www.site.example or the file readme.txt for more
 """
 
 SHAPES = (("d", re.compile(r"[0-9]+")), ("a", re.compile(r"[^\W\d_A-Z]+")), ("A", re.compile(r"[A-Z]+")))
+PLACES = (0, -1, -2, 1)
 TRIM = "\"'!#$%&*.,;:<>|[]{}="
 
 
@@ -82,15 +126,31 @@ def shape(token: str) -> str:
     return core[:12]
 
 
+def outline(token: str) -> tuple[str, int, str, str]:
+    """Shape, number of digits, word in small letters, and a closing colon or equals sign."""
+    core = token.strip(TRIM)
+    end = token[-1:] if token.endswith((":", "=")) else ""
+    if core.isalpha() and core.islower():
+        return "a", 0, core, end
+    digits = sum(map(token.count, "0123456789"))
+    return shape(token), min(digits, 12), "0" if digits else core.lower(), end
+
+
+def traits(core: str, size: int, word: str, end: str) -> dict[int, list[str]]:
+    """What a token tells about the one that many places before it: itself (0),
+    the next two (-1, -2) and the one before (1)."""
+    return {
+        0: [f"s{core}", f"n{size}", f"t{word}"],
+        -1: [f"p{core}", f"w{word}", f"e{end}"],
+        -2: [f"v{word}", f"x{word}{end}"],
+        1: [f"f{core}", f"u{word}"],
+    }
+
+
 def features(tokens: Sequence[str]) -> list[list[str]]:
-    """Word-shape features of each token and its neighbours."""
-    shapes = ["", *map(shape, tokens), ""]
-    words = ["", "", *(t.strip(TRIM).lower() if not re.search("[0-9]", t) else "0" for t in tokens)]
-    sizes = [str(min(sum(c.isdigit() for c in t), 12)) for t in tokens]
-    return [
-        ["bias", f"s{shapes[i + 1]}", f"n{sizes[i]}", f"p{shapes[i]}", f"f{shapes[i + 2]}", f"w{words[i + 1]}", f"v{words[i]}", f"t{words[i + 2]}"]
-        for i in range(len(tokens))
-    ]
+    """All that is told about each token; ``""`` is past the ends."""
+    told = [traits(*outline(t)) for t in ("", "", *tokens, "")]
+    return [["bias", *(f for place in PLACES for f in told[i + place][place])] for i in range(2, len(tokens) + 2)]
 
 
 def log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -152,33 +212,70 @@ class ChainField:
         np.subtract.at(by_step, (gold[:, :-1][both], gold[:, 1:][both]), 1)
         return by_feature / n, by_step / n
 
-    def decode(self, sequences: list[list[list[str]]]) -> list[np.ndarray]:
-        """The best label sequences (Viterbi), in batches of similar length."""
-        result: list[np.ndarray] = [np.empty(0)] * len(sequences)
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        first = 0
-        while first < len(order):
-            longest = 2 * len(sequences[order[first]]) + 8
-            last = first + 1
-            while last < len(order) and last - first < 512 and len(sequences[order[last]]) <= longest:
-                last += 1
-            part = order[first:last]
-            ids, mask = self._pad([sequences[i] for i in part])
-            scores = self.weights[ids].sum(axis=2)
-            best, came = scores[:, 0], np.zeros(scores.shape, np.int64)
-            for t in range(1, scores.shape[1]):
-                step = best[:, :, None] + self.steps
-                stay = ~mask[:, t, None]
-                came[:, t] = np.where(stay, np.arange(scores.shape[2]), step.argmax(axis=1))
-                best = np.where(stay, best, step.max(axis=1) + scores[:, t])
-            path = np.zeros(mask.shape, np.int64)
-            path[:, -1] = best.argmax(axis=1)
-            for t in range(scores.shape[1] - 1, 0, -1):
-                path[:, t - 1] = came[np.arange(len(part)), t, path[:, t]]
-            for row, i in enumerate(part):
-                result[i] = path[row, : len(sequences[i])]
-            first = last
-        return result
+    def scores(self, block: TextBlock) -> np.ndarray:
+        """Every label's score for every word of the block; what a word tells is
+        looked up once for all its places."""
+        starts, ends = block.words
+        _, sample, which = np.unique(block.word_hashes(), return_index=True, return_inverse=True)
+        data = block.data.tobytes()
+        outlines = {outline(""): 0}
+        seen = np.zeros(len(sample), np.int64)
+        for i, (start, end) in enumerate(zip(starts[sample].tolist(), ends[sample].tolist())):
+            core, size, word, sign = outline(data[start:end].decode())
+            seen[i] = outlines.setdefault((core, size, word if f"t{word}" in self.index else "\0", sign), len(outlines))
+        told = [traits(*o) for o in outlines]
+        at = np.arange(len(starts)) + 2 * np.searchsorted(block.first_word, np.arange(len(starts)), side="right")
+        words = np.zeros(len(starts) + 2 * len(block) + 2, np.int64)
+        words[at] = seen[which]
+        total = np.repeat(self.weights[[self.index.get("bias", 0)]], len(starts), axis=0)
+        for place in PLACES:
+            ids = np.array([[self.index.get(f, 0) for f in t[place]] for t in told])
+            total += self.weights[ids].sum(axis=1)[words[at + place]]
+        return total
+
+    def decode(self, scores: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The best labels (Viterbi) of words with these scores in these texts.
+
+        Where label 0 leads by more than any neighbours' labels could make up for,
+        it is part of the best sequence, so only the runs between are searched.
+        """
+        gain = np.maximum(0, (self.steps - self.steps[:, :1]).max(axis=0)) + np.maximum(0, (self.steps - self.steps[0]).max(axis=1))
+        open_ = np.flatnonzero((scores[:, :1] - scores <= gain)[:, 1:].any(axis=1))
+        labels = np.zeros(len(scores), np.int64)
+        if not len(open_):
+            return labels
+        new = np.r_[True, (np.diff(open_) > 1) | (np.diff(text[open_]) > 0)]
+        first, last = open_[new], open_[np.r_[new[1:], True]]
+        scores = scores.copy()
+        inner = first[(first > 0) & (text[first] == text[first - 1])]
+        scores[inner] += self.steps[0]
+        inner = last[text[last] == np.r_[text, -1][last + 1]]
+        scores[inner] += self.steps[:, 0]
+        lengths = last - first + 1
+        order = np.argsort(lengths, kind="stable")
+        done = 0
+        while done < len(order):
+            longest = 2 * lengths[order[done]]
+            stop = min(done + max(1, (1 << 18) // longest), np.searchsorted(lengths[order], longest, side="right"))
+            part = order[done:stop]
+            self._search(scores, first[part], lengths[part], labels)
+            done = stop
+        return labels
+
+    def _search(self, scores: np.ndarray, first: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> None:
+        """Label the runs, given by rising length."""
+        best, came = scores[first], []
+        for t in range(1, lengths[-1]):
+            going = slice(np.searchsorted(lengths, t, side="right"), None)
+            step = best[going, :, None] + self.steps
+            came.append(step.argmax(axis=1).astype(np.int8))
+            best[going] = step.max(axis=1) + scores[first[going] + t]
+        label = best.argmax(axis=1)
+        for t in range(lengths[-1] - 1, -1, -1):
+            going = slice(np.searchsorted(lengths, t, side="right"), None)
+            labels[first[going] + t] = label[going]
+            if t:
+                label[going] = came[t - 1][np.arange(len(came[t - 1])), label[going]]
 
 
 @lru_cache(maxsize=1)
@@ -227,42 +324,30 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 MARKS = np.zeros(256, dtype=bool)
 MARKS[list(b"0123456789@")] = True
-AROUND = 3
-
-
-def _windows(block: TextBlock) -> Iterator[tuple[int, list[str], list[int]]]:
-    """``(text, tokens, character starts)`` around tokens with a digit or @."""
-    starts, ends = block.words
-    marked = np.unique(np.searchsorted(starts, np.flatnonzero(MARKS[block.data]), side="right") - 1)
-    if not len(marked):
-        return
-    text = np.searchsorted(block.first_word, marked, side="right") - 1
-    low = np.maximum(marked - AROUND, block.first_word[text])
-    high = np.minimum(marked + AROUND + 1, block.first_word[text + 1])
-    new = np.r_[True, (low[1:] > high[:-1]) | (text[1:] != text[:-1])]
-    heads = np.flatnonzero(new)
-    characters = np.r_[0, np.cumsum((block.data & 0xC0) != 0x80)]
-    for first, last, owner in zip(low[heads], high[np.r_[heads[1:] - 1, len(high) - 1]], text[heads]):
-        tokens = [block.data[s:e].tobytes().decode() for s, e in zip(starts[first:last], ends[first:last])]
-        yield int(owner), tokens, (characters[starts[first:last]] - characters[block.offsets[owner]]).tolist()
 
 
 def _learned(block: TextBlock, field: ChainField, known: dict[int, list[tuple[int, int, int]]]) -> None:
     """Add what the field finds outside the spans already known."""
-    windows = list(_windows(block))
-    if not windows:
+    starts, ends = block.words
+    if not len(starts):
         return
-    for (owner, tokens, starts), labels in zip(windows, field.decode([features(t) for _, t, _ in windows])):
-        edges = np.flatnonzero(np.r_[True, labels[1:] != labels[:-1], True])
-        for first, last in zip(edges[:-1], edges[1:]):
-            if not labels[first]:
-                continue
-            head, tail = tokens[first], tokens[last - 1]
-            start = starts[first] + len(head) - len(head.lstrip(TRIM))
-            end = starts[last - 1] + len(tail.rstrip(TRIM))
-            taken = [(s, e) for s, _, e in known[owner]]
-            if start < end and any("0" <= c <= "9" for t in tokens[first:last] for c in t) and all(e <= start or end <= s for s, e in taken):
-                known[owner].append((start, int(labels[first]) - 1 + len(KINDS), end))
+    text = np.searchsorted(block.first_word, np.arange(len(starts)), side="right") - 1
+    labels = field.decode(field.scores(block), text)
+    edges = np.flatnonzero(np.r_[True, (labels[1:] != labels[:-1]) | (text[1:] != text[:-1]), True])
+    marked = labels[edges[:-1]] > 0
+    characters = np.r_[0, np.cumsum((block.data & 0xC0) != 0x80)]
+    before: dict[int, tuple[list[int], list[int]]] = {}
+    for first, last in zip(edges[:-1][marked], edges[1:][marked] - 1):
+        owner = int(text[first])
+        if owner not in before:
+            spans = known[owner]
+            before[owner] = [s for s, _, _ in spans], [0, *accumulate((e for _, _, e in spans), max)]
+        head, tail = (block.data[starts[i] : ends[i]].tobytes().decode() for i in (first, last))
+        at = characters[starts[[first, last]]] - characters[block.offsets[owner]]
+        start, end = int(at[0]) + len(head) - len(head.lstrip(TRIM)), int(at[1]) + len(tail.rstrip(TRIM))
+        heads, reach = before[owner]
+        if start < end and reach[bisect_left(heads, end)] <= start:
+            known[owner].append((start, int(labels[first]) - 1 + len(KINDS), end))
 
 
 def _find(column: pa.Array, field: ChainField) -> Iterator[tuple[bytes, list[tuple[int, int, int]]]]:

@@ -6,12 +6,13 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 
 from eventsieve.llm import chat, corpus_jobs, kneser_ney, mixing, simhash, url_lists
 from eventsieve.llm.near_duplicates import drop_near_duplicates
-from eventsieve.llm.personal_data import masked, pattern_spans
+from eventsieve.llm.personal_data import masked, pattern_spans, trained_field
 
 
 def test_near_fingerprints_match_every_pair(spark):
@@ -103,6 +104,31 @@ def test_pattern_spans_match_plain_patterns(texts):
     assert found == {1: "ask [email] or [phone] now", 2: None, 3: "", 4: "plain words"}
 
 
+def test_personal_data_without_digits_is_masked(texts):
+    # Addresses and passwords made up for this test.
+    rows = [
+        (1, "so ask nina (at) mail.example today"),
+        (2, "password: goldenriver"),
+        (3, "mail keeper@localhost please"),
+        (4, "the password was lost (again) and the key: gone with it"),
+    ]
+    found = [r.text for r in texts(rows).orderBy("doc_id").select(masked("text").alias("text")).collect()]
+    assert found == ["so ask [email] today", "password: [secret]", "mail [email] please", rows[3][1]]
+
+
+def test_labels_are_the_best_sequence():
+    rand = np.random.default_rng(3)
+    field = trained_field()
+    for _ in range(60):
+        lengths = rand.integers(1, 5, 3)
+        scores = rand.normal(0, 2, (lengths.sum(), len(field.steps)))
+        scores[:, 0] += rand.choice([0, 6], len(scores))
+        labels = field.decode(scores, np.repeat(np.arange(3), lengths))
+        for part, found in zip(np.split(scores, np.cumsum(lengths)[:-1]), np.split(labels, np.cumsum(lengths)[:-1])):
+            value = lambda path: sum(part[range(len(path)), path]) + sum(field.steps[path[:-1], path[1:]])
+            assert np.isclose(value(found), max(value(np.array(p)) for p in product(range(len(field.steps)), repeat=len(part))))
+
+
 def test_url_lists_as_of_fetch_time(spark):
     rand = random.Random(6)
     domains = ["org", "b.org", "a.b.org", "c.org"]
