@@ -2,7 +2,8 @@
 
 Targets are in words.  A source may be read up to ``max_passes`` times: it
 gives whole passes over all its documents, then a last part drawn in a fixed
-random order until its target is reached.  What is drawn lies in equal blocks,
+random order until its target is reached.  Documents too long for what is left
+are passed over; if that leaves too little, long ones are placed first.  What is drawn lies in equal blocks,
 and a splitting tree deals every source's blocks to the output shards: each node
 draws the left half's share of every source at once (a multivariate
 hypergeometric draw), so all quotas hold exactly and shards are alike.
@@ -92,6 +93,32 @@ def _shard_table(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     return spans.select("name", F.explode(F.sequence("first", F.col("last") - 1)).alias("block"), "shard")
 
 
+def _last_part(rows: DataFrame, sources: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with ``again``, whether the last part takes them, and each source's
+    ``gap`` to its ``rest``.
+
+    Each round takes what fits in the order of the cells, without the documents
+    longer than the gap.  It ends when every gap is below a typical document or
+    nothing is left that fits.
+    """
+    running = W.partitionBy("name").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("name", "cell").orderBy(F.xxhash64(F.lit(seed), F.lit("place"), "id", "mark"), "id", "mark")
+    fits = F.expr("NOT again AND words > 0 AND words <= gap AND gap > typical")
+    part = rows.withColumn("again", F.lit(False))
+    gaps = sources.select("name", F.col("rest").alias("gap"), "typical")
+    while True:
+        open_ = part.join(small(gaps), "name").withColumn("fits", F.coalesce(fits, F.lit(False)))
+        cells = stored(open_.filter("fits").groupBy("name", "cell").agg(F.sum("words").alias("sum")))
+        if cells.isEmpty():
+            return part, gaps
+        before = cells.select("name", "cell", F.coalesce(F.sum("sum").over(running), F.lit(0)).alias("before"))
+        reached = F.col("before") + F.sum(F.expr("if(fits, words, 0)")).over(inside)
+        taken = F.col("again") | (F.col("fits") & (reached <= F.col("gap")))
+        part = stored(open_.join(before, ["name", "cell"], "left").select(*rows.columns, taken.alias("again")))
+        sums = part.groupBy("name").agg(F.sum(F.expr("if(again, words, 0)")).alias("sum"))
+        gaps = stored(sources.join(sums, "name").select("name", (F.col("rest") - F.col("sum")).alias("gap"), "typical"))
+
+
 def mix_plan(
     docs: DataFrame,
     weights: Sequence[float],
@@ -122,25 +149,26 @@ def mix_plan(
     cells = rows.groupBy("name", "cell").agg(F.sum("words").alias("words"))
     totals = cells.groupBy("name").agg(F.sum("words").alias("total"))
     passes = F.when(F.col("total") > 0, F.floor(F.col("target") / F.col("total") + 1e-9)).otherwise(0)
+    typical = rows.filter("words > 0").groupBy("name").agg(F.percentile_approx("words", 0.5).alias("typical"))
     sources = stored(
         source_targets(totals, weights, share, max_passes)
+        .join(typical, "name", "left")
         .withColumn("passes", passes.cast("int"))
         .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("passes") * F.col("total")))
     )
-    running = W.partitionBy("name").orderBy("cell").rowsBetween(W.unboundedPreceding, -1)
-    before = cells.select("name", "cell", F.coalesce(F.sum("words").over(running), F.lit(0)).alias("before"))
-    inside = W.partitionBy("name", "cell").orderBy(random("place"), "id", "mark")
-    part = stored(
-        rows.join(before, ["name", "cell"])
-        .join(small(sources), "name")
-        .withColumn("again", F.col("before") + F.sum("words").over(inside) <= F.col("rest"))
-        .drop("before", "cell")
-    )
+    part, gaps = _last_part(rows, sources, seed)
+    short = stored(gaps.filter("gap > typical").select("name", F.col("gap").alias("old")))
+    if not short.isEmpty():
+        longer_first = F.col("cell") - CELLS * F.floor(F.log2(F.greatest("words", F.lit(1))))
+        redrawn, new = _last_part(rows.join(small(short), "name", "left_semi").withColumn("cell", longer_first), sources, seed)
+        better = stored(new.join(short, "name").filter("gap < old").select("name", "gap", "typical"))
+        swap = lambda old, new: old.join(small(better), "name", "left_anti").unionByName(new.join(small(better), "name", "left_semi"))
+        part, gaps = stored(swap(part, redrawn)), stored(swap(gaps, better))
+    part = part.join(small(sources), "name")
     # One more document closes most of the gap that whole documents leave.
-    gaps = part.groupBy("name").agg((F.first("rest") - F.coalesce(F.sum(F.expr("if(again, words, 0)")), F.lit(0))).alias("gap"))
     off = F.abs(F.col("words") - F.col("gap"))
     last = (
-        part.filter("NOT again AND size > 0").join(small(stored(gaps)), "name").filter(off < F.col("gap"))
+        part.filter("NOT again AND size > 0").join(small(gaps.select("name", "gap")), "name").filter(off < F.col("gap"))
         .groupBy("name").agg(F.min(F.struct(off, "id", "mark")).alias("best")).select("name", F.struct("best.id", "best.mark").alias("last"))
     )
     copies = F.when(F.col("size") > 0, F.col("passes") + (F.col("again") | F.struct("id", "mark").eqNullSafe(F.col("last"))).cast("int"))

@@ -63,6 +63,19 @@ def test_mix_reaches_targets_and_repeats(texts):
     assert mixing.mixed(docs, plan).count() == sum(len(r.shards) for r in found.values())
 
 
+def test_one_long_document_does_not_end_the_draw(texts):
+    rows = [(1000 * s + i, "w " * (250 + 13 * i % 100), f"s{s}") for s in range(12) for i in range(120)]
+    rows += [(1000 * s + 999, "w " * 40_000, f"s{s}") for s in range(12)]
+    docs = texts(rows, "doc_id long, text string, source string")
+    # 70% can be reached only with the long document, 30% only without it.
+    for share in (0.3, 0.7):
+        taken, target = Counter(), {}
+        for r in mixing.mix_plan(docs, (1,), share).collect():
+            taken[r.doc_id // 1000] += len(r.shards) * r.size
+            target[r.doc_id // 1000] = r.target
+        assert all(abs(taken[s] - target[s]) < 300 for s in range(12)), (taken, target)
+
+
 def test_mix_keeps_documents_without_or_with_repeated_keys(texts):
     rows = [(None, f"no key {i}", "a") for i in range(40)] + [(7, "the same key", "a")] * 3 + [(7, "other text", "a"), (8, "once", "b")]
     docs = texts(rows, "doc_id long, text string, source string")
