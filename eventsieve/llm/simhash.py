@@ -19,6 +19,9 @@ from eventsieve.llm.stored import stored
 HEX_DIGITS = 32
 #: Two bits of a hash, one in each half of a long.
 PAIR = (1 << 32) | 1
+#: Of copies of 250 to 700 words, 99% lie within this many bits with 1% of their
+#: words replaced, and 95% with 3% replaced.  Unrelated texts differ in about 62.
+NEAR_BITS = 16
 
 
 def fingerprints(texts: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -50,10 +53,13 @@ def fingerprints(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     return summed.select(*keys, F.concat(*(digits(half, high) for half in (0, 1) for high in (True, False))).alias("fingerprint"))
 
 
+def _part(fingerprint: str | Column, i: int) -> Column:
+    return F.conv(F.substring(fingerprint, 8 * i + 1, 8), 16, 10).cast("long")
+
+
 def distance(a: str | Column, b: str | Column) -> Column:
     """In how many of their 128 bits two fingerprints differ."""
-    part = lambda c, i: F.conv(F.substring(c, 8 * i + 1, 8), 16, 10).cast("long")
-    return sum((F.bit_count(part(a, i).bitwiseXOR(part(b, i))) for i in range(4)), F.lit(0))
+    return sum((F.bit_count(_part(a, i).bitwiseXOR(_part(b, i))) for i in range(4)), F.lit(0))
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
@@ -64,26 +70,45 @@ def likeness(a: str | Column, b: str | Column) -> Column:
 def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Pairs ``(a, b, distance)`` of different fingerprints within ``radius``.
 
-    The digits are cut into ``radius + 2`` blocks.  Near fingerprints agree in at
+    The bits are cut into ``radius + 2`` blocks.  Near fingerprints agree in at
     least two of them, so one table for each two blocks, keyed by their
-    content, holds every near pair under a common key.  Equal fingerprints are
-    one entry.
+    content, holds every near pair under a common key.  A pair is returned from
+    the first such table only.  Equal fingerprints are one entry.
     """
     size = radius + 2
-    cuts = [HEX_DIGITS * i // size for i in range(size + 1)]
-    block = lambda i: F.substring("fingerprint", cuts[i] + 1, cuts[i + 1] - cuts[i])
-    tables = F.array(*(F.xxhash64(F.lit(f"{i}.{j}"), block(i), block(j)) for i, j in combinations(range(size), 2)))
-    entries = prints.select("fingerprint").distinct().select("fingerprint", F.explode(tables).alias("key"))
-    a = entries.select("key", F.col("fingerprint").alias("a"))
-    b = entries.select("key", F.col("fingerprint").alias("b"))
-    return a.join(b, "key").filter(F.col("a") < F.col("b")).filter(distance("a", "b") <= radius).select("a", "b", distance("a", "b").alias("distance")).distinct()
+    cuts = [4 * HEX_DIGITS * i // size for i in range(size + 1)]
+    signed = lambda x: F.lit(x - (x >> 63 << 64)).cast("long")
+    halves = lambda mask: (signed(mask >> 64), signed(mask & (1 << 64) - 1))
+    masks = [(1 << cuts[i + 1]) - (1 << cuts[i]) for i in range(size)]
+    tables = F.array(
+        *(
+            F.struct(F.lit(j).alias("last"), *(m.alias(n) for m, n in zip(halves(masks[i] | masks[j]), ("high", "low"))))
+            for i, j in combinations(range(size), 2)
+        )
+    )
+    half = lambda i: F.shiftleft(_part("fingerprint", i), 32).bitwiseOR(_part("fingerprint", i + 1))
+    entries = (
+        prints.select("fingerprint").distinct().select(half(0).alias("high"), half(2).alias("low"))
+        .select("high", "low", F.explode(tables).alias("t"))
+        .select("high", "low", "t.last", F.xxhash64("t.high", "t.low", F.col("high").bitwiseAND(F.col("t.high")), F.col("low").bitwiseAND(F.col("t.low"))).alias("key"))
+    )
+    a = entries.select("key", "last", F.col("high").alias("a_high"), F.col("low").alias("a_low"))
+    b = entries.select("key", F.col("high").alias("b_high"), F.col("low").alias("b_low"))
+    high, low = (F.col(f"a_{x}").bitwiseXOR(F.col(f"b_{x}")) for x in ("high", "low"))
+    gap = F.bit_count(high) + F.bit_count(low)
+    agree = lambda mask: high.bitwiseAND(halves(mask)[0]).bitwiseOR(low.bitwiseAND(halves(mask)[1])) == 0
+    earlier = sum((((F.col("last") >= k) & agree(mask)).cast("int") for k, mask in enumerate(masks)), F.lit(0))
+    once = (F.col("a_high") < F.col("b_high")) | ((F.col("a_high") == F.col("b_high")) & (F.col("a_low") < F.col("b_low")))
+    digits = lambda side: F.lower(F.concat(*(F.lpad(F.hex(f"{side}_{x}"), 16, "0") for x in ("high", "low"))))
+    pairs = a.join(b, "key").filter(once & (gap <= radius) & (earlier == 2))
+    return pairs.select(F.least(digits("a"), digits("b")).alias("a"), F.greatest(digits("a"), digits("b")).alias("b"), gap.alias("distance"))
 
 
 def likeness_report(edited: DataFrame) -> DataFrame:
     """Fingerprints of documents, of their edited texts and of the next ones.
 
     ``edited`` has ``doc_id, next_id, text, edited``.  ``n_near`` counts the other
-    documents whose fingerprint is equal or within three bits.
+    documents whose fingerprint is equal or within ``NEAR_BITS``.
     """
     both = edited.select(
         "doc_id",
@@ -98,7 +123,7 @@ def likeness_report(edited: DataFrame) -> DataFrame:
     docs = stored(prints.groupBy(*keys).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint")))
     after = docs.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
     copies = docs.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    pairs = stored(near_fingerprints(docs))
+    pairs = stored(near_fingerprints(docs, NEAR_BITS))
     links = pairs.select("a", "b").union(pairs.select("b", "a")).join(copies.withColumnRenamed("fingerprint", "b"), "b")
     others = links.groupBy(F.col("a").alias("fingerprint")).agg(F.sum("copies").alias("others"))
     near = copies.join(others, "fingerprint", "left").select("fingerprint", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_near"))

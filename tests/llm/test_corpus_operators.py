@@ -27,6 +27,26 @@ def test_near_fingerprints_match_every_pair(spark):
     assert found == {(f"{a:032x}", f"{b:032x}"): gap(a, b) for a in values for b in values if a < b and gap(a, b) <= 3}
 
 
+def test_copies_with_some_words_replaced_count_as_near(texts):
+    rand = random.Random(8)
+    word = lambda: "".join(rand.choices("abcdefghijklmnop", k=rand.randrange(2, 10)))
+    rows = []
+    for i in range(40):
+        text = [word() for _ in range(400)]
+        copy = [word() if j % 100 == 50 else w for j, w in enumerate(text)]
+        rows += [(2 * i, 2 * i + 1, " ".join(text), "x"), (2 * i + 1, None, " ".join(copy), "x")]
+    found = simhash.likeness_report(texts(rows, "doc_id long, next_id long, text string, edited string")).collect()
+    assert len(found) == 80 and sum(r.n_near == 1 for r in found) >= 76
+
+
+def test_wide_search_matches_every_pair(spark):
+    rand = random.Random(9)
+    values = {base ^ sum(1 << bit for bit in rand.sample(range(128), flips)) for base in [rand.getrandbits(128) for _ in range(6)] for flips in range(0, 20, 2)}
+    prints = spark.createDataFrame([(f"{v:032x}",) for v in values], "fingerprint string")
+    found = sorted((int(r.a, 16), int(r.b, 16), r.distance) for r in simhash.near_fingerprints(prints, 16).collect())
+    assert found == sorted((a, b, (a ^ b).bit_count()) for a in values for b in values if a < b and (a ^ b).bit_count() <= 16)
+
+
 def test_equal_texts_have_equal_fingerprints(texts):
     rows = [(1, "some longer words here"), (2, "some longer words here"), (3, None), (4, ""), (5, "other content")]
     found = {r.doc_id: r.fingerprint for r in simhash.fingerprints(texts(rows), "text", "doc_id").collect()}
