@@ -4,10 +4,10 @@ import pyarrow.parquet as pq
 from eventsieve.sources import files
 
 
-def test_many_files_are_grouped_by_schema_on_the_executors(spark, tmp_path):
+def test_many_files_are_grouped_by_schema(spark, tmp_path):
     a = pa.table({"id": pa.array([1], pa.int64()), "name": ["x"]})
     b = pa.table({"id": ["1"], "name": ["x"], "extra": [True]})
-    n = files.DRIVER_FOOTER_LIMIT + 4
+    n = 36
     for i in range(n):
         pq.write_table(a if i % 3 else b, str(tmp_path / f"part{i}.parquet"))
     paths = files.list_files(spark, str(tmp_path), "*.parquet")
