@@ -3,11 +3,24 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsieve.llm import byte_bpe, kneser_ney, language_id, mixing, near_duplicates, personal_data, repetition
+from eventsieve.llm import (
+    byte_bpe,
+    fill_in_middle,
+    filter_audit,
+    kneser_ney,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    repetition,
+    warc,
+)
+from eventsieve.streaming.workspace import shared_root
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CORPUS_SHARE = 1.5
@@ -81,3 +94,39 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     names, network = language_id.train(docs.filter(~held_out).select(F.col("doc_id").alias("id"), "text", "lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.language("text", names, network).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove, by language, in each order they could run in."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return filter_audit.audit(filter_audit.failure_cells(documents(spark, data_dir), labels), "ABCDE")
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and rebuilt from that."""
+    made = documents(spark, data_dir).select("doc_id", fill_in_middle.arranged("text", "doc_id").alias("made"))
+    return made.select(
+        "doc_id",
+        "made.n",
+        "made.form",
+        "made.prefix_chars",
+        "made.middle_chars",
+        F.sha2("made.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("made.output", "made.form"), 256).alias("restored_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record, read back from the archives it was written to."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    archives = warc.write_archives(warc.page_captures(pages), f"{shared_root(spark)}/archives-{uuid.uuid4().hex}")
+    records = warc.read_archives(archives, payloads=False).filter("record_type IS NULL OR record_type != 'warcinfo'")
+    page = lambda record: F.substring_index(record, ":", -1).try_cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "problem",
+    )
