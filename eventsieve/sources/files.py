@@ -1,8 +1,9 @@
 """File sources: contract reads, landing reads with drift rescue, JSON and CSV.
 
 Landing files may each carry their own schema.  They are grouped by schema
-(only paths and schemas reach the driver), each group is read with its own schema, conformed to the contract by
-:func:`eventsieve.operators.drift.conform` and the groups are unioned by name.
+(only paths and schemas reach the driver), each group is read with its own
+schema, conformed to the contract by :func:`eventsieve.operators.drift.conform`
+and the groups are unioned by name.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from eventsieve.sources.contract import RESCUE_COLUMN
 K = TypeVar("K")
 
 # File schemas are looked up by this many threads at once.
-LOOKUP_THREADS = 16
+LOOKUP_THREADS = 32
+
+# Where Spark keeps its own schema in the footer of a Parquet file.
+SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 
 
 def read_with_contract(spark: SparkSession, paths: Sequence[str], contract: T.StructType) -> DataFrame:
@@ -43,23 +47,47 @@ def list_files(spark: SparkSession, root: str, glob: str | None = None) -> list[
 
 
 def look_up(describe: Callable[[str], K], files: Sequence[str]) -> dict[str, K]:
-    """``describe(file)`` for every file.  Each is a small read through Spark, so
-    any storage that Spark can read works, for one file as for thousands."""
+    """``describe(file)`` for every file, many at a time."""
     with ThreadPoolExecutor(LOOKUP_THREADS) as pool:
         return dict(zip(files, pool.map(describe, files)))
 
 
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, as text; a folder gives its path.
+
+    Only the footer is read, by Hadoop's own reader: any storage that the
+    cluster is configured for works, and no Spark job is started.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    status = place.getFileSystem(conf).getFileStatus(place)
+    if status.isDirectory():
+        return path
+    parquet = jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, conf))
+    try:
+        meta = reader.getFileMetaData()
+        return f"{meta.getSchema()}{meta.getKeyValueMetaData().get(SPARK_SCHEMA_KEY)}"
+    finally:
+        reader.close()
+
+
 @dataclass
 class SchemaGroup:
     schema: T.StructType
     files: list[str] = field(default_factory=list)
 
 
-def group_by_schema(spark: SparkSession, files: Sequence[str], fmt: str = "parquet") -> list[SchemaGroup]:
-    """Group files that share one schema."""
+def group_by_schema(spark: SparkSession, files: Sequence[str]) -> list[SchemaGroup]:
+    """Group Parquet files that share one schema.  Spark itself reads the schema
+    of only one file of each layout."""
+    layouts: dict[str, list[str]] = {}
+    for file, layout in look_up(lambda f: parquet_layout(spark, f), files).items():
+        layouts.setdefault(layout, []).append(file)
     groups: dict[str, SchemaGroup] = {}
-    for file, schema in look_up(lambda f: spark.read.format(fmt).load(f).schema, files).items():
-        groups.setdefault(schema.json(), SchemaGroup(schema)).files.append(file)
+    for members in layouts.values():
+        schema = spark.read.parquet(members[0]).schema
+        groups.setdefault(schema.json(), SchemaGroup(schema)).files.extend(members)
     return list(groups.values())
 
 
