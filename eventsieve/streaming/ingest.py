@@ -120,6 +120,11 @@ class LandingIngest:
         text = spark.read.text(f"{self.contract_dir}/v{numbered[-1]}").first()[0]
         return T.StructType.fromJson(__import__("json").loads(text))
 
+    def adopt_contract(self, spark: SparkSession, contract: T.StructType) -> None:
+        """Let ``contract`` hold from now on, also for later sessions."""
+        if self.current_contract(spark).json() != contract.json():
+            self._store_contract(spark, contract)
+
     def _store_contract(self, spark: SparkSession, contract: T.StructType) -> None:
         versions = fsutil.list_names(spark, self.contract_dir)
         numbered = [int(v[1:]) for v in versions if v.startswith("v") and v[1:].isdigit()]

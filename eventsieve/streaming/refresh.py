@@ -38,11 +38,14 @@ from eventsieve.sources.contract import (
 )
 from eventsieve.streaming import fsutil, tables
 from eventsieve.streaming.ingest import DEFAULT_MAX_FILES_PER_TRIGGER, LandingIngest, start_plain_ingest
+from eventsieve.streaming.parts import Epoch, Part, store_epoch, stored_epoch
 from eventsieve.streaming.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 _LOG_SCHEMA = "table_name string, batch_id bigint, rule_name string, passed bigint, failed bigint"
+# Micro-batches are numbered anew in each epoch of the tables.
+_STORED_LOG_SCHEMA = _LOG_SCHEMA + ", epoch int"
 
 
 @dataclass
@@ -108,6 +111,54 @@ class Refresh:
             on_batch_written=on_batch_written,
             fmt=self.spec.landing_format,
         )
+        self.epoch = Epoch(0, {})
+        self._find_epoch()
+
+    # -- parts (see eventsieve.streaming.parts) ----------------------------------
+
+    def _find_epoch(self) -> None:
+        self.epoch = stored_epoch(self.spark, self.ws.path("epochs"))
+        self.ingest.table_dir = self.live_location(BRONZE_TABLE)
+
+    def live_name(self, table: str) -> str:
+        """The catalog name of what the table's stream appends to."""
+        return f"{table}__live_{self.epoch.number}" if self.epoch.number else table
+
+    def live_location(self, table: str) -> str:
+        return self.ws.path("live", str(self.epoch.number), table) if self.epoch.number else self.ws.table_location(table)
+
+    def checkpoint(self, name: str) -> str:
+        """The checkpoint of a stream that reads one of the tables."""
+        return self.ws.checkpoint(f"{name}__{self.epoch.number}" if self.epoch.number else name)
+
+    def _live_part(self, table: str) -> Part:
+        nested = (
+            (table == BRONZE_TABLE and not self.spec.plain_ingest)
+            or (table in self.spec.routed_tables and self.spec.shared_route_scan)
+            or (table in (GOOD_TABLE, BAD_TABLE) and self.spec.shared_split_scan)
+        )
+        return Part(self.live_location(table), nested)
+
+    def parts(self, table: str) -> list[Part]:
+        """All folders that hold the table's rows."""
+        return [*self.epoch.kept.get(table, ()), self._live_part(table)]
+
+    def read_part(self, table: str, part: Part) -> DataFrame:
+        return self.spark.read.schema(self.table_schema(table)).options(**part.options).parquet(part.location)
+
+    def begin_epoch(self, kept: Mapping[str, Sequence[Part]]) -> None:
+        """Let the tables consist of these parts and of what lands from now on.
+
+        All streams must have taken in all that is stored; see :meth:`settle`.
+        """
+        if self.spec.plain_ingest:
+            raise ValueError("tables of a plain ingest cannot be rewritten; use the drift-aware one")
+        store_epoch(self.spark, self.ws.path("epochs"), Epoch(self.epoch.number + 1, kept))
+        self.ensure_tables()
+
+    def settle(self) -> None:
+        """Bring every table up to date with the raw one."""
+        self.refresh([t for t in self.spec.all_tables if t != BRONZE_TABLE])
 
     # -- tables ----------------------------------------------------------------
 
@@ -143,26 +194,45 @@ class Refresh:
         """Create the nine tables (with comments) where absent, and widen any
         whose schema is narrower than the contract in force."""
         self._keep_layout()
+        self._find_epoch()
         for t in self.spec.all_tables:
-            schema = self.table_schema(t)
-            batch_folders = (
-                (t == BRONZE_TABLE and not self.spec.plain_ingest)
-                or (t in self.spec.routed_tables and self.spec.shared_route_scan)
-                or (t in (GOOD_TABLE, BAD_TABLE) and self.spec.shared_split_scan)
-            )
-            options = {"recursiveFileLookup": "true"} if batch_folders else {}
-            qualified = self.ws.table(t)
-            fsutil_mkdirs(self.spark, self.ws.table_location(t))
-            if not tables.table_exists(self.spark, qualified):
-                tables.create_table(self.spark, self.ws, t, schema, self._comment(t), options)
-            elif self.spark.table(qualified).schema.simpleString() != schema.simpleString():
-                tables.replace_table_schema(self.spark, self.ws, t, schema, self._comment(t), options)
+            schema, comment = self.table_schema(t), self._comment(t)
+            self._ensure_part(self.live_name(t), self._live_part(t), schema, comment)
+            if self.epoch.number:
+                for i, part in enumerate(self.epoch.kept.get(t, ())):
+                    self._ensure_part(self._kept_name(t, i), part, schema, comment)
+                members = [self.ws.table(name) for name in self._member_names(t)]
+                tables.create_union_view(self.spark, self.ws.table(t), members, schema, comment)
+
+    def _ensure_part(self, name: str, part: Part, schema: T.StructType, comment: str) -> None:
+        qualified = self.ws.table(name)
+        fsutil_mkdirs(self.spark, part.location)
+        if not tables.table_exists(self.spark, qualified):
+            tables.create_table(self.spark, self.ws, name, schema, comment, part.options, part.location)
+        elif self.spark.table(qualified).schema.simpleString() != schema.simpleString():
+            tables.replace_table_schema(self.spark, self.ws, name, schema, comment, part.options, part.location)
+
+    def _kept_name(self, table: str, i: int) -> str:
+        return f"{table}__kept_{self.epoch.number}_{i}"
+
+    def _member_names(self, table: str) -> list[str]:
+        if not self.epoch.number:
+            return [table]
+        return [*(self._kept_name(table, i) for i in range(len(self.epoch.kept.get(table, ())))), self.live_name(table)]
 
     def table(self, name: str) -> DataFrame:
         """A batch read of one of the tables, listing its files afresh."""
-        qualified = self.ws.table(name)
-        self.spark.catalog.refreshTable(qualified.replace("`", ""))
-        return self.spark.read.table(qualified)
+        for member in self._member_names(name):
+            self.spark.catalog.refreshTable(self.ws.table(member).replace("`", ""))
+        return self.spark.read.table(self.ws.table(name))
+
+    def stream(self, table: str) -> DataFrame:
+        """One of the tables as a stream of what is new in it.
+
+        A stream that keeps its state in :meth:`checkpoint` sees each row once.
+        Bring it up to date before maintenance begins a new epoch.
+        """
+        return tables.stream_table(self.spark, self.ws.table(self.live_name(table)), self._downstream_batch_files())
 
     # -- flows -----------------------------------------------------------------
 
@@ -185,22 +255,22 @@ class Refresh:
         return self.downstream_files_per_trigger or self.max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER
 
     def _start_split(self, table: str):
-        src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE), self._downstream_batch_files())
+        src = self.stream(BRONZE_TABLE)
         if table == GOOD_TABLE:
             out = expectations.observe_expectations(
                 validation.good_rows(src, self.spec.rules), table, self.spec.rules_for(table)
             )
         else:
             out = validation.quarantine(src, self.spec.rules)
-        return tables.append_stream(out, self.ws.table(table), self.ws.checkpoint(table))
+        return tables.append_stream(out, self.ws.table(self.live_name(table)), self.checkpoint(table))
 
     def _start_route(self, table: str):
         event_type = next(t for t, name in self.spec.routes if name == table)
-        src = tables.stream_table(self.spark, self.ws.table(GOOD_TABLE), self._downstream_batch_files())
+        src = self.stream(GOOD_TABLE)
         out = expectations.observe_expectations(
             routing.filter_event_type(src, event_type), table, self.spec.rules_for(table)
         )
-        return tables.append_stream(out, self.ws.table(table), self.ws.checkpoint(table))
+        return tables.append_stream(out, self.ws.table(self.live_name(table)), self.checkpoint(table))
 
     def _start_routes_shared(self):
         """One query over the good table writing every routed table.
@@ -219,7 +289,7 @@ class Refresh:
             try:
                 for _, table in routes:
                     rows = routed.filter(F.col("table_name") == F.lit(table)).drop("table_name")
-                    rows.write.mode("overwrite").parquet(f"{self.ws.table_location(table)}/batch_id={batch_id}")
+                    rows.write.mode("overwrite").parquet(f"{self.live_location(table)}/batch_id={batch_id}")
                 counted = []
                 for table, metrics in expectations.grouped_counts(routed, "table_name", self._route_rules()).items():
                     counted += [(table, batch_id, n, p, f) for n, p, f in metrics]
@@ -228,10 +298,10 @@ class Refresh:
             finally:
                 routed.unpersist()
 
-        src = tables.stream_table(self.spark, self.ws.table(GOOD_TABLE), self._downstream_batch_files())
+        src = self.stream(GOOD_TABLE)
         return (
             src.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", self.ws.checkpoint("routed_tables"))
+            .option("checkpointLocation", self.checkpoint("routed_tables"))
             .trigger(availableNow=True)
             .start()
         )
@@ -251,18 +321,18 @@ class Refresh:
             batch.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 good = validation.good_rows(batch, rules)
-                good.write.mode("overwrite").parquet(f"{self.ws.table_location(GOOD_TABLE)}/batch_id={batch_id}")
+                good.write.mode("overwrite").parquet(f"{self.live_location(GOOD_TABLE)}/batch_id={batch_id}")
                 bad = validation.quarantine(batch, rules)
-                bad.write.mode("overwrite").parquet(f"{self.ws.table_location(BAD_TABLE)}/batch_id={batch_id}")
+                bad.write.mode("overwrite").parquet(f"{self.live_location(BAD_TABLE)}/batch_id={batch_id}")
                 counts = expectations.expectation_counts(good, good_rules).collect()
                 self._write_log([(GOOD_TABLE, batch_id, r.rule_name, r.passed, r.failed) for r in counts])
             finally:
                 batch.unpersist()
 
-        src = tables.stream_table(self.spark, self.ws.table(BRONZE_TABLE), self._downstream_batch_files())
+        src = self.stream(BRONZE_TABLE)
         return (
             src.writeStream.foreachBatch(write_batch)
-            .option("checkpointLocation", self.ws.checkpoint("split_tables"))
+            .option("checkpointLocation", self.checkpoint("split_tables"))
             .trigger(availableNow=True)
             .start()
         )
@@ -309,7 +379,8 @@ class Refresh:
 
     def _write_log(self, rows: list[tuple]) -> None:
         """Append expectation counts to the log in one small file."""
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        counts = self.spark.createDataFrame(rows, _LOG_SCHEMA).withColumn("epoch", F.lit(self.epoch.number))
+        counts.coalesce(1).write.mode("append").parquet(
             self.ws.path("expectation_log")
         )
 
@@ -335,7 +406,7 @@ class Refresh:
         elif layer2:
             self._run_layer([(t, (lambda t=t: self._start_split(t))) for t in layer2])
         layer3 = [t for t in self.spec.routed_tables if t in selected]
-        if layer3 and self.spec.shared_split_scan and fsutil.pending_batches(self.spark, self.ws.checkpoint("split_tables")):
+        if layer3 and self.spec.shared_split_scan and fsutil.pending_batches(self.spark, self.checkpoint("split_tables")):
             raise RuntimeError("the good table has an interrupted batch; refresh the good and bad tables first")
         if layer3 and self.spec.shared_route_scan:
             if set(layer3) != set(self.spec.routed_tables):
@@ -368,9 +439,10 @@ class Refresh:
         if not fsutil.exists(self.spark, path):
             return self.spark.createDataFrame([], _LOG_SCHEMA)
         return (
-            self.spark.read.schema(_LOG_SCHEMA)
+            self.spark.read.schema(_STORED_LOG_SCHEMA)
             .parquet(path)
-            .dropDuplicates(["table_name", "batch_id", "rule_name"])
+            .dropDuplicates(["epoch", "table_name", "batch_id", "rule_name"])
+            .drop("epoch")
         )
 
 

@@ -9,7 +9,7 @@ after the last processed commit from their own checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,13 +29,15 @@ def create_table(
     schema: T.StructType,
     comment: str,
     options: Mapping[str, str] | None = None,
+    location: str | None = None,
 ) -> str:
-    """Create (if absent) an external Parquet table with a comment."""
+    """Create (if absent) an external Parquet table with a comment, by default
+    in the workspace's folder for it."""
     qualified = ws.table(name)
     if not table_exists(spark, qualified):
         spark.catalog.createTable(
             qualified.replace("`", ""),
-            path=ws.table_location(name),
+            path=location or ws.table_location(name),
             source="parquet",
             schema=schema,
             description=comment,
@@ -45,7 +47,7 @@ def create_table(
 
 
 def replace_table_schema(
-    spark: SparkSession, ws: Workspace, name: str, schema: T.StructType, comment: str, options=None
+    spark: SparkSession, ws: Workspace, name: str, schema: T.StructType, comment: str, options=None, location=None
 ) -> str:
     """Re-register an external table over the same files with a wider schema.
 
@@ -55,7 +57,18 @@ def replace_table_schema(
     qualified = ws.table(name)
     if table_exists(spark, qualified):
         spark.sql(f"DROP TABLE {qualified}")
-    return create_table(spark, ws, name, schema, comment, options)
+    return create_table(spark, ws, name, schema, comment, options, location)
+
+
+def create_union_view(spark: SparkSession, qualified: str, members: Sequence[str], schema: T.StructType, comment: str) -> None:
+    """Let ``qualified`` read all rows of the member tables.  It may have been a
+    table before, whose files stay."""
+    if table_exists(spark, qualified) and spark.catalog.getTable(qualified.replace("`", "")).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {qualified}")
+    columns = ", ".join("`" + name.replace("`", "``") + "`" for name in schema.fieldNames())
+    union = " UNION ALL ".join(f"SELECT {columns} FROM {member}" for member in members)
+    text = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} COMMENT '{text}' AS {union}")
 
 
 def table_comment(spark: SparkSession, qualified: str) -> str | None:
