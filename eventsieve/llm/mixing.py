@@ -23,6 +23,10 @@ from eventsieve.llm.stored import small, stored
 CELLS = 1 << 16
 BLOCKS_PER_SHARD = 64
 
+#: Unless told otherwise, a shard holds about this many words, with bounds on how many there are.
+SHARD_WORDS = 4_000_000
+FEWEST_SHARDS, MOST_SHARDS = 16, 4096
+
 
 def count_words(text: str | Column) -> Column:
     """Runs of anything but space and the controls 9 to 13; null has none."""
@@ -124,7 +128,7 @@ def mix_plan(
     weights: Sequence[float],
     share: float = 1.5,
     max_passes: int = 2,
-    shards: int = 16,
+    shards: int | None = None,
     seed: int = 7,
     text: str = "text",
     key: str = "doc_id",
@@ -173,6 +177,9 @@ def mix_plan(
     )
     copies = F.when(F.col("size") > 0, F.col("passes") + (F.col("again") | F.struct("id", "mark").eqNullSafe(F.col("last"))).cast("int"))
     drawn = part.join(small(stored(last)), "name", "left").withColumn("copies", F.coalesce(copies, F.lit(0)))
+    if shards is None:
+        wanted = sources.agg(F.sum("target")).first()[0] or 0
+        shards = min(MOST_SHARDS, max(FEWEST_SHARDS, int(wanted // SHARD_WORDS)))
     table = stored(_shard_table(sources, shards, seed))
     blocks = stored(table.groupBy("name").agg(F.array_sort(F.collect_list(F.struct("block", "shard"))).alias("blocks")))
     pick = lambda copy: F.element_at("blocks", (F.pmod(F.xxhash64(F.lit(seed), copy, "id", "mark"), F.size("blocks")) + 1).cast("int"))["shard"]
@@ -190,11 +197,8 @@ def mix_plan(
 def mixed(docs: DataFrame, plan: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
     """The drawn documents with all their columns, one row per copy, each
     output shard together and in random order."""
-    drawn = stored(plan.filter("size(shards) > 0").select(F.col(key).alias("_key"), F.col("mark").alias("_mark"), F.col("shards").alias("_shards")))
-    same = F.col(key).eqNullSafe(F.col("_key")) & (_mark(text, source) == F.col("_mark"))
-    copies = docs.join(small(drawn), same).select(*docs.columns, "_mark", F.posexplode("_shards").alias("_copy", "_shard"))
-    return (
-        copies.repartition("_shard")
-        .sortWithinPartitions("_shard", F.xxhash64(key, "_mark", "_copy"))
-        .drop("_shard", "_copy", "_mark")
-    )
+    drawn = stored(plan.filter("size(shards) > 0").select(F.col(key).alias("key"), "mark", "shards"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(key).alias("id"), _mark(text, source).alias("same"))
+    copies = rows.join(small(drawn), F.col("id").eqNullSafe(F.col("key")) & (F.col("same") == F.col("mark")))
+    copies = copies.select("doc", "id", "mark", F.posexplode("shards").alias("copy", "shard"))
+    return copies.repartition("shard").sortWithinPartitions("shard", F.xxhash64("id", "mark", "copy")).select("doc.*")

@@ -348,6 +348,9 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     repeated = stored(kept.groupBy(key).count().filter(F.col(key).isNotNull() & (F.col("count") > 1)).select(key))
     if repeated.isEmpty():
         return kept
-    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row")
-    again = kept.join(small(repeated), key, "left_semi").groupBy(key).agg(one).select("row.*")
-    return kept.join(small(repeated), key, "left_anti").select(*docs.columns).union(again)
+    row = F.struct("*")
+    again = kept.join(small(repeated), key, "left_semi").select(F.col(key).alias("id"), row.alias("row"))
+    one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    names = ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+    alone = kept.join(small(repeated), key, "left_anti").select(*names)
+    return alone.union(again.groupBy("id").agg(one).select("row.*"))

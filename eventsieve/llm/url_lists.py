@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from eventsieve.llm.stored import small, stored
+
 
 def host(url: str | Column) -> Column:
     """The lower-case host name of a URL, null if it has none."""
@@ -35,8 +37,9 @@ def judge(captures: DataFrame, entries: DataFrame, url: str = "url", time: str =
     """The captures with ``host``, and the entry that decides: ``list_domain``,
     ``list_action`` and ``listed_at``, null where none was in force.
 
-    Entries meet the distinct hosts first, so a host with very many captures is
-    looked up once, and each capture joins one row.  A column of the captures
+    Entries meet the distinct hosts first and what they say is stored, so a host
+    with very many captures is looked up once, and Spark can split its captures
+    over tasks.  Each capture joins one row.  A column of the captures
     with one of these names is replaced.
     """
     added = ["host", "list_domain", "list_action", "listed_at"]
@@ -44,7 +47,7 @@ def judge(captures: DataFrame, entries: DataFrame, url: str = "url", time: str =
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     hosts = captures.select("host").na.drop().distinct().select("host", F.posexplode(domains).alias("depth", "domain"))
-    rules = (
+    rules = stored(
         hosts.join(validity(entries), "domain")
         .groupBy("host")
         .agg(F.array_sort(F.collect_list(F.struct("depth", "start", "end", "domain", "action"))).alias("_rules"))
@@ -52,7 +55,7 @@ def judge(captures: DataFrame, entries: DataFrame, url: str = "url", time: str =
     at = F.col(time)
     active = F.filter("_rules", lambda r: (r["start"] <= at) & (r["end"].isNull() | (at < r["end"])))
     return (
-        captures.join(rules, "host", "left")
+        captures.join(small(rules), "host", "left")
         .withColumn("_rules", F.get(active, F.lit(0)))
         .withColumns({"list_domain": F.col("_rules.domain"), "list_action": F.col("_rules.action"), "listed_at": F.col("_rules.start")})
         .drop("_rules")

@@ -36,7 +36,45 @@ def test_copies_with_some_words_replaced_count_as_near(texts):
         copy = [word() if j % 100 == 50 else w for j, w in enumerate(text)]
         rows += [(2 * i, 2 * i + 1, " ".join(text), "x"), (2 * i + 1, None, " ".join(copy), "x")]
     found = simhash.likeness_report(texts(rows, "doc_id long, next_id long, text string, edited string")).collect()
-    assert len(found) == 80 and sum(r.n_near == 1 for r in found) >= 76
+    assert len(found) == 80
+    assert all(r.near_group in (r.doc_id, r.doc_id - r.doc_id % 2) for r in found)
+    assert sum(r.near_group == r.doc_id - r.doc_id % 2 for r in found) >= 40 + 0.9 * 40
+
+
+def test_near_groups_miss_no_link(spark):
+    rand = random.Random(5)
+    flipped = lambda base, flips: base ^ sum(1 << bit for bit in rand.sample(range(128), flips))
+    bases = [rand.getrandbits(128) for _ in range(30)]
+    values = {flipped(base, flips) for base in bases for flips in (0, 3, 6, 9, 12)}
+    values |= {flipped(bases[0], flips) for flips in range(4, 10) for _ in range(60)}
+    for _ in range(12):
+        bases.append(flipped(bases[-1], 10))
+    values = list(values | set(bases))
+    rand.shuffle(values)
+    group = list(range(len(values)))
+    for i in range(len(values)):
+        for j in range(i):
+            if (values[i] ^ values[j]).bit_count() <= 10 and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    prints = spark.createDataFrame([(i, f"{v:032x}") for i, v in enumerate(values)], "id long, fingerprint string")
+    found = dict(tuple(row) for row in simhash.near_groups(prints, 10).collect())
+    assert [found.get(i, i) for i in range(len(values))] == group
+    assert simhash.near_groups(prints.limit(0), 10).collect() == []
+
+
+def test_bits_follow_the_weight_of_the_words(texts):
+    rows = [(0, "a bb ccc bb"), (1, " bb\n\ta  ccc bb "), (2, None), (3, " \n"), (4, "alone"), (5, "x" * 70_000)]
+    found = {row.doc_id: row.fingerprint for row in simhash.fingerprints(texts(rows), "text", "doc_id").collect()}
+    hashes = texts([(0, w) for w in ("a", "bb", "ccc")]).selectExpr("text", "xxhash64(text) AS a", "xxhash64(text, 1) AS b").collect()
+    signed = {row.text: ((row.a % 2**64) << 64) | row.b % 2**64 for row in hashes}
+    weights = {"a": 1, "bb": 1, "ccc": 3}
+    words = rows[0][1].split()
+    total = sum(weights[w] for w in words)
+    bits = [2 * sum(weights[w] for w in words if signed[w] >> i & 1) > total for i in range(128)]
+    assert int(found[0], 16).bit_count() == sum(bits)
+    assert found[0] == found[1] and found[2] == found[3] == "0" * 32
+    assert found[4] != found[5]
 
 
 def test_wide_search_matches_every_pair(spark):
@@ -194,3 +232,14 @@ def test_languages_of_held_out_documents(spark, sf0001):
     rows = corpus_jobs.language_report(spark, sf0001).filter("held_out").join(known, "doc_id").collect()
     assert len(rows) > 20
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.9 * len(rows)
+
+
+def test_extra_columns_may_have_any_name_and_type(texts):
+    text = " ".join(f"word{i}" for i in range(60))
+    schema = "doc_id long, text string, source string, _key int, _mark int, shard int, `a.b` map<string, int>"
+    rows = [(1, text, "x", 1, 1, 1, {"k": 1}), (1, text, "x", 1, 1, 1, {"k": 1}), (2, text, "x", 2, 2, 2, None), (3, "other text", None, 3, 3, 3, {})]
+    docs = texts(rows, schema)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    mix = mixing.mixed(kept, mixing.mix_plan(kept, (1,), 1.0))
+    assert mix.columns == docs.columns and {(r.doc_id, tuple(r["a.b"])) for r in mix.collect()} == {(1, ("k",)), (3, ())}
