@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import connected_components
-from eventsieve.llm.stored import light, small, stored
+from eventsieve.llm.stored import light, release_shuffles, small, stored
 from eventsieve.llm.textbytes import TextBlock, blocks, mix
 
 WORDS = 5
@@ -301,6 +301,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         entries.repartition("entry").sortWithinPartitions("entry", "id").mapInArrow(meetings, "a long, b long").distinct()
     )
 
+    release_shuffles(docs.sparkSession)
+
     def close(pairs: DataFrame) -> DataFrame:
         return stored(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
 
@@ -308,10 +310,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     # links come first, and only pairs that they leave apart are judged after.
     links = _confirmed(close(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), texts)
     apart = stored(_in_different(met, connected_components(links)))
+    release_shuffles(docs.sparkSession)
     links = links.union(_confirmed(close(apart), texts))
+    release_shuffles(docs.sparkSession)
     meeting = stored(met.select(F.col("a").alias("id")).union(met.select("b")).distinct())
     meeting = stored(classes.join(small(meeting), "id", "left_semi"))
     apart = stored(_apart_in_entries(meeting, connected_components(links), texts))
+    release_shuffles(docs.sparkSession)
     links = links.union(_confirmed(apart, texts))
     same_key = usable.join(classes.withColumnRenamed("id", "class"), ["low", "high", "n", "signature"]).select("id", "class")
     return _members(signed, same_key, links, key)

@@ -16,7 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import connected_components
-from eventsieve.llm.stored import small, stored
+from eventsieve.llm.stored import release_shuffles, small, stored
 
 HEX_DIGITS = 32
 #: Two bits of a hash, one in each half of a long.
@@ -119,6 +119,7 @@ def near_groups(prints: DataFrame, radius: int = NEAR_BITS) -> DataFrame:
     before = F.lag(F.struct("id", "high", "low")).over(order)
     rows = block_tables(prints, radius, "id").drop("last").withColumns({"before": before, "after": F.lead("id").over(order)})
     met = stored(rows.filter("before IS NOT NULL OR after IS NOT NULL").drop("after"))
+    release_shuffles(prints.sparkSession)
     links = met.filter(_gap("", "before.") <= radius).select(F.col("id").alias("a"), F.col("before.id").alias("b"))
     groups = stored(connected_components(links))
     group = F.coalesce("component", "id").alias("group")
@@ -169,6 +170,7 @@ def likeness_report(edited: DataFrame) -> DataFrame:
     prints = fingerprints(both, "body", *keys, "version")
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("fingerprint")))
     docs = stored(prints.groupBy(*keys).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint")))
+    release_shuffles(edited.sparkSession)
     after = docs.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
     first = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
     near = near_groups(first.filter("id IS NOT NULL"))

@@ -3,7 +3,7 @@ their way by a counted size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.streaming.workspace import shared_root
@@ -23,6 +23,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    It does so when the driver collects the garbage of their plans, which by
+    itself may take half an hour.  What is :func:`stored` needs them no more.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def small(df: DataFrame) -> DataFrame:
     """Hint to broadcast a stored table of numbers if it has few enough rows.
 
