@@ -314,14 +314,13 @@ def hourly_type_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 LATENESS = "6 hours"
 
 
-def watermarked_type_counts(
-    spark: SparkSession, data_dir: str, files_per_wave: int = DEFAULT_MAX_FILES_PER_TRIGGER
-) -> DataFrame:
+def watermarked_type_counts(spark: SparkSession, data_dir: str, files_per_wave: int = 1) -> DataFrame:
     """Hourly good-event counts per type, without events that arrive more than
     :data:`LATENESS` behind the latest event time of earlier landing waves.
 
-    A wave is a micro-batch of ``files_per_wave`` files.  Hours still open at the
-    end are reported with what they have so far.
+    A wave is a micro-batch of ``files_per_wave`` files.  Producers here land one
+    large file at a time; where many small ones land together, take more.  Hours
+    still open at the end are reported with what they have so far.
     """
     r = build_refresh(spark, data_dir, "watermarked_counts", max_files_per_trigger=files_per_wave)
     r.refresh([BRONZE_TABLE, GOOD_TABLE])
