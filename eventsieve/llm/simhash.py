@@ -152,9 +152,12 @@ def near_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.select(F.least(digits("a"), digits("b")).alias("a"), F.greatest(digits("a"), digits("b")).alias("b"), gap.alias("distance"))
 
 
-def likeness_report(edited: DataFrame) -> DataFrame:
+def likeness_report(edited: DataFrame, *together: str) -> DataFrame:
     """Fingerprints of documents, of their edited texts and of the next ones.
 
+    ``together`` names columns by which the rows were dealt to tasks already:
+    votes are then counted where the rows lie.
+
     ``edited`` has ``doc_id, next_id, text, edited``.  ``near_group`` is the smallest
     doc_id reached over equal fingerprints and those within ``NEAR_BITS``, the
     document's own where there is none; documents without a doc_id have none.
@@ -162,11 +165,12 @@ def likeness_report(edited: DataFrame) -> DataFrame:
     both = edited.select(
         "doc_id",
         "next_id",
+        *together,
         F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
         F.posexplode(F.array("text", "edited")).alias("version", "body"),
     )
-    keys = ("doc_id", "next_id", "n_chars", "edited_sha256")
+    keys = (*together, "doc_id", "next_id", "n_chars", "edited_sha256")
     prints = fingerprints(both, "body", *keys, "version")
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("fingerprint")))
     docs = stored(prints.groupBy(*keys).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint")))
