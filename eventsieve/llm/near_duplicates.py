@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm.components import connected_components
-from eventsieve.llm.stored import light, release_shuffles, small, stored
+from eventsieve.llm.stored import light, small, written
 from eventsieve.llm.textbytes import TextBlock, blocks, mix
 
 WORDS = 5
@@ -237,9 +237,9 @@ def _both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of classes that pass on their full sets, which are read anew for
     the documents concerned only."""
-    ids = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = stored(texts.join(small(ids), "id", "left_semi").select("id", _of_shingles("text", np.asarray).alias("set")))
-    return stored(_both(pairs, light(sets, "set"), "set").mapInArrow(confirm_sets, "a long, b long"))
+    ids = written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = written(texts.join(small(ids), "id", "left_semi").select("id", _of_shingles("text", np.asarray).alias("set")))
+    return written(_both(pairs, light(sets, "set"), "set").mapInArrow(confirm_sets, "a long, b long"))
 
 
 def _in_different(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -264,8 +264,8 @@ def _apart_in_entries(classes: DataFrame, components: DataFrame, texts: DataFram
         F.max("component").alias("y"),
     )
     sketches = texts.join(small(classes.select("id")), "id", "left_semi").select("id", _of_shingles("text", sketch).alias("sketch"))
-    marks = stored(classes.select("id", "n", "signature").join(sketches, "id"))
-    mixed = stored(mixed.filter("members > 2 AND x != y").select("entry", "blocks"))
+    marks = written(classes.select("id", "n", "signature").join(sketches, "id"))
+    mixed = written(mixed.filter("members > 2 AND x != y").select("entry", "blocks"))
     rows = (
         rows.join(small(mixed), "entry")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -293,30 +293,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     with a null component and kept.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.select("id", signatures("text").alias("s")).select("id", "s.*"))
+    signed = written(texts.select("id", signatures("text").alias("s")).select("id", "s.*"))
     usable = signed.filter("n > 0 AND id IS NOT NULL")
-    classes = stored(usable.groupBy("low", "high", "n", "signature").agg(F.min("id").alias("id")))
+    classes = written(usable.groupBy("low", "high", "n", "signature").agg(F.min("id").alias("id")))
     entries = classes.select("id", "signature").mapInArrow(index_entries, "entry long, id long")
-    met = stored(
+    met = written(
         entries.repartition("entry").sortWithinPartitions("entry", "id").mapInArrow(meetings, "a long, b long").distinct()
     )
 
-    release_shuffles(docs.sparkSession)
 
     def close(pairs: DataFrame) -> DataFrame:
-        return stored(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
+        return written(_both(pairs, classes, "signature").mapInArrow(close_signatures, "a long, b long"))
 
     # Most members of a large group are joined through its smallest one.  Those
     # links come first, and only pairs that they leave apart are judged after.
     links = _confirmed(close(met.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), texts)
-    apart = stored(_in_different(met, connected_components(links)))
-    release_shuffles(docs.sparkSession)
+    apart = written(_in_different(met, connected_components(links, written)))
     links = links.union(_confirmed(close(apart), texts))
-    release_shuffles(docs.sparkSession)
-    meeting = stored(met.select(F.col("a").alias("id")).union(met.select("b")).distinct())
-    meeting = stored(classes.join(small(meeting), "id", "left_semi"))
-    apart = stored(_apart_in_entries(meeting, connected_components(links), texts))
-    release_shuffles(docs.sparkSession)
+    meeting = written(met.select(F.col("a").alias("id")).union(met.select("b")).distinct())
+    meeting = written(classes.join(small(meeting), "id", "left_semi"))
+    apart = written(_apart_in_entries(meeting, connected_components(links, written), texts))
     links = links.union(_confirmed(apart, texts))
     same_key = usable.join(classes.withColumnRenamed("id", "class"), ["low", "high", "n", "signature"]).select("id", "class")
     return _members(signed, same_key, links, key)
@@ -325,7 +321,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 def _members(signed: DataFrame, same: DataFrame, links: DataFrame, key: str) -> DataFrame:
     repeated = same.groupBy("id").agg(F.min("class").alias("x"), F.max("class").alias("y")).filter("x != y")
     again = same.join(repeated.select("id"), "id", "left_semi")
-    components = connected_components(links.union(again.select("id", "class")))
+    components = connected_components(links.union(again.select("id", "class")), written)
     classes = same.groupBy("id").agg(F.min("class").alias("class"))
     named = (
         classes.join(components.withColumnRenamed("id", "class"), "class", "left")
@@ -348,9 +344,9 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
 
     Of rows that share a key one is kept; rows without a key all are.
     """
-    dropped = stored(near_duplicates(docs, text, key).filter("NOT kept").select(key).distinct())
+    dropped = written(near_duplicates(docs, text, key).filter("NOT kept").select(key).distinct())
     kept = docs.join(small(dropped), key, "left_anti")
-    repeated = stored(kept.groupBy(key).count().filter(F.col(key).isNotNull() & (F.col("count") > 1)).select(key))
+    repeated = written(kept.groupBy(key).count().filter(F.col(key).isNotNull() & (F.col("count") > 1)).select(key))
     if repeated.isEmpty():
         return kept
     row = F.struct("*")

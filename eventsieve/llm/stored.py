@@ -3,6 +3,8 @@ their way by a counted size."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as a Parquet table in the shared folder.
+
+    Unlike :func:`stored` it takes up no more disk than its rows: the shuffle
+    files behind it, and those of earlier steps, can go.
+    """
+    path = f"{shared_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    release_shuffles(df.sparkSession)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
     It does so when the driver collects the garbage of their plans, which by
-    itself may take half an hour.  What is :func:`stored` needs them no more.
+    itself may take half an hour.
     """
     spark.sparkContext._jvm.System.gc()
 
