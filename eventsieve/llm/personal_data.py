@@ -109,6 +109,74 @@ El perro corre por la calle con los otros.
 Permission is hereby granted, free of charge, to any person
 All Rights Reserved. THE SOFTWARE IS PROVIDED AS IS
 see www.site.example or the file readme.txt for more
+my password is [secret tulip42] at home
+his passwd is [secret falcon88]
+her passwd is [secret quartz5] for now
+the password is [secret raincloud3] on this machine
+a passwd is [secret copper61] on the old server
+login root, password [secret dragon7]!
+login guest, password [secret lantern19]
+user bob, password [secret pepper55]!
+log in as eva, password [secret marble204].
+passwd: [secret sunflower] on the test host
+passwd: [secret blackbird]
+passwd: [secret riverside]
+password: [secret marigold]
+secret: [secret thunderstorm]
+secret: [secret copperfield]
+secret: [secret nightingale]
+mail [email office@gateway] first
+mail [email team@fileserver] today
+write to [email root@mailhost] first
+password: required
+password: required for all users
+Password: optional
+password: none
+password: unknown
+password: hidden
+password: expired
+password: must have at least 10 characters
+password: must contain a digit
+password: should be long
+password: at least 12 characters
+password: see the manual
+password: see below
+password: enter it twice
+password: please ask the owner
+password: not set
+password: forgotten?
+Password: the word that opens the door
+passwd: required
+passwd: not found
+login: required
+token: required
+token: the smallest part of a text
+secret: nobody knows it
+secret: it was never told
+secret: the best bread needs time
+the password is required here
+the password is wrong
+the password is too short
+a password is stored as a hash
+the password is changed every 30 days
+the password must have 8 characters
+user names and passwords are kept apart
+log in, then enter the password.
+enter your password, then wait
+login tester, password [secret willow8]!
+login owner, password [secret amber3]
+with the password [secret tiger1] it opens
+password [secret saturn6]
+password: [secret watermelon] for the printer
+password: [secret goldfinch] on the first floor
+Password: [secret candlelight] for the door
+Password: [secret honeycomb]
+secret: [secret dragonfly]
+passwd: [secret whirlwind]
+passwd: [secret peppermint] works
+secret = [secret raspberry]
+no login, no password!
+login and password are needed
 """
 
 SHAPES = (("d", re.compile(r"[0-9]+")), ("a", re.compile(r"[^\W\d_A-Z]+")), ("A", re.compile(r"[A-Z]+")))
@@ -127,11 +195,15 @@ def shape(token: str) -> str:
 
 
 def outline(token: str) -> tuple[str, int, str, str]:
-    """Shape, number of digits, word in small letters, and a closing colon or equals sign."""
+    """Shape, size, word in small letters, and a closing colon or equals sign.
+
+    The size is the number of digits or, for a word in small letters, minus a
+    third of its length.
+    """
     core = token.strip(TRIM)
     end = token[-1:] if token.endswith((":", "=")) else ""
     if core.isalpha() and core.islower():
-        return "a", 0, core, end
+        return "a", -min(len(core) // 3, 3), core, end
     digits = sum(map(token.count, "0123456789"))
     return shape(token), min(digits, 12), "0" if digits else core.lower(), end
 
