@@ -109,6 +109,9 @@ El perro corre por la calle con los otros.
 Permission is hereby granted, free of charge, to any person
 All Rights Reserved. THE SOFTWARE IS PROVIDED AS IS
 see www.site.example or the file readme.txt for more
+then ask [email rosa (at) post.example] again
+please ask [email otto (at) home.example] or wait
+better ask [email lena (at) web.example] first
 my password is [secret tulip42] at home
 his passwd is [secret falcon88]
 her passwd is [secret quartz5] for now
