@@ -1,7 +1,9 @@
 """The corpus pipeline: raw documents to token ids ready for training.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage
-before it kept.  ``run`` writes every stage's result as Parquet in the shared
+before it kept, with every text whole, however long.  An empty table gives an
+empty result, and columns that a stage does not know pass through all but the
+last.  ``run`` writes every stage's result as Parquet in the shared
 folder and reads it back, so a lost executor costs one stage's tasks at most.
 """
 
@@ -19,28 +21,41 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are long enough and do not mostly repeat themselves."""
+    """Documents that are long enough and do not mostly repeat themselves.
+
+    Null and empty texts are too short, so they go.
+    """
     return repetition.drop_repetitive(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates.
+
+    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    Null and empty texts are nobody's duplicate.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The same documents with personal data replaced by its kind."""
+    """The same documents with personal data replaced by its kind; a null text
+    stays null."""
     return personal_data.mask_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn to the source weights; a repeat is a row of its own."""
+    """Documents drawn to the source weights; a repeat is a row of its own.
+
+    Texts without words are never drawn.  Documents without a source are a
+    source of their own, and equal rows are drawn together.
+    """
     plan = mixing.mix_plan(docs, corpus_jobs.SOURCE_WEIGHTS, corpus_jobs.CORPUS_SHARE)
     return mixing.mixed(docs, plan)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every drawn document with its packed token ids instead of its text."""
+    """Every drawn document with its packed token ids instead of its text; a
+    null or empty text has no ids."""
     return docs.select("doc_id", "lang", "source", byte_bpe.encode("text", corpus_jobs.vocabulary()).alias("token_ids"))
 
 
