@@ -1,138 +1,210 @@
 """A quality classifier: how surprising is a text to a model of trusted ones?
 
-The model is an interpolated modified Kneser-Ney 4-gram model over 64 symbols
-(letters, digits, punctuation, and classes of other bytes).  Counting, the
-lower orders' continuation counts and the discounted shares are joins and
-aggregations spread over the n-grams.  With 64 symbols a 4-gram has 24 bits, so
-the finished model has at most 64**4 probabilities (64 MB) however much text it
-has seen, and every task looks its n-grams up in it.
+The model is an interpolated modified Kneser-Ney model of word pairs.  Its
+counts are Spark tables that grow with the trusted text.  The log probability
+of a text is a sum with one term for each of its words and one for each of its
+pairs that the model knows, so that scoring is a join of words and pairs to
+their terms and a sum for each document.
+
+Two things of fixed size go to every task and keep rows out of that join: the
+terms of the most frequent words and pairs, which would be its hot keys, and a
+bitmap that tells most of the unknown ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventsieve.llm.stored import small, stored
-from eventsieve.llm.textbytes import TextBlock, blocks
+from eventsieve.llm.stored import small, stored, written
+from eventsieve.llm.textbytes import TextBlock, blocks, mix
 
-ORDER = 4
-SYMBOLS = 64
+#: Stands before and after every text.
+BREAK = np.uint64(1)
+#: Stands before a word in the term of the word itself.
+ALONE = np.uint64(0)
 
+FREQUENT = 1 << 18
+BITMAP_BITS = 1 << 27
+BITMAP_ROW = 1 << 15
 
-def symbol_table() -> np.ndarray:
-    """Byte to symbol: a-z, capitals, digits, spaces, line breaks, each sign that
-    mark-up and tables use, other signs, and bytes beyond ASCII by their bits."""
-    table = np.full(256, 63, np.uint32)
-    table[97:123] = np.arange(1, 27)
-    table[65:91] = 27
-    table[48:58] = 28
-    table[[32, 9]] = 29
-    table[[10, 11, 12, 13]] = 0
-    for i, sign in enumerate(b".,;:'\"-!?()#*$%&|<>=/_"):
-        table[sign] = 30 + i
-    table[0x80:0xC0] = 52 + (np.arange(64) & 7)
-    table[0xC0:] = 60 + (np.arange(64) & 1)
-    return table
+#: One in so many trusted texts sets the thresholds instead of teaching the model.
+HELD_OUT = 5
 
 
-TABLE = symbol_table()
+def pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, before, word)`` for every word and the end of every text that has words."""
+    counts = np.diff(block.first_word)
+    hashes = block.word_hashes()
+    line = np.full(len(hashes) + len(block) + 1, BREAK)
+    line[np.arange(len(hashes)) + np.repeat(np.arange(1, len(block) + 1), counts)] = hashes
+    text = np.repeat(np.arange(len(block)), counts + 1)
+    filled = counts[text] > 0
+    return text[filled], line[:-1][filled], line[1:][filled]
 
 
-def grams(block: TextBlock) -> np.ndarray:
-    """The 4-gram that ends at each byte; texts start after line breaks."""
-    counts = np.diff(block.offsets)
-    at = np.arange(len(block.data)) + (ORDER - 1) * np.repeat(np.arange(1, len(block) + 1), counts)
-    symbols = np.zeros(len(block.data) + (ORDER - 1) * (len(block) + 1), np.uint32)
-    symbols[at] = TABLE[block.data]
-    codes = symbols[at]
-    for back in range(1, ORDER):
-        codes |= symbols[at - back] << np.uint32(6 * back)
-    return codes
+def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallied(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of the keys first stands, and how often it occurs."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(key[order]) != 0 for key in keys], axis=0)
+    starts = np.flatnonzero(new)
+    return order[starts], np.diff(np.r_[starts, len(order)])
+
+
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column(0)):
-            codes, counts = np.unique(grams(block), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int64))], names=["gram", "n"])
+            _, before, word = pairs(block)
+            at, n = _tallied(before, word)
+            columns = [before[at].view(np.int64), word[at].view(np.int64), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["before", "word", "n"])
+
 
+def _discount(counts: DataFrame) -> Column:
+    """What is taken off each count ``n``, by how many counts are 1, 2, 3 and 4."""
+    one, two, three, four = counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()
+    base = one / max(1, one + 2 * two)
+    off = [k - (k + 1) * base * more / max(1, these) for k, these, more in ((1, one, two), (2, two, three), (3, three, four))]
+    # Few texts can give discounts out of bounds.
+    first, second, others = (max(0.1, min(k - 0.05, value)) for k, value in enumerate(off, 1))
+    return F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(others)
 
-def train(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """Log probabilities of all 4-grams, from trusted texts.
 
-    Without texts every symbol is equally likely.
+def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
+    """The model: ``(before, word, n, term)``, and the log probability of an unknown word.
+
+    A text's log probability is that of unknown words throughout, plus the terms
+    of its words (``before`` is ``ALONE``) and pairs.  Without texts the model is empty.
+    """
+    counted = texts.select(text).mapInArrow(count_pairs, "before long, word long, n long")
+    known = written(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
+    off = _discount(known)
+    # A word's own probability counts the different words it follows.
+    follows = written(known.groupBy("word").agg(F.count("*").alias("n")))
+    follows_off = _discount(follows)
+    total, kinds, free = follows.agg(F.sum("n"), F.count("*"), F.sum(follows_off)).first()
+    unknown = (free or 1.0) / (total or 1) / (kinds + 1)
+    chance = (F.col("n") - follows_off) / float(total or 1) + unknown
+    contexts = known.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("total"), F.sum(off).alias("free"))
+    words = written(follows.select("word", chance.alias("chance")).join(contexts, "word"))
+    left = words.select(F.col("word").alias("before"), F.col("free"))
+    above = known.select("before", "word", "n", (F.col("n") - off).alias("kept")).join(small(left), "before")
+    above = above.select("before", "word", "n", (F.col("kept") / F.col("free")).alias("odds"))
+    term = F.log1p(F.col("odds") / F.col("chance")).cast("float").alias("term")
+    of_pairs = above.join(small(words.select("word", "chance")), "word").select("before", "word", "n", term)
+    own = F.log(F.col("chance") * F.col("free") / F.col("total") / unknown).cast("float").alias("term")
+    of_words = words.select(F.lit(int(ALONE)).cast("long").alias("before"), "word", F.col("total").alias("n"), own)
+    return written(of_pairs.unionByName(of_words)), float(np.log(unknown))
+
+
+def _bitmap(model: DataFrame) -> np.ndarray:
+    """One bit for each value of :func:`_slot`, set if the model has a row there."""
+    slot = F.col("before").bitwiseXOR(F.shiftrightunsigned("word", 9)).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    rows = model.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP_ROW).alias("row"))
+    bits = np.zeros((BITMAP_BITS // BITMAP_ROW, BITMAP_ROW // 8), np.uint8)
+    for row in rows.agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_ROW).alias("bits")).collect():
+        bits[row.row] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def _slot(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before ^ (word >> np.uint64(9))) & np.uint64(BITMAP_BITS - 1)
+
+
+def _scorer(model: DataFrame, unknown: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of ``(doc_id, lang, text)`` to what is known of each text at once, and
+    the words and pairs that are left to look up."""
+    top = model.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
+    codes = _pair_code(*(top[name].to_numpy().view(np.uint64) for name in ("before", "word")))
+    order = np.argsort(codes)
+    # The last code keeps every search inside the table.
+    codes, terms = np.r_[codes[order], ~np.uint64(0)], np.r_[top["term"].to_numpy()[order], np.float32(0)]
+    bitmap = _bitmap(model)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for block in blocks(batch.column("text")):
+                text, before, word = pairs(block)
+                n = np.bincount(text, minlength=len(block))
+                text, before, word = np.r_[text, text], np.r_[before, np.full(len(word), ALONE)], np.r_[word, word]
+                code = _pair_code(before, word)
+                at = np.searchsorted(codes, code)
+                found = codes[at] == code
+                logs = np.bincount(text[found], terms[at[found]], len(block)) + n * unknown
+                slot = _slot(before, word)
+                left = np.flatnonzero(~found & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
+                once, times = _tallied(text[left], before[left], word[left])
+                left = left[once]
+                # A text's own row looks for no pair; its key spreads these rows.
+                spread = mix(np.arange(first, first + len(block), dtype=np.uint64) + block.offsets[1:].astype(np.uint64))
+                owner = pa.array(first + np.r_[np.arange(len(block)), text[left]])
+                own = np.arange(len(owner)) < len(block)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(owner),
+                        pa.concat_arrays([batch.column("lang").slice(first, len(block)), pa.nulls(len(left), batch.column("lang").type)]),
+                        pa.array(np.r_[spread, before[left]].view(np.int64)),
+                        pa.array(np.r_[np.zeros(len(block), np.uint64), word[left]].view(np.int64)),
+                        pa.array(np.r_[np.zeros(len(block), np.int32), times.astype(np.int32)]),
+                        pa.array(np.r_[logs, np.zeros(len(left))], mask=~own),
+                        pa.array(np.r_[n, np.zeros(len(left), np.int64)], mask=~own),
+                    ],
+                    names=["doc_id", "lang", "before", "word", "times", "logs", "n"],
+                )
+                first += len(block)
+
+    return look_up
+
+
+def perplexities(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame:
+    """``(doc_id, lang, perplexity)``, per word; null for texts without words.
+
+    Rows that share a doc_id, or have none, count as one document.
     """
-    counts = texts.select(text).mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    levels = {ORDER: stored(counts)}
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.pmod("gram", F.lit(SYMBOLS**order))
-        levels[order] = stored(levels[order + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    chances = np.full(1, 1 / SYMBOLS, np.float32)
-    for order in range(1, ORDER + 1):
-        chances = _interpolated(levels[order], order, chances)
-    return np.log(chances)
-
-
-def _interpolated(level: DataFrame, order: int, lower: np.ndarray) -> np.ndarray:
-    """One order's probabilities: discounted counts, and what the discounts set
-    free spread over the order below."""
-    how_many = {k: level.filter(F.col("n") == k).count() for k in (1, 2, 3, 4)}
-    base = how_many[1] / max(1, how_many[1] + 2 * how_many[2])
-    discounts = [max(0.1, min(k - 0.05, k - (k + 1) * base * how_many[k + 1] / max(1, how_many[k]))) for k in (1, 2, 3)]
-    by_count = F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
-    context = F.floor(F.col("gram") / SYMBOLS).alias("context")
-    totals = level.groupBy(context).agg(F.sum("n").alias("total"), F.sum(by_count).alias("free"))
-    shares = level.select("gram", context, (F.col("n") - by_count).alias("kept")).join(totals, "context")
-    rows = shares.select("gram", (F.col("kept") / F.col("total")).alias("share"), (F.col("free") / F.col("total")).alias("free")).toArrow()
-    gram = rows["gram"].to_numpy()
-    free = np.ones(SYMBOLS ** (order - 1), np.float32)
-    free[gram // SYMBOLS] = rows["free"].to_numpy()
-    below = np.tile(lower, SYMBOLS if order > 1 else 1) if order > 1 else np.repeat(lower, SYMBOLS)
-    chances = np.repeat(free, SYMBOLS) * below
-    chances[gram] += rows["share"].to_numpy().astype(np.float32)
-    return chances
-
-
-def perplexity(text: str | Column, model: np.ndarray) -> Column:
-    """A text's perplexity per byte; null for a null or empty text."""
-
-    def measure(texts: pa.Array) -> pa.Array:
-        result = []
-        for block in blocks(texts):
-            total = np.r_[0, np.cumsum(model[grams(block)], dtype=np.float64)]
-            counts = np.diff(block.offsets)
-            mean = np.diff(total[block.offsets]) / np.maximum(counts, 1)
-            result.append(pa.array(np.exp(-mean), mask=counts == 0))
-        return pa.concat_arrays(result) if result else pa.array([], pa.float64())
-
-    measure.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(measure, "double")(text)
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"]])
+    for name, dtype in (("before", "long"), ("word", "long"), ("times", "integer"), ("logs", "double"), ("n", "long")):
+        schema = schema.add(name, dtype)
+    parts = docs.select("doc_id", "lang", "text").mapInArrow(_scorer(model, unknown), schema)
+    terms = parts.join(model.select("before", "word", "term"), ["before", "word"], "left")
+    logs = F.sum(F.coalesce("logs", F.col("times") * F.col("term"), F.lit(0.0)))
+    sums = terms.groupBy("doc_id").agg(F.min("lang").alias("lang"), logs.alias("logs"), F.sum("n").alias("n"))
+    return sums.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("logs") / F.col("n"))).alias("perplexity"))
 
 
 def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, kept)`` for every document.
 
-    ``trusted`` holds the ids of the documents to learn from.  A language's
-    threshold is ``slack`` times the perplexity that ``quantile`` of its trusted
-    texts stay under; one without trusted texts, or null, takes that of all.
-    Texts without content are not kept.
+    ``trusted`` holds the ids of the documents to learn from.  One in
+    ``HELD_OUT`` of them is kept out of the model, as texts that it has learned
+    would surprise it too little.  A language's threshold is ``slack`` times the
+    perplexity that ``quantile`` of these texts stay under; a language without
+    such texts, or null, takes that of all.  Texts without words are not kept,
+    and nothing is if no text is trusted.
     """
-    ids = small(stored(trusted.select("doc_id").na.drop().distinct()))
-    model = train(docs.join(ids, "doc_id", "left_semi"))
-    scored = stored(docs.select("doc_id", "lang", perplexity("text", model).alias("perplexity")))
-    known = scored.join(ids, "doc_id", "left_semi")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT == 0).alias("held_out")
+    ids = stored(trusted.select("doc_id").na.drop().distinct().select("doc_id", held_out))
+    if ids.filter("held_out").isEmpty():
+        ids = ids.withColumn("held_out", F.lit(True))
+        learned = small(ids)
+    else:
+        learned = small(ids.filter("NOT held_out"))
+    scored = written(perplexities(docs, *train(docs.join(learned, "doc_id", "left_semi"))))
+    known = scored.join(small(ids.filter("held_out")), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000) * slack
-    overall = known.agg(limit).first()[0]
+    overall = F.lit(known.agg(limit).first()[0]).cast("double")
     limits = stored(known.filter("lang IS NOT NULL").groupBy("lang").agg(limit.alias("threshold")))
+    threshold = F.coalesce("threshold", overall)
     return scored.join(small(limits), "lang", "left").select(
-        "doc_id",
-        "lang",
-        "perplexity",
-        F.coalesce("threshold", F.lit(overall).cast("double")).alias("threshold"),
-        F.coalesce(F.col("perplexity") <= F.coalesce("threshold", F.lit(overall).cast("double")), F.lit(False)).alias("kept"),
+        "doc_id", "lang", "perplexity", threshold.alias("threshold"), F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept")
     )

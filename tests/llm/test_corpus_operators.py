@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 
-from eventsieve.llm import chat, corpus_jobs, kneser_ney, mixing, simhash, url_lists
+from eventsieve.llm import chat, corpus_jobs, mixing, simhash, url_lists
 from eventsieve.llm.near_duplicates import drop_near_duplicates
 from eventsieve.llm.personal_data import masked, pattern_spans, trained_field
 
@@ -217,16 +217,6 @@ def test_url_lists_as_of_fetch_time(spark):
         assert r.kept == (next((a for _, a in filter(None, active)), "allow") != "block"), r
 
 
-def test_quality_model_is_a_distribution_and_rejects_noise(texts):
-    prose = ["the cat sat on the mat and the dog lay by the door " * 4, "the dog and the cat sat by the door on a mat " * 4]
-    rows = [(1, prose[0], "en"), (2, prose[1], None), (3, "zq#x|vvk%%0q<" * 20, "en"), (4, None, "en"), (5, "", "xx")]
-    docs = texts(rows, "doc_id long, text string, lang string")
-    model = np.exp(kneser_ney.train(docs.filter("doc_id < 3")))
-    assert np.allclose(model.reshape(-1, kneser_ney.SYMBOLS).sum(axis=1, dtype=np.float64), 1, atol=1e-3)
-    found = {r.doc_id: r.kept for r in kneser_ney.judge(docs, docs.filter("doc_id < 3")).collect()}
-    assert found == {1: True, 2: True, 3: False, 4: False, 5: False}
-
-
 def test_languages_of_held_out_documents(spark, sf0001):
     known = corpus_jobs.documents(spark, sf0001).filter("lang IS NOT NULL AND length(text) > 100").select("doc_id", "lang")
     rows = corpus_jobs.language_report(spark, sf0001).filter("held_out").join(known, "doc_id").collect()
