@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsieve.llm.stored import small, stored, written
+from eventsieve.llm.stored import Scratch, small, stored, written
 from eventsieve.llm.textbytes import TextBlock, blocks, mix
 
 #: Stands before and after every text.
@@ -49,7 +49,12 @@ def pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    """One hash for both, as :func:`_pair_column` makes it."""
+    return before ^ (word << np.uint64(1)) ^ (word >> np.uint64(63))
+
+
+def _pair_column(before: Column) -> Column:
+    return before.bitwiseXOR(F.shiftleft("word", 1)).bitwiseXOR(F.shiftrightunsigned("word", 63)).alias("code")
 
 
 def _tallied(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,35 +86,41 @@ def _discount(counts: DataFrame) -> Column:
 
 
 def train(texts: DataFrame, text: str = "text") -> tuple[DataFrame, float]:
-    """The model: ``(before, word, n, term)``, and the log probability of an unknown word.
+    """The model: ``(code, n, term)``, and the log probability of an unknown word.
 
     A text's log probability is that of unknown words throughout, plus the terms
-    of its words (``before`` is ``ALONE``) and pairs.  Without texts the model is empty.
+    of its words (their code is that of a pair with ``ALONE``) and of its pairs.
+    Without texts the model is empty.
     """
-    counted = texts.select(text).mapInArrow(count_pairs, "before long, word long, n long")
-    known = written(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
+    with Scratch(texts.sparkSession) as scratch:
+        return _train(texts.select(text), scratch)
+
+
+def _train(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    counted = texts.mapInArrow(count_pairs, "before long, word long, n long")
+    known = scratch.written(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
     off = _discount(known)
     # A word's own probability counts the different words it follows.
-    follows = written(known.groupBy("word").agg(F.count("*").alias("n")))
+    follows = scratch.written(known.groupBy("word").agg(F.count("*").alias("n")))
     follows_off = _discount(follows)
     total, kinds, free = follows.agg(F.sum("n"), F.count("*"), F.sum(follows_off)).first()
     unknown = (free or 1.0) / (total or 1) / (kinds + 1)
     chance = (F.col("n") - follows_off) / float(total or 1) + unknown
     contexts = known.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("total"), F.sum(off).alias("free"))
-    words = written(follows.select("word", chance.alias("chance")).join(contexts, "word"))
+    words = scratch.written(follows.select("word", chance.alias("chance")).join(contexts, "word"))
     left = words.select(F.col("word").alias("before"), F.col("free"))
     above = known.select("before", "word", "n", (F.col("n") - off).alias("kept")).join(small(left), "before")
     above = above.select("before", "word", "n", (F.col("kept") / F.col("free")).alias("odds"))
     term = F.log1p(F.col("odds") / F.col("chance")).cast("float").alias("term")
-    of_pairs = above.join(small(words.select("word", "chance")), "word").select("before", "word", "n", term)
+    of_pairs = above.join(small(words.select("word", "chance")), "word").select(_pair_column(F.col("before")), "n", term)
     own = F.log(F.col("chance") * F.col("free") / F.col("total") / unknown).cast("float").alias("term")
-    of_words = words.select(F.lit(int(ALONE)).cast("long").alias("before"), "word", F.col("total").alias("n"), own)
+    of_words = words.select(_pair_column(F.lit(int(ALONE)).cast("long")), F.col("total").alias("n"), own)
     return written(of_pairs.unionByName(of_words)), float(np.log(unknown))
 
 
 def _bitmap(model: DataFrame) -> np.ndarray:
-    """One bit for each value of :func:`_slot`, set if the model has a row there."""
-    slot = F.col("before").bitwiseXOR(F.shiftrightunsigned("word", 9)).bitwiseAND(F.lit(BITMAP_BITS - 1))
+    """One bit for each value of a code's last bits, set if the model has such a code."""
+    slot = F.col("code").bitwiseAND(F.lit(BITMAP_BITS - 1))
     rows = model.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP_ROW).alias("row"))
     bits = np.zeros((BITMAP_BITS // BITMAP_ROW, BITMAP_ROW // 8), np.uint8)
     for row in rows.agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_ROW).alias("bits")).collect():
@@ -117,15 +128,11 @@ def _bitmap(model: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _slot(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before ^ (word >> np.uint64(9))) & np.uint64(BITMAP_BITS - 1)
-
-
 def _scorer(model: DataFrame, unknown: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Batches of ``(doc_id, lang, text)`` to what is known of each text at once, and
     the words and pairs that are left to look up."""
     top = model.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
-    codes = _pair_code(*(top[name].to_numpy().view(np.uint64) for name in ("before", "word")))
+    codes = top["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
     # The last code keeps every search inside the table.
     codes, terms = np.r_[codes[order], ~np.uint64(0)], np.r_[top["term"].to_numpy()[order], np.float32(0)]
@@ -137,16 +144,15 @@ def _scorer(model: DataFrame, unknown: float) -> Callable[[Iterator[pa.RecordBat
             for block in blocks(batch.column("text")):
                 text, before, word = pairs(block)
                 n = np.bincount(text, minlength=len(block))
-                text, before, word = np.r_[text, text], np.r_[before, np.full(len(word), ALONE)], np.r_[word, word]
-                code = _pair_code(before, word)
+                text, code = np.r_[text, text], np.r_[_pair_code(before, word), _pair_code(ALONE, word)]
                 at = np.searchsorted(codes, code)
                 found = codes[at] == code
                 logs = np.bincount(text[found], terms[at[found]], len(block)) + n * unknown
-                slot = _slot(before, word)
+                slot = code & np.uint64(BITMAP_BITS - 1)
                 left = np.flatnonzero(~found & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool))
-                once, times = _tallied(text[left], before[left], word[left])
+                once, times = _tallied(text[left], code[left])
                 left = left[once]
-                # A text's own row looks for no pair; its key spreads these rows.
+                # A text's own row looks for no pair (it counts none); its key spreads these rows.
                 spread = mix(np.arange(first, first + len(block), dtype=np.uint64) + block.offsets[1:].astype(np.uint64))
                 owner = pa.array(first + np.r_[np.arange(len(block)), text[left]])
                 own = np.arange(len(owner)) < len(block)
@@ -154,13 +160,12 @@ def _scorer(model: DataFrame, unknown: float) -> Callable[[Iterator[pa.RecordBat
                     [
                         batch.column("doc_id").take(owner),
                         pa.concat_arrays([batch.column("lang").slice(first, len(block)), pa.nulls(len(left), batch.column("lang").type)]),
-                        pa.array(np.r_[spread, before[left]].view(np.int64)),
-                        pa.array(np.r_[np.zeros(len(block), np.uint64), word[left]].view(np.int64)),
+                        pa.array(np.r_[spread, code[left]].view(np.int64)),
                         pa.array(np.r_[np.zeros(len(block), np.int32), times.astype(np.int32)]),
                         pa.array(np.r_[logs, np.zeros(len(left))], mask=~own),
                         pa.array(np.r_[n, np.zeros(len(left), np.int64)], mask=~own),
                     ],
-                    names=["doc_id", "lang", "before", "word", "times", "logs", "n"],
+                    names=["doc_id", "lang", "code", "times", "logs", "n"],
                 )
                 first += len(block)
 
@@ -173,10 +178,10 @@ def perplexities(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame
     Rows that share a doc_id, or have none, count as one document.
     """
     schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"]])
-    for name, dtype in (("before", "long"), ("word", "long"), ("times", "integer"), ("logs", "double"), ("n", "long")):
+    for name, dtype in (("code", "long"), ("times", "integer"), ("logs", "double"), ("n", "long")):
         schema = schema.add(name, dtype)
     parts = docs.select("doc_id", "lang", "text").mapInArrow(_scorer(model, unknown), schema)
-    terms = parts.join(model.select("before", "word", "term"), ["before", "word"], "left")
+    terms = parts.join(model.select("code", "term"), "code", "left")
     logs = F.sum(F.coalesce("logs", F.col("times") * F.col("term"), F.lit(0.0)))
     sums = terms.groupBy("doc_id").agg(F.min("lang").alias("lang"), logs.alias("logs"), F.sum("n").alias("n"))
     return sums.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("logs") / F.col("n"))).alias("perplexity"))
