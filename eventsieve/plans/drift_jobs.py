@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsieve.operators import drift, profiling
+from eventsieve.operators import drift, profiling, proposal
 from eventsieve.plans import retail
 from eventsieve.sources import files
 from eventsieve.sources.contract import RESCUE_COLUMN, load_contract_table, retail_event_contract
@@ -76,6 +76,13 @@ def rescued_value_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def propose_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next contract's fields: every rescued path with the narrowest type
+    that fits all its values and the type it has now."""
+    fields = retail.read_table(spark, data_dir, retail.CONTRACT_FIELDS).filter("since_version = 1")
+    return proposal.proposed_fields(_bronze_and_prior(spark, data_dir), RESCUE_COLUMN, fields)
+
+
 def conform_feed(spark: SparkSession, data_dir: str, feed: str, mode: str = drift.RESCUE) -> DataFrame:
     """One feed in the contract layout (nested), drift handled per ``mode``."""
     return retail.bronze_rows(spark, data_dir, (feed,), mode)

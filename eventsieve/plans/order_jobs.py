@@ -141,3 +141,31 @@ def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.union, found).distinct()
+
+
+def product_pairs(purchases: DataFrame) -> DataFrame:
+    """Every two products that an order holds, the orders that hold both, and how
+    much more often than chance that is (``lift``).
+
+    An order holds the different products of all its events, so events that
+    arrive again change nothing.
+    """
+    order = F.col("payload.order")
+    orders = purchases.filter(order["order_id"].isNotNull()).select(order["order_id"].alias("order_id"), order["products"]["product_id"].alias("products"))
+    held = orders.select("order_id", F.explode("products").alias("product")).na.drop().distinct()
+    other = held.withColumnRenamed("product", "product_b")
+    pairs = held.withColumnRenamed("product", "product_a").join(other, "order_id").filter("product_a < product_b")
+    both = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders"))
+    alone = held.groupBy("product").agg(F.count("*").cast("double").alias("n"))
+    counts = [alone.select(F.col("product").alias(name), F.col("n").alias(f"n_{name}")) for name in ("product_a", "product_b")]
+    total = orders.agg(F.count_distinct("order_id").alias("total"))
+    # The total is one row, so this join only adds a column.
+    rows = both.join(counts[0], "product_a").join(counts[1], "product_b").join(F.broadcast(total))
+    lift = F.col("n_orders") * F.col("total") / (F.col("n_product_a") * F.col("n_product_b"))
+    return rows.select("product_a", "product_b", "n_orders", lift.alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, for recommendations and bundles."""
+    good = retail.good_rows(retail.bronze_rows(spark, data_dir))
+    return product_pairs(good.filter(F.col("event_type") == "purchase"))

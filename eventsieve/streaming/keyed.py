@@ -13,7 +13,7 @@ the same for the life of a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class BucketVersions:
                 break
         return found
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """All current rows, or those of some buckets' folders."""
         folders = list(self.buckets().values()) if folders is None else list(folders)
         if not folders:
