@@ -72,7 +72,7 @@ class KeyedTable(BucketVersions):
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.count)).cast("int").alias("bucket")
 
-    def _greatest(self, rows: DataFrame) -> DataFrame:
+    def _reduced(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.fieldNames() if name != self.key]
         best = rows.groupBy("bucket", self.key).agg(F.max(F.struct(*others)).alias("best"))
         return best.select("bucket", self.key, "best.*")
@@ -88,9 +88,9 @@ class KeyedTable(BucketVersions):
         changes = batch.select(self._bucket(), *self.schema.fieldNames())
         whole = not current or version % WHOLE_EVERY == 0
         touched = set(current) if whole else {row.bucket for row in changes.select("bucket").distinct().collect()}
-        rows = self._greatest(changes)
+        rows = self._reduced(changes)
         folders = [folder for bucket, folder in current.items() if bucket in touched]
         if folders:
             rows = self.read(folders).select(self._bucket(), "*").unionByName(rows)
-        merged = self._greatest(rows.repartition("bucket"))
+        merged = self._reduced(rows.repartition("bucket"))
         return self.write(merged, version, whole), whole
