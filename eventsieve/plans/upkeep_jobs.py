@@ -47,7 +47,7 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "compact_tables")
     spec = retail_spec(spark, data_dir)
     feeds = ("landed_events", "retyped_events", "coupon_events")
-    landing = lambda n: Refresh(spark, ws, data_dir, spec, glob=retail.feed_glob(feeds[:n]))
+    landing = lambda n: Refresh(spark, ws, retail.feed_landing(data_dir, feeds[:n]), spec)
     files = lambda r: {table: len(r.table(table).inputFiles()) for table in spec.all_tables}
     landing(1).refresh()
     r = landing(2)

@@ -41,6 +41,25 @@ def test_registered_ingest_and_sink_jobs_return_every_row(spark, sf0001):
     assert rows(stream_jobs.stream_table_sink(spark, sf0001)) == want
 
 
+def test_feeds_may_be_folders_of_files(spark, sf0001, tmp_path):
+    for table in (retail.ROUTE_TARGETS, retail.EXPECTATION_RULES, *retail.LANDING_FEEDS):
+        retail.read_table(spark, sf0001, table).repartition(2).write.parquet(retail.table_path(str(tmp_path), table))
+    landed = retail.bronze_rows(spark, sf0001)
+    assert rows(stream_jobs.bronze_ingest(spark, str(tmp_path))) == rows(retail.summarize(landed))
+    types = retail.good_rows(landed).groupBy("event_type").count()
+    assert rows(stream_jobs.route_discovered_types(spark, str(tmp_path))) == rows(types)
+    conforming = retail.summarize(retail.bronze_rows(spark, sf0001, ("landed_events",)))
+    assert rows(stream_jobs.ingest_files(spark, str(tmp_path))) == rows(conforming)
+
+
+def test_discovered_types_of_an_empty_landing_are_none(spark, sf0001, tmp_path):
+    for table in (retail.ROUTE_TARGETS, retail.EXPECTATION_RULES):
+        retail.read_table(spark, sf0001, table).write.parquet(retail.table_path(str(tmp_path), table))
+    for feed in retail.LANDING_FEEDS:
+        retail.read_table(spark, sf0001, feed).limit(0).write.parquet(retail.table_path(str(tmp_path), feed))
+    assert stream_jobs.route_discovered_types(spark, str(tmp_path)).collect() == []
+
+
 def test_previews_are_rows_of_their_table(spark, sf0001):
     landed = rows(retail.summarize(retail.read_table(spark, sf0001, "landed_events"), with_rescue=False))
     shown = rows(report_jobs.preview_rows(spark, sf0001))
