@@ -1,5 +1,8 @@
 import json
 
+from eventsieve.plans import retail
+from eventsieve.sources.contract import retail_event_contract
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -55,6 +58,18 @@ def test_json_values_are_judged_by_their_own_kind(spark):
     assert out[4]["o"] is None and out[4]["_rescued_data"] is None
 
 
+def test_only_values_that_do_not_fit_are_looked_into(spark, sf0001):
+    """Events that follow the contract fit as a whole, so each is converted at once."""
+    contract = retail_event_contract()
+    events = retail.read_table(spark, sf0001, "landed_events").select(F.to_json(F.struct("*")).alias("value"))
+    fits = lambda df, dt: [r[0] for r in df.selectExpr(textfiles._fits("parse_json(value)", dt)).collect()]
+    assert all(fits(events, contract))
+    # Made-up JSON for the test; the last key is written like two fields.
+    odd = ['{"b": 1, "a": null}', "{}", '{"b": 1.5}', '{"a": 1}', '{"a": "x", "c": 1}', '{"a: STRING, b": 1}']
+    found = fits(spark.createDataFrame([(line,) for line in odd], "value string").coalesce(1), ddl("b BIGINT, a STRING"))
+    assert found == [True, True, False, False, False, False]
+
+
 def test_one_and_many_csv_files_are_grouped_by_header(spark, tmp_path):
     """Long and quoted headers included, whatever the number of files."""
     long = "n" * (1 << 20)
