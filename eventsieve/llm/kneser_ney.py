@@ -9,6 +9,9 @@ their terms and a sum for each document.
 Two things of fixed size go to every task and keep rows out of that join: the
 terms of the most frequent words and pairs, which would be its hot keys, and a
 bitmap that tells most of the unknown ones.
+
+Joins that move every pair are made in ``SHARES`` steps, each with its share of
+the hashes, and the shuffle files of one step go before the next.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventsieve.llm.stored import Scratch, small, stored, written
+from eventsieve.llm.stored import Scratch, shuffles_deleted, small, stored, written
 from eventsieve.llm.textbytes import TextBlock, blocks, mix
+from eventsieve.sources.files import union_all
 
 #: Stands before and after every text.
 BREAK = np.uint64(1)
@@ -33,6 +38,9 @@ FREQUENT = 1 << 18
 BITMAP_BITS = 1 << 27
 BITMAP_ROW = 1 << 15
 
+#: A power of two: the last bits of a hash tell its share.
+SHARES = 4
+
 #: One in so many trusted texts sets the thresholds instead of teaching the model.
 HELD_OUT = 5
 
@@ -48,6 +56,10 @@ def pairs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[filled], line[:-1][filled], line[1:][filled]
 
 
+def _in_share(column: str, share: int) -> Column:
+    return F.col(column).bitwiseAND(F.lit(SHARES - 1)) == share
+
+
 def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One hash for both, as :func:`_pair_column` makes it."""
     return before ^ (word << np.uint64(1)) ^ (word >> np.uint64(63))
@@ -108,14 +120,17 @@ def _train(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
     chance = (F.col("n") - follows_off) / float(total or 1) + unknown
     contexts = known.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("total"), F.sum(off).alias("free"))
     words = scratch.written(follows.select("word", chance.alias("chance")).join(contexts, "word"))
-    left = words.select(F.col("word").alias("before"), F.col("free"))
-    above = known.select("before", "word", "n", (F.col("n") - off).alias("kept")).join(small(left), "before")
-    above = above.select("before", "word", "n", (F.col("kept") / F.col("free")).alias("odds"))
-    term = F.log1p(F.col("odds") / F.col("chance")).cast("float").alias("term")
-    of_pairs = above.join(small(words.select("word", "chance")), "word").select(_pair_column(F.col("before")), "n", term)
+    left, right = small(words.select(F.col("word").alias("before"), F.col("free"))), small(words.select("word", "chance"))
+    above = known.select("before", "word", "n", (F.col("n") - off).alias("kept"))
+    term = F.log1p(F.col("kept") / F.col("free") / F.col("chance")).cast("float").alias("term")
+
+    def of_pairs(share: int) -> DataFrame:
+        odds = above.filter(_in_share("before", share)).join(left, "before").join(right, "word")
+        return written(odds.select(_pair_column(F.col("before")), "n", term))
+
     own = F.log(F.col("chance") * F.col("free") / F.col("total") / unknown).cast("float").alias("term")
     of_words = words.select(_pair_column(F.lit(int(ALONE)).cast("long")), F.col("total").alias("n"), own)
-    return written(of_pairs.unionByName(of_words)), float(np.log(unknown))
+    return union_all([written(of_words), *map(of_pairs, range(SHARES))]), float(np.log(unknown))
 
 
 def _bitmap(model: DataFrame) -> np.ndarray:
@@ -128,23 +143,33 @@ def _bitmap(model: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _scorer(model: DataFrame, unknown: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Batches of ``(doc_id, lang, text)`` to what is known of each text at once, and
-    the words and pairs that are left to look up."""
-    top = model.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
+def _at_hand(model: DataFrame) -> Broadcast:
+    """What every task has: codes and terms of the most frequent entries, and the bitmap."""
+    with shuffles_deleted(model.sparkSession):
+        top = model.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
+        bitmap = _bitmap(model)
     codes = top["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
     # The last code keeps every search inside the table.
     codes, terms = np.r_[codes[order], ~np.uint64(0)], np.r_[top["term"].to_numpy()[order], np.float32(0)]
-    bitmap = _bitmap(model)
+    return model.sparkSession.sparkContext.broadcast((codes, terms, bitmap))
+
+
+def _scorer(at_hand: Broadcast, unknown: float, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of ``(doc_id, lang, text)`` to what is known of each text at once, and
+    the words and pairs that are left to look up, for one share of the hashes."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, terms, bitmap = at_hand.value
         for batch in batches:
             first = 0
             for block in blocks(batch.column("text")):
                 text, before, word = pairs(block)
-                n = np.bincount(text, minlength=len(block))
-                text, code = np.r_[text, text], np.r_[_pair_code(before, word), _pair_code(ALONE, word)]
+                of_pair, of_word = _pair_code(before, word), _pair_code(ALONE, word)
+                pair_here, word_here = (code & np.uint64(SHARES - 1) == share for code in (of_pair, of_word))
+                # Every word counts once, in the share of its own term.
+                n = np.bincount(text[word_here], minlength=len(block))
+                text, code = np.r_[text[pair_here], text[word_here]], np.r_[of_pair[pair_here], of_word[word_here]]
                 at = np.searchsorted(codes, code)
                 found = codes[at] == code
                 logs = np.bincount(text[found], terms[at[found]], len(block)) + n * unknown
@@ -180,10 +205,19 @@ def perplexities(docs: DataFrame, model: DataFrame, unknown: float) -> DataFrame
     schema = T.StructType([docs.schema["doc_id"], docs.schema["lang"]])
     for name, dtype in (("code", "long"), ("times", "integer"), ("logs", "double"), ("n", "long")):
         schema = schema.add(name, dtype)
-    parts = docs.select("doc_id", "lang", "text").mapInArrow(_scorer(model, unknown), schema)
-    terms = parts.join(model.select("code", "term"), "code", "left")
-    logs = F.sum(F.coalesce("logs", F.col("times") * F.col("term"), F.lit(0.0)))
-    sums = terms.groupBy("doc_id").agg(F.min("lang").alias("lang"), logs.alias("logs"), F.sum("n").alias("n"))
+    at_hand = _at_hand(model)
+    logs = F.coalesce("logs", F.col("times") * F.col("term"), F.lit(0.0))
+
+    def summed(terms: DataFrame, logs: Column) -> DataFrame:
+        return terms.groupBy("doc_id").agg(F.min("lang").alias("lang"), F.sum(logs).alias("logs"), F.sum("n").alias("n"))
+
+    def of_share(share: int) -> DataFrame:
+        parts = docs.select("doc_id", "lang", "text").mapInArrow(_scorer(at_hand, unknown, share), schema)
+        terms = model.filter(_in_share("code", share)).select("code", "term")
+        return written(summed(parts.join(terms, "code", "left"), logs))
+
+    sums = summed(union_all(map(of_share, range(SHARES))), F.col("logs"))
+    at_hand.destroy()
     return sums.select("doc_id", "lang", F.when(F.col("n") > 0, F.exp(-F.col("logs") / F.col("n"))).alias("perplexity"))
 
 

@@ -61,6 +61,16 @@ def test_perplexity_follows_the_definition(texts, monkeypatch, frequent):
         assert found[i] == (want and pytest.approx(want, rel=1e-4)), t
 
 
+def test_no_step_takes_every_pair(texts, monkeypatch):
+    steps, written = [], kneser_ney.written
+    monkeypatch.setattr(kneser_ney, "written", lambda df: steps.append(written(df)) or steps[-1])
+    rand = random.Random(5)
+    rows = [(" ".join(f"w{rand.randrange(300)}" for _ in range(200)),) for _ in range(20)]
+    model, _ = kneser_ney.train(texts(rows, "text string"))
+    sizes = [step.count() for step in steps]
+    assert sum(sizes) == model.count() and max(sizes) < sum(sizes) / 2
+
+
 def test_noise_is_rejected(texts):
     prose = ["the cat sat on the mat and the dog lay by the door " * 4, "the dog and the cat sat by the door on a mat " * 4]
     # The third text is corrupted on purpose.
